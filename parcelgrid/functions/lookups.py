@@ -1,0 +1,21 @@
+"""Size-checked broadcast of lookup tables."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+#: Lookup tables larger than this are joined by shuffle instead of broadcast.
+DEFAULT_BROADCAST_ROWS = 100_000
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Broadcast ``df`` only when it holds at most ``max_rows`` rows.
+
+    The check reads at most ``max_rows + 1`` rows, so it stays cheap for any table.
+    Beyond the bound the DataFrame is returned unchanged and the planner picks a
+    shuffle join (or adaptive execution converts it at run time).
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df

@@ -1,0 +1,32 @@
+"""Metric queries against their SQL statement in DuckDB, on the sf0.01 tables and the odd tables."""
+
+from __future__ import annotations
+
+import pytest
+from oracle import assert_same, duck
+
+from parcelgrid.plans import metrics as q
+
+CASES = {
+    "client_ltv": (q.client_ltv, q.CLIENT_LTV_SQL, True),
+    "client_aov_top5": (q.client_aov_top5, q.CLIENT_AOV_TOP5_SQL, True),
+    "arpu": (q.arpu, q.ARPU_SQL, False),
+    "arppu": (q.arppu, q.ARPPU_SQL, False),
+    "top_senders": (q.top_senders, q.TOP_SENDERS_SQL, True),
+    "least_used_routes": (q.least_used_routes, q.LEAST_USED_ROUTES_SQL, True),
+    "leg_popularity": (q.leg_popularity, q.LEG_POPULARITY_SQL, False),
+    "active_senders": (q.active_senders, q.ACTIVE_SENDERS_SQL, False),
+    "churned_clients": (q.churned_clients, q.CHURNED_CLIENTS_SQL, False),
+    "dept_financial_stats": (q.dept_financial_stats, q.DEPT_FINANCIAL_STATS_SQL, False),
+    "monthly_revenue_metrics": (q.monthly_revenue_metrics, q.MONTHLY_REVENUE_METRICS_SQL, False),
+    "latest_status": (q.latest_status, q.LATEST_STATUS_SQL, False),
+    "overdue_parcels": (q.overdue_parcels, q.OVERDUE_PARCELS_SQL, False),
+}
+
+
+@pytest.mark.parametrize("name", sorted(CASES))
+@pytest.mark.parametrize("tables", ["sf001", "odd"])
+def test_matches_sql(spark, request, name, tables):
+    root = request.getfixturevalue(tables)
+    fn, sql, ordered = CASES[name]
+    assert_same(fn(spark, root), duck(root), sql, ordered=ordered)
