@@ -64,4 +64,4 @@ def image_has_key(text: Column, key: str) -> Column:
 
 def image_decimal(text: Column, key: str, precision: int, scale: int) -> Column:
     """A numeric key of a JSON image, written as a number or as numeric text."""
-    return F.try_cast(image_text(text, key), f"decimal({precision},{scale})")
+    return image_text(text, key).try_cast(f"decimal({precision},{scale})")

@@ -20,7 +20,7 @@ def tracking_number(parcel_id: Column) -> Column:
 def parse_int(text: Column) -> Column:
     """Read text as a plain base-10 integer after trimming spaces; anything else is null."""
     t = F.trim(text)
-    return F.when(t.rlike(r"^[+-]?[0-9]+$"), F.try_cast(t, "int"))
+    return F.when(t.rlike(r"^[+-]?[0-9]+$"), t.try_cast("int"))
 
 
 def office_label(city: Column, address: Column) -> Column:

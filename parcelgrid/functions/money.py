@@ -20,7 +20,7 @@ def ratio(numerator: Column, denominator: Column, scale: int = 2, precision: int
 
 def round_to(col: Column, precision: int, scale: int) -> Column:
     """Round half-up to ``scale`` places and fit ``decimal(precision, scale)``; null on overflow."""
-    return F.try_cast(F.round(col, scale), f"decimal({precision},{scale})")
+    return F.round(col, scale).try_cast(f"decimal({precision},{scale})")
 
 
 def fits(col: Column, precision: int, scale: int) -> Column:
