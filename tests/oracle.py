@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import decimal
 import glob
+import json
 import math
 import os
 
@@ -43,9 +44,31 @@ def _canon(v):
         return tuple(sorted((k, _canon(x)) for k, x in v.items()))
     if isinstance(v, bytes | bytearray):
         return bytes(v)
+    if isinstance(v, str) and v.startswith("{"):
+        return _canon_json(v)
     return v
 
 
+def _canon_json(text: str):
+    """JSON objects compare as objects: key order, white space and number spelling
+    do not matter."""
+    try:
+        obj = json.loads(text, parse_float=decimal.Decimal, parse_int=decimal.Decimal)
+    except ValueError:
+        return text
+
+    def norm(x):
+        if isinstance(x, dict):
+            return {k: norm(y) for k, y in x.items()}
+        if isinstance(x, list):
+            return [norm(y) for y in x]
+        if isinstance(x, decimal.Decimal):
+            return {"#num": format(x.normalize(), "f") if x != 0 else "0"}
+        return x
+
+    return "json:" + json.dumps(norm(obj), sort_keys=True)
+
+
 def canon_rows(rows) -> list[tuple]:
     out = [tuple(_canon(x) for x in r) for r in rows]
     return sorted(out, key=repr)
