@@ -54,3 +54,13 @@ def partitioned_parcels(parcels):
     The filter is a plain comparison on ``created_at`` and is pushed into the scan.
     """
     return parcels.filter(F.col("created_at") < ntz(PARTITIONED_UNTIL))
+
+
+def utc_wall_clock(spark, ts: Column) -> Column:
+    """A UTC ``timestamp`` as the ``timestamp_ntz`` wall-clock time in UTC.
+
+    Business times are stored without zone; request times are UTC instants. The
+    conversion undoes the session zone that a plain cast would apply.
+    """
+    session_zone = spark.conf.get("spark.sql.session.timeZone", "UTC")
+    return F.convert_timezone(F.lit(session_zone), F.lit("UTC"), ts.cast("timestamp_ntz"))
