@@ -102,27 +102,35 @@ def _fold_statements(limit: int, span_us: int):
     def fold(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values(["t", "statement_id"], kind="mergesort")
         window: list[tuple[int, int]] = []
-        ok = []
-        for t, k in zip(pdf["t"].tolist(), pdf["k"].tolist(), strict=True):
+        users, stmts, ok = [], [], []
+        rows = zip(
+            pdf["user_name"].tolist(),
+            pdf["statement_id"].tolist(),
+            pdf["t"].tolist(),
+            pdf["k"].tolist(),
+            pdf["fixed"].tolist(),
+            strict=True,
+        )
+        for user, stmt, t, k, fixed in rows:
             window = [(s, n) for s, n in window if s > t - span_us]
-            used = sum(n for _, n in window)
-            accept = k + used <= limit
+            accept = fixed or k + sum(n for _, n in window) <= limit
             if accept:
                 window.append((t, k))
-            ok.append(accept)
-        return pd.DataFrame(
-            {
-                "user_name": pdf["user_name"].to_numpy(),
-                "statement_id": pdf["statement_id"].to_numpy(),
-                "accepted": ok,
-            }
-        )
+            if not fixed:
+                users.append(user)
+                stmts.append(stmt)
+                ok.append(accept)
+        return pd.DataFrame({"user_name": users, "statement_id": stmts, "accepted": ok})
 
     return fold
 
 
 def limit_deletes(
-    deletes: DataFrame, limit: int = 5, span_seconds: int = 60, bucket_seconds: int = 3600
+    deletes: DataFrame,
+    limit: int = 5,
+    span_seconds: int = 60,
+    bucket_seconds: int = 3600,
+    prior: DataFrame | None = None,
 ) -> DataFrame:
     """Rate-limit accepted deletes per user: a statement of k rows at time t fails whole
     when k plus the user's accepted rows in ``(t - span, t]`` exceeds ``limit``.
@@ -131,11 +139,22 @@ def limit_deletes(
     every gap of at least ``span`` between a user's statements (nothing before such a
     gap can be in a later window), and each burst is folded by a grouped pandas
     function. Rows are first reduced to one row per statement.
+
+    ``prior`` holds deletes already accepted earlier (user_name, statement_id, ts), all
+    older than ``deletes``; they use up allowance but are not decided again.
     """
     span_us = span_seconds * MICROS_PER_SECOND
-    stmts = deletes.groupBy("user_name", "statement_id").agg(
-        micros(F.min("ts")).alias("t"), F.count(F.lit(1)).alias("k")
-    )
+
+    def statements(df: DataFrame, fixed: bool) -> DataFrame:
+        return df.groupBy("user_name", "statement_id").agg(
+            micros(F.min("ts")).alias("t"),
+            F.count(F.lit(1)).alias("k"),
+            F.lit(fixed).alias("fixed"),
+        )
+
+    stmts = statements(deletes, False)
+    if prior is not None:
+        stmts = stmts.unionByName(statements(prior, True))
     bucket = F.floor(F.col("t") / F.lit(bucket_seconds * MICROS_PER_SECOND))
     with_prev = carry_last(
         stmts.withColumn("_tv", F.col("t")),
@@ -150,7 +169,7 @@ def limit_deletes(
     )
     bursts = carry_last(starts, ["user_name"], ["t", "statement_id"], "_start", bucket, "burst")
     decided = (
-        bursts.select("user_name", "statement_id", "t", "k", "burst")
+        bursts.select("user_name", "statement_id", "t", "k", "fixed", "burst")
         .groupBy("user_name", "burst")
         .applyInPandas(
             _fold_statements(limit, span_us),
@@ -199,3 +218,50 @@ def guard_password_changes(updates: DataFrame, allow: str | None = None) -> Data
         "record_id",
         F.when(~old_h.eqNullSafe(new_h) & ~allowed, F.lit("password_locked")).alias("reason"),
     )
+
+
+def guarded_parcel_delete(
+    deletes: DataFrame,
+    grants: DataFrame,
+    parcels: DataFrame,
+    movements: DataFrame,
+    limit: int = 5,
+    span_seconds: int = 60,
+) -> DataFrame:
+    """Judge parcel deletes end to end: grant check, then rate limit, then existence.
+
+    A parcel already removed by an earlier accepted delete (by ts, event_id) counts as
+    unknown. ``removed_movements`` is the number of distinct movements an accepted
+    delete removes with its parcel (0 when rejected).
+    """
+    authorized = authorize_deletes(deletes, grants)
+    limited = limit_deletes(authorized.filter(F.col("reason").isNull()), limit, span_seconds)
+    judged = authorized.join(
+        limited.select("event_id", F.col("reason").alias("_limit")), "event_id", "left"
+    ).withColumn("reason", F.coalesce(F.col("reason"), F.col("_limit")))
+    existing = judged.filter(F.col("reason").isNull()).join(
+        parcels.select(F.col("id").alias("parcel_id")), "parcel_id", "left_semi"
+    )
+    first = existing.groupBy("parcel_id").agg(
+        F.min_by("event_id", F.struct("ts", "event_id")).alias("event_id")
+    )
+    removed = (
+        movements.select("id", "parcel_id")
+        .join(first.select("parcel_id"), "parcel_id", "left_semi")
+        .groupBy("parcel_id")
+        .agg(F.count_distinct("id").alias("_moves"))
+    )
+    accepted = first.join(removed, "parcel_id", "left").select(
+        "event_id", F.coalesce(F.col("_moves"), F.lit(0)).alias("_moves"), F.lit(True).alias("_ok")
+    )
+    out = judged.join(accepted, "event_id", "left")
+    return out.select(
+        "event_id",
+        "parcel_id",
+        F.when(F.col("reason").isNotNull(), F.col("reason"))
+        .when(F.col("_ok").isNull(), F.lit("unknown_parcel"))
+        .alias("reason"),
+        F.when(F.col("_ok"), F.col("_moves")).otherwise(F.lit(0)).cast("long").alias("removed_movements"),
+        "user_name",
+        "ts",
+    )

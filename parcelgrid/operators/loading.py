@@ -163,3 +163,23 @@ def reveal_column(df: DataFrame, column: str, key: bytes, out: str) -> DataFrame
         )
         .drop("_kk", "_key")
     )
+
+
+#: Columns added by schema releases, per table: name -> (type, default for existing rows).
+RELEASE_COLUMNS: dict[str, dict[str, tuple[str, str | None]]] = {
+    "route_legs": {"discount_rate": ("decimal(5,2)", "0.00")},
+    "postal_clients": {
+        "personal_discount": ("decimal(5,2)", "0.00"),
+        "reactivation_bonus_rub": ("decimal(10,2)", "0.00"),
+    },
+    "parcels": {
+        "expected_delivery_period": ("struct<lo:date,hi:date>", None),
+        "tags": ("array<string>", None),
+    },
+}
+
+
+def migrate(df: DataFrame, table: str, drop: Sequence[str] = ()) -> DataFrame:
+    """Bring a snapshot written by any earlier release to the current layout of
+    ``table``: missing release columns are added with their defaults, ``drop`` removed."""
+    return evolve_schema(df, RELEASE_COLUMNS.get(table, {}), drop)

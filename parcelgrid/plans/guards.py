@@ -106,3 +106,25 @@ SELECT DISTINCT change_id, record_id,
        THEN 'password_locked' END AS reason
 FROM row_changes WHERE table_name = 'employees' AND operation = 'UPDATE'
 """
+
+
+def guarded_parcel_delete(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    grants = guards.issue_grants(_events(t, "grant"))
+    judged = guards.guarded_parcel_delete(
+        _events(t, "delete"), grants, t.parcels, t.parcel_movements
+    )
+    return judged.select("event_id", "parcel_id", "reason", "removed_movements")
+
+
+def judged_deletes(spark: SparkSession, root: str) -> DataFrame:
+    """Every delete with the grant reason, else the rate-limit reason (batch form of the
+    streaming delete judge)."""
+    authorized = accepted_deletes_judged(Tables(spark, root))
+    limited = guards.limit_deletes(authorized.filter(F.col("reason").isNull()))
+    return authorized.join(
+        limited.select("event_id", F.col("reason").alias("_limit")), "event_id", "left"
+    ).select(
+        "event_id", "user_name", "statement_id", "ts",
+        F.coalesce("reason", "_limit").alias("reason"),
+    )
