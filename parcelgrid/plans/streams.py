@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from parcelgrid.plans import audit as audit_plans
 from parcelgrid.plans import lifecycle as lifecycle_plans
@@ -65,7 +66,9 @@ def stream_movement_ingest(spark: SparkSession, root: str, base: str | None = No
     )
     run_until_drained(q)
     accepted_schema = schemas.PARCEL_MOVEMENTS
-    rejected_schema = schemas.PARCEL_MOVEMENTS.add("reason", "string")
+    rejected_schema = T.StructType(
+        [*schemas.PARCEL_MOVEMENTS.fields, T.StructField("reason", T.StringType())]
+    )
     ok = read_batches(spark, f"{base}/accepted", accepted_schema).withColumn(
         "reason", F.lit(None).cast("string")
     )

@@ -32,13 +32,34 @@ EVENT_COLUMNS = [
     "operation", "minutes", "statement_id", "parcel_id",
 ]
 PENDING_SCHEMA = T.StructType([f for f in schemas.SESSION_EVENTS.fields if f.name in EVENT_COLUMNS])
-GRANT_SCHEMA = T.StructType.fromDDL(
-    "session_id string, ts timestamp, event_id long, operation string, expires_at timestamp"
+GRANT_SCHEMA = T.StructType(
+    [
+        T.StructField("session_id", T.StringType()),
+        T.StructField("ts", T.TimestampType()),
+        T.StructField("event_id", T.LongType()),
+        T.StructField("operation", T.StringType()),
+        T.StructField("expires_at", T.TimestampType()),
+    ]
 )
-RECENT_SCHEMA = T.StructType.fromDDL("user_name string, statement_id long, ts timestamp, event_id long")
-META_SCHEMA = T.StructType.fromDDL("max_ts_us long, watermark_us long")
-DECISION_SCHEMA = T.StructType.fromDDL(
-    "event_id long, user_name string, statement_id long, ts timestamp, reason string"
+RECENT_SCHEMA = T.StructType(
+    [
+        T.StructField("user_name", T.StringType()),
+        T.StructField("statement_id", T.LongType()),
+        T.StructField("ts", T.TimestampType()),
+        T.StructField("event_id", T.LongType()),
+    ]
+)
+META_SCHEMA = T.StructType(
+    [T.StructField("max_ts_us", T.LongType()), T.StructField("watermark_us", T.LongType())]
+)
+DECISION_SCHEMA = T.StructType(
+    [
+        T.StructField("event_id", T.LongType()),
+        T.StructField("user_name", T.StringType()),
+        T.StructField("statement_id", T.LongType()),
+        T.StructField("ts", T.TimestampType()),
+        T.StructField("reason", T.StringType()),
+    ]
 )
 NO_WATERMARK = -(2**62)
 END_OF_TIME = 2**62

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from parcelgrid.operators import lifecycle
 from parcelgrid.operators.metrics import TERMINAL_STATUSES
@@ -33,7 +33,18 @@ DECISION_DDL = (
     "request_id long, reason string, parcel_id long, status_id int, employee_id long, "
     "leg_id int, rls_segment_id int, ts_us long"
 )
-DECISION_SCHEMA = StructType.fromDDL(DECISION_DDL)
+DECISION_SCHEMA = StructType(
+    [
+        StructField("request_id", LongType()),
+        StructField("reason", StringType()),
+        StructField("parcel_id", LongType()),
+        StructField("status_id", IntegerType()),
+        StructField("employee_id", LongType()),
+        StructField("leg_id", IntegerType()),
+        StructField("rls_segment_id", IntegerType()),
+        StructField("ts_us", LongType()),
+    ]
+)
 STATE_SCHEMA = "current int, has_current boolean, pending string"
 
 

@@ -23,7 +23,7 @@ def _pairs():
     for info in pkgutil.iter_modules(parcelgrid.plans.__path__):
         mod = importlib.import_module(f"parcelgrid.plans.{info.name}")
         for attr in dir(mod):
-            if attr.endswith("_SQL"):
+            if attr.endswith("_SQL") and not attr.startswith("_"):
                 name = attr[: -len("_SQL")].lower()
                 fn = getattr(mod, name, None)
                 if callable(fn):
