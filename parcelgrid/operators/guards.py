@@ -100,27 +100,23 @@ def authorize_deletes(
 
 def _fold_statements(limit: int, span_us: int):
     def fold(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(["t", "statement_id"], kind="mergesort")
+        pdf = pdf.sort_values(["t", "statement_id", "solo"], kind="mergesort", na_position="first")
         window: list[tuple[int, int]] = []
-        users, stmts, ok = [], [], []
-        rows = zip(
-            pdf["user_name"].tolist(),
-            pdf["statement_id"].tolist(),
-            pdf["t"].tolist(),
-            pdf["k"].tolist(),
-            pdf["fixed"].tolist(),
-            strict=True,
-        )
-        for user, stmt, t, k, fixed in rows:
+        keep = []
+        ok = []
+        for i, t, k, fixed in zip(
+            range(len(pdf)), pdf["t"].tolist(), pdf["k"].tolist(), pdf["fixed"].tolist(), strict=True
+        ):
             window = [(s, n) for s, n in window if s > t - span_us]
             accept = fixed or k + sum(n for _, n in window) <= limit
             if accept:
                 window.append((t, k))
             if not fixed:
-                users.append(user)
-                stmts.append(stmt)
+                keep.append(i)
                 ok.append(accept)
-        return pd.DataFrame({"user_name": users, "statement_id": stmts, "accepted": ok})
+        out = pdf.iloc[keep][["user_name", "statement_id", "solo"]].reset_index(drop=True)
+        out["accepted"] = ok
+        return out
 
     return fold
 
@@ -135,18 +131,25 @@ def limit_deletes(
     """Rate-limit accepted deletes per user: a statement of k rows at time t fails whole
     when k plus the user's accepted rows in ``(t - span, t]`` exceeds ``limit``.
 
-    Decisions depend on earlier decisions, so they are a fold. The fold is split at
-    every gap of at least ``span`` between a user's statements (nothing before such a
-    gap can be in a later window), and each burst is folded by a grouped pandas
-    function. Rows are first reduced to one row per statement.
+    A statement is the rows of one user sharing ``statement_id``; a delete without a
+    statement id is a statement of its own. Statements are decided in (ts,
+    statement_id) order. Decisions depend on earlier decisions, so they are a fold.
+    The fold is split at every gap of at least ``span`` between a user's statements
+    (nothing before such a gap can be in a later window), and each burst is folded by a
+    grouped pandas function. Rows are first reduced to one row per statement.
 
-    ``prior`` holds deletes already accepted earlier (user_name, statement_id, ts), all
-    older than ``deletes``; they use up allowance but are not decided again.
+    ``prior`` holds deletes already accepted earlier (user_name, statement_id, ts,
+    event_id), all older than ``deletes``; they use up allowance but are not decided
+    again.
     """
     span_us = span_seconds * MICROS_PER_SECOND
+    key = ["user_name", "statement_id", "solo"]
+
+    def with_solo(df: DataFrame) -> DataFrame:
+        return df.withColumn("solo", F.when(F.col("statement_id").isNull(), F.col("event_id")))
 
     def statements(df: DataFrame, fixed: bool) -> DataFrame:
-        return df.groupBy("user_name", "statement_id").agg(
+        return with_solo(df).groupBy(*key).agg(
             micros(F.min("ts")).alias("t"),
             F.count(F.lit(1)).alias("k"),
             F.lit(fixed).alias("fixed"),
@@ -155,33 +158,36 @@ def limit_deletes(
     stmts = statements(deletes, False)
     if prior is not None:
         stmts = stmts.unionByName(statements(prior, True))
+    order = ["t", "statement_id", "solo"]
     bucket = F.floor(F.col("t") / F.lit(bucket_seconds * MICROS_PER_SECOND))
     with_prev = carry_last(
         stmts.withColumn("_tv", F.col("t")),
-        ["user_name"], ["t", "statement_id"], "_tv", bucket, "_prev", include_current=False,
+        ["user_name"], order, "_tv", bucket, "_prev", include_current=False,
     )
     starts = with_prev.withColumn(
         "_start",
         F.when(
             F.col("_prev").isNull() | (F.col("t") - F.col("_prev") >= F.lit(span_us)),
-            F.struct("t", "statement_id"),
+            F.struct(*order),
         ),
     )
-    bursts = carry_last(starts, ["user_name"], ["t", "statement_id"], "_start", bucket, "burst")
+    bursts = carry_last(starts, ["user_name"], order, "_start", bucket, "burst")
     decided = (
-        bursts.select("user_name", "statement_id", "t", "k", "fixed", "burst")
+        bursts.select(*key, "t", "k", "fixed", "burst")
         .groupBy("user_name", "burst")
         .applyInPandas(
             _fold_statements(limit, span_us),
-            "user_name string, statement_id long, accepted boolean",
+            "user_name string, statement_id long, solo long, accepted boolean",
         )
     )
-    return deletes.join(decided, ["user_name", "statement_id"], "left").select(
-        "event_id",
-        "user_name",
-        "statement_id",
-        "ts",
-        F.when(~F.coalesce(F.col("accepted"), F.lit(False)), F.lit("rate_limited")).alias("reason"),
+    d = with_solo(deletes)
+    cond = [d[c].eqNullSafe(decided[c]) for c in key]
+    return d.join(decided, cond, "left").select(
+        d["event_id"],
+        d["user_name"],
+        d["statement_id"],
+        d["ts"],
+        F.when(~F.coalesce(decided["accepted"], F.lit(False)), F.lit("rate_limited")).alias("reason"),
     )
 
 
