@@ -6,8 +6,8 @@ grouped by parcel into ``applyInPandasWithState``: the state holds the parcel's
 current status and the requests still inside the allowed lateness. When the event-time
 watermark passes a request it is applied in (ts, request_id) order, exactly like the
 batch rule, and emitted. A current status never expires, so a terminal parcel stays
-terminal. Requests older than the watermark on arrival are dropped by the stateful
-operators and reported as ``late`` when the stream is drained.
+terminal. A valid request older than the watermark on arrival is reported as
+``late`` and leaves the state unchanged.
 
 ``drain_status_changes`` decides what is still buffered when a stream is stopped for
 good: it continues from the emitted decisions with the batch operator.
@@ -56,27 +56,30 @@ def _apply_in_order(key, frames, state):
         seen = True
     else:
         current, has_current, pending, seen = None, False, [], False
+    watermark_us = state.getCurrentWatermarkMs() * 1000
+    out = []
     for pdf in frames:
         for row in pdf.itertuples(index=False):
             if not seen:
                 if not pd.isna(row.stored_status):
                     current, has_current = int(row.stored_status), True
                 seen = True
-            pending.append(
-                [
-                    int(row.ts_us),
-                    int(row.request_id),
-                    int(row.status_id),
-                    None if pd.isna(row.employee_id) else int(row.employee_id),
-                    None if pd.isna(row.leg_id) else int(row.leg_id),
-                    None if pd.isna(row.rls_segment_id) else int(row.rls_segment_id),
-                ]
-            )
-    watermark_us = state.getCurrentWatermarkMs() * 1000
+            request = [
+                int(row.ts_us),
+                int(row.request_id),
+                int(row.status_id),
+                None if pd.isna(row.employee_id) else int(row.employee_id),
+                None if pd.isna(row.leg_id) else int(row.leg_id),
+                None if pd.isna(row.rls_segment_id) else int(row.rls_segment_id),
+            ]
+            if watermark_us > 0 and request[0] < watermark_us:
+                # Behind the watermark: requests after it may already be applied.
+                out.append((request[1], "late", key[0], *request[2:], request[0]))
+            else:
+                pending.append(request)
     pending.sort(key=lambda p: (p[0], p[1]))
     ready = [p for p in pending if p[0] <= watermark_us]
     rest = [p for p in pending if p[0] > watermark_us]
-    out = []
     for ts_us, request_id, status_id, employee_id, leg_id, rls in ready:
         if has_current and current in terminal:
             reason = "terminal_status"
@@ -167,9 +170,9 @@ def drain_status_changes(
 ) -> DataFrame:
     """All decisions once the stream is stopped for good.
 
-    Requests not emitted and older than the watermark were dropped as late. The others
-    were still buffered: they are decided by the batch rule, continuing from each
-    parcel's last accepted emitted status (else its stored status).
+    Requests not emitted and older than the watermark were lost as late. The others were
+    still buffered: they are decided by the batch rule, continuing from each parcel's
+    last accepted emitted status (else its stored status).
     """
     decided = emitted.select(
         "request_id", "reason", "parcel_id", "status_id", F.timestamp_micros("ts_us").alias("ts")
