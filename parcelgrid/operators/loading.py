@@ -183,3 +183,36 @@ def migrate(df: DataFrame, table: str, drop: Sequence[str] = ()) -> DataFrame:
     """Bring a snapshot written by any earlier release to the current layout of
     ``table``: missing release columns are added with their defaults, ``drop`` removed."""
     return evolve_schema(df, RELEASE_COLUMNS.get(table, {}), drop)
+
+
+def update_where(
+    df: DataFrame, predicate: F.Column, sets: Mapping[str, F.Column], key: str = "id"
+) -> tuple[DataFrame, DataFrame]:
+    """Predicate update as a new snapshot plus the changed rows' old and new images.
+
+    Returns (updated table, changes with ``key``, ``old`` and ``new`` structs); the
+    changes feed the audit log and write-policy checks.
+    """
+    hit = F.coalesce(predicate, F.lit(False))
+    updated = df.select(
+        *[F.when(hit, sets[c]).otherwise(F.col(c)).alias(c) if c in sets else F.col(c) for c in df.columns]
+    )
+    changes = df.filter(hit).select(
+        F.col(key),
+        F.struct(*df.columns).alias("old"),
+        F.struct(*[sets[c].alias(c) if c in sets else F.col(c) for c in df.columns]).alias("new"),
+        F.lit("UPDATE").alias("operation"),
+    )
+    return updated, changes
+
+
+def delete_where(df: DataFrame, predicate: F.Column, key: str = "id") -> tuple[DataFrame, DataFrame]:
+    """Predicate delete as a new snapshot plus the deleted rows' old images."""
+    hit = F.coalesce(predicate, F.lit(False))
+    changes = df.filter(hit).select(
+        F.col(key),
+        F.struct(*df.columns).alias("old"),
+        F.lit(None).cast(df.select(F.struct(*df.columns).alias("s")).schema["s"].dataType).alias("new"),
+        F.lit("DELETE").alias("operation"),
+    )
+    return df.filter(~hit), changes

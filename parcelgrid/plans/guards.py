@@ -117,7 +117,7 @@ def guarded_parcel_delete(spark: SparkSession, root: str) -> DataFrame:
     return judged.select("event_id", "parcel_id", "reason", "removed_movements")
 
 
-def judged_deletes(spark: SparkSession, root: str) -> DataFrame:
+def delete_decisions(spark: SparkSession, root: str) -> DataFrame:
     """Every delete with the grant reason, else the rate-limit reason (batch form of the
     streaming delete judge)."""
     authorized = accepted_deletes_judged(Tables(spark, root))

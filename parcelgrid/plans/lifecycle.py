@@ -233,3 +233,24 @@ def call_log(spark: SparkSession, root: str) -> DataFrame:
         t.feed("status_requests"),
         statuses.select("request_id", "reason"),
     )
+
+
+def registration_clients(spark: SparkSession, root: str) -> DataFrame:
+    """Client rows a bulk registration appends."""
+    return registration(Tables(spark, root)).new_clients
+
+
+def registration_parcels(spark: SparkSession, root: str) -> DataFrame:
+    """Parcel rows a bulk registration appends (amounts rounded to the stored scale)."""
+    return registration(Tables(spark, root)).new_parcels
+
+
+def registration_movements(spark: SparkSession, root: str) -> DataFrame:
+    """First ``registered`` movement of every newly registered parcel."""
+    return registration(Tables(spark, root)).new_movements
+
+
+def status_change_movements(spark: SparkSession, root: str) -> DataFrame:
+    """Movement rows appended for accepted status-change requests."""
+    t = Tables(spark, root)
+    return lifecycle.movements_from_requests(judge_status_changes(t), t.parcel_movements)

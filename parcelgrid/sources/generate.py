@@ -147,3 +147,19 @@ def gen_parcels(
             F.element_at(tag_sets, (F.col("_tag") + 1).cast("int")).alias("tags"),
         )
     )
+
+
+def gen_legs(
+    spark: SparkSession, n: int = 10_000, n_invalid: int = 3_334, offices: int = 10
+) -> DataFrame:
+    """Load-test legs of one hour over offices 1..``offices``: the first ``n_invalid``
+    are self-loops from office 1, the rest go from ``id % offices + 1`` to office 1.
+    Feed them to ``validate_route_legs`` to time the self-loop check."""
+    i = F.col("id")
+    return spark.range(1, n + 1).select(
+        i.cast("int").alias("id"),
+        F.when(i <= n_invalid, F.lit(1)).otherwise(i % offices + 1).cast("int").alias("departure_department_id"),
+        F.lit(1).alias("arrival_department_id"),
+        F.lit(3600).cast("long").alias("expected_seconds"),
+        F.lit("0.00").cast("decimal(5,2)").alias("discount_rate"),
+    )

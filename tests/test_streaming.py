@@ -130,6 +130,6 @@ def test_delete_limit_stream_restart(spark, sf001):
     q = run()
     limiter.drain(deletes.last_batch_id(q))
     got = limiter.decisions()
-    want = guard_plans.judged_deletes(spark, sf001)
+    want = guard_plans.delete_decisions(spark, sf001)
     assert spark_rows(got) == spark_rows(want)
     assert got.filter(F.col("reason") == "rate_limited").count() > 0
