@@ -5,17 +5,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Lookup tables larger than this are joined by shuffle instead of broadcast.
-DEFAULT_BROADCAST_ROWS = 100_000
+#: Lookups whose estimated size exceeds this are joined by shuffle instead of broadcast.
+DEFAULT_BROADCAST_BYTES = 10 * 1024 * 1024
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Broadcast ``df`` only when it holds at most ``max_rows`` rows.
+def estimated_bytes(df: DataFrame) -> int:
+    """The optimizer's size estimate of ``df``: file sizes scaled to the columns read,
+    which bounds what a filter, projection or aggregate over a scan can produce."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
-    The check reads at most ``max_rows + 1`` rows, so it stays cheap for any table.
-    Beyond the bound the DataFrame is returned unchanged and the planner picks a
-    shuffle join (or adaptive execution converts it at run time).
+
+def bounded_broadcast(df: DataFrame, max_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
+    """Broadcast ``df`` only when its estimated size is at most ``max_bytes``.
+
+    The estimate comes from the plan, so the check runs no job. Beyond the bound the
+    DataFrame is returned unchanged: the planner picks a shuffle join, and adaptive
+    execution may still switch to a broadcast once it has measured the real size.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
+    if estimated_bytes(df) <= max_bytes:
         return F.broadcast(df)
     return df

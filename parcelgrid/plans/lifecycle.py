@@ -225,7 +225,10 @@ FROM parcels
 
 def call_log(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    registrations = registration(t).judged
+    # The call log needs each request's outcome only, not the ids a registration assigns.
+    registrations = lifecycle.judge_registrations(
+        t.feed("registration_requests"), t.employees, t.departments, t.route_legs
+    )
     statuses = judge_status_changes(t)
     return audit.call_log(
         t.feed("registration_requests"),

@@ -48,56 +48,81 @@ DECISION_SCHEMA = StructType(
 STATE_SCHEMA = "current int, has_current boolean, pending string"
 
 
+#: Requests without a known parcel keep no state; they are spread over this many
+#: negative keys so no single task receives all of them.
+UNKNOWN_PARCEL_KEYS = 64
+
+OUTPUT_COLUMNS = [
+    "request_id", "reason", "parcel_id", "status_id", "employee_id", "leg_id",
+    "rls_segment_id", "ts_us",
+]
+
+
+def _optional(values) -> list:
+    return [None if pd.isna(v) else int(v) for v in values]
+
+
 def _apply_in_order(key, frames, state):
     terminal = set(TERMINAL_STATUSES)
-    if state.hasTimedOut or state.exists:
+    watermark_us = state.getCurrentWatermarkMs() * 1000
+    out: list[tuple] = []
+    if key[0] < 0:
+        # Requests whose lookups failed without a parcel: decided at once, no state.
+        for pdf in frames:
+            for rid, reason, sid, emp, leg, rls, ts in zip(
+                pdf["request_id"].tolist(), pdf["lookup_reason"].tolist(),
+                _optional(pdf["status_id"]), _optional(pdf["employee_id"]),
+                _optional(pdf["leg_id"]), _optional(pdf["rls_segment_id"]),
+                pdf["ts_us"].tolist(), strict=True,
+            ):
+                out.append((rid, reason, None, sid, emp, leg, rls, ts))
+        if out:
+            yield pd.DataFrame(out, columns=OUTPUT_COLUMNS)
+        return
+    if state.exists:
         current, has_current, pending_text = state.get
         pending = json.loads(pending_text)
         seen = True
     else:
         current, has_current, pending, seen = None, False, [], False
-    watermark_us = state.getCurrentWatermarkMs() * 1000
-    out = []
     for pdf in frames:
-        for row in pdf.itertuples(index=False):
-            if not seen:
-                if not pd.isna(row.stored_status):
-                    current, has_current = int(row.stored_status), True
-                seen = True
-            request = [
-                int(row.ts_us),
-                int(row.request_id),
-                int(row.status_id),
-                None if pd.isna(row.employee_id) else int(row.employee_id),
-                None if pd.isna(row.leg_id) else int(row.leg_id),
-                None if pd.isna(row.rls_segment_id) else int(row.rls_segment_id),
-            ]
-            if watermark_us > 0 and request[0] < watermark_us:
+        if not seen:
+            stored = pdf["stored_status"].iloc[0]
+            if not pd.isna(stored):
+                current, has_current = int(stored), True
+            seen = True
+        rows = zip(
+            pdf["ts_us"].tolist(), pdf["request_id"].tolist(), _optional(pdf["status_id"]),
+            _optional(pdf["employee_id"]), _optional(pdf["leg_id"]),
+            _optional(pdf["rls_segment_id"]), pdf["lookup_reason"].tolist(), strict=True,
+        )
+        for ts, rid, sid, emp, leg, rls, failed in rows:
+            if failed is not None:
+                # A failed lookup never changes the parcel's state.
+                out.append((rid, failed, key[0], sid, emp, leg, rls, ts))
+            elif watermark_us > 0 and ts < watermark_us:
                 # Behind the watermark: requests after it may already be applied.
-                out.append((request[1], "late", key[0], *request[2:], request[0]))
+                out.append((rid, "late", key[0], sid, emp, leg, rls, ts))
             else:
-                pending.append(request)
+                pending.append([ts, rid, sid, emp, leg, rls])
     pending.sort(key=lambda p: (p[0], p[1]))
-    ready = [p for p in pending if p[0] <= watermark_us]
-    rest = [p for p in pending if p[0] > watermark_us]
-    for ts_us, request_id, status_id, employee_id, leg_id, rls in ready:
+    split = 0
+    while split < len(pending) and pending[split][0] <= watermark_us:
+        split += 1
+    for ts, rid, sid, emp, leg, rls in pending[:split]:
         if has_current and current in terminal:
             reason = "terminal_status"
-        elif has_current and status_id == current:
+        elif has_current and sid == current:
             reason = "same_status"
         else:
-            reason, current, has_current = None, status_id, True
-        out.append((request_id, reason, key[0], status_id, employee_id, leg_id, rls, ts_us))
+            reason, current, has_current = None, sid, True
+        out.append((rid, reason, key[0], sid, emp, leg, rls, ts))
+    rest = pending[split:]
     state.update((current if has_current else None, has_current, json.dumps(rest)))
     if rest:
         state.setTimeoutTimestamp(rest[0][0] // 1000 + 1)
-    yield pd.DataFrame(
-        out,
-        columns=[
-            "request_id", "reason", "parcel_id", "status_id", "employee_id", "leg_id",
-            "rls_segment_id", "ts_us",
-        ],
-    )
+    if out:
+        yield pd.DataFrame(out, columns=OUTPUT_COLUMNS)
 
 
 def start_status_changes(
@@ -111,25 +136,24 @@ def start_status_changes(
     checkpoint: str,
     lateness: str = "24 hours",
 ) -> StreamingQuery:
-    """Start the stream; decisions are written per micro-batch under ``sink``."""
+    """Start the stream; decisions are written per micro-batch under ``sink``.
+
+    Every request goes through one stateful operator keyed by parcel (so the source is
+    read once per micro-batch); requests without a parcel use a few negative keys.
+    """
     stored = materialize(lifecycle.current_status(movements))
     deduped = requests.withWatermark("ts", lateness).dropDuplicatesWithinWatermark(["request_id"])
     resolved = lifecycle.resolve_status_requests(deduped, parcels, statuses, employees, legs)
-    failed = resolved.filter(F.col("lookup_reason").isNotNull()).select(
-        "request_id",
-        F.col("lookup_reason").alias("reason"),
-        "parcel_id",
-        "status_id",
-        "employee_id",
-        "leg_id",
-        "rls_segment_id",
-        F.unix_micros("ts").alias("ts_us"),
+    keyed = resolved.withColumn(
+        "_key",
+        F.coalesce(
+            F.col("parcel_id"), -1 - F.pmod(F.col("request_id"), F.lit(UNKNOWN_PARCEL_KEYS))
+        ),
     )
     applied = (
-        resolved.filter(F.col("lookup_reason").isNull())
-        .join(stored, "parcel_id", "left")
+        keyed.join(stored, "parcel_id", "left")
         .withColumn("ts_us", F.unix_micros("ts"))
-        .groupBy("parcel_id")
+        .groupBy("_key")
         .applyInPandasWithState(
             _apply_in_order,
             DECISION_DDL,
@@ -139,8 +163,7 @@ def start_status_changes(
         )
     )
     return (
-        failed.unionByName(applied)
-        .writeStream.foreachBatch(lambda df, batch_id: write_batch(df, sink, batch_id))
+        applied.writeStream.foreachBatch(lambda df, batch_id: write_batch(df, sink, batch_id))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
