@@ -29,17 +29,22 @@ def carry_last(
     df: DataFrame,
     by: list[str],
     order: list[str],
-    value: str,
+    value: str | dict[str, str],
     bucket: Column,
-    out: str,
+    out: str | None = None,
     include_current: bool = True,
 ) -> DataFrame:
-    """Add ``out``: the last non-null ``value`` of the same ``by`` key up to each row.
+    """Add, per row, the last non-null value of the same ``by`` key up to that row.
+
+    ``value`` names one column (result in ``out``) or maps output names to columns, so
+    several values are carried in one pass. Rows are ordered by ``order`` (unique within
+    a key, sorting consistently with ``bucket``). With ``include_current=False`` the row
+    itself is excluded, giving the previous value.
 
-    Rows are ordered by ``order`` (which must be unique within a key and must sort
-    consistently with ``bucket``). With ``include_current=False`` the row itself is
-    excluded, giving the previous value.
+    The input is referenced twice (the rows and the per-bucket table joined back), so an
+    expensive input should be materialized by the caller.
     """
+    values = {out: value} if isinstance(value, str) else dict(value)
     end = Window.currentRow if include_current else -1
     d = df.withColumn("_bucket", bucket)
     in_bucket = (
@@ -47,19 +52,27 @@ def carry_last(
         .orderBy(*order)
         .rowsBetween(Window.unboundedPreceding, end)
     )
-    d = d.withColumn("_in", F.last(value, ignorenulls=True).over(in_bucket))
+    for name, col in values.items():
+        d = d.withColumn(f"_in_{name}", F.last(col, ignorenulls=True).over(in_bucket))
     per_bucket = d.groupBy(*by, "_bucket").agg(
-        F.max_by(F.col(value), F.when(F.col(value).isNotNull(), F.struct(*order))).alias("_last")
+        *[
+            F.max_by(F.col(col), F.when(F.col(col).isNotNull(), F.struct(*order))).alias(f"_last_{name}")
+            for name, col in values.items()
+        ]
     )
     earlier = Window.partitionBy(*by).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     carried = per_bucket.select(
-        *by, "_bucket", F.last("_last", ignorenulls=True).over(earlier).alias("_carry")
-    )
-    return (
-        d.join(carried, [*by, "_bucket"], "left")
-        .withColumn(out, F.coalesce(F.col("_in"), F.col("_carry")))
-        .drop("_bucket", "_in", "_carry")
+        *by,
+        "_bucket",
+        *[
+            F.last(f"_last_{name}", ignorenulls=True).over(earlier).alias(f"_carry_{name}")
+            for name in values
+        ],
     )
+    joined = d.join(carried, [*by, "_bucket"], "left")
+    for name in values:
+        joined = joined.withColumn(name, F.coalesce(F.col(f"_in_{name}"), F.col(f"_carry_{name}")))
+    return joined.drop("_bucket", *[f"_{p}_{n}" for n in values for p in ("in", "carry")])
 
 
 def trailing_count(

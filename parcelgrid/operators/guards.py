@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from parcelgrid.functions.images import image_text
 from parcelgrid.functions.timeline import MICROS_PER_SECOND, carry_last, micros, trailing_count
+from parcelgrid.session import materialize
 
 #: The only operation a delete grant may be issued for.
 DELETE_OPERATION = "DELETE_PARCEL"
@@ -158,6 +159,8 @@ def limit_deletes(
     stmts = statements(deletes, False)
     if prior is not None:
         stmts = stmts.unionByName(statements(prior, True))
+    # One row per statement, read several times below: computed once.
+    stmts = materialize(stmts)
     order = ["t", "statement_id", "solo"]
     bucket = F.floor(F.col("t") / F.lit(bucket_seconds * MICROS_PER_SECOND))
     with_prev = carry_last(
@@ -240,7 +243,7 @@ def guarded_parcel_delete(
     unknown. ``removed_movements`` is the number of distinct movements an accepted
     delete removes with its parcel (0 when rejected).
     """
-    authorized = authorize_deletes(deletes, grants)
+    authorized = materialize(authorize_deletes(deletes, grants))
     limited = limit_deletes(authorized.filter(F.col("reason").isNull()), limit, span_seconds)
     judged = authorized.join(
         limited.select("event_id", F.col("reason").alias("_limit")), "event_id", "left"

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from parcelgrid.functions.periods import utc
 from parcelgrid.operators import guards
+from parcelgrid.session import materialize
 from parcelgrid.sources.tables import Tables
 
 AS_OF = "2026-03-01 00:00:00"
@@ -38,6 +39,11 @@ def accepted_deletes_judged(t: Tables) -> DataFrame:
     return guards.authorize_deletes(_events(t, "delete"), grants)
 
 
+def _authorized_once(t: Tables) -> DataFrame:
+    # Feeds both the rate limit and the final join; computed once.
+    return materialize(accepted_deletes_judged(t))
+
+
 def authorize_deletes(spark: SparkSession, root: str) -> DataFrame:
     return accepted_deletes_judged(Tables(spark, root)).select(
         "event_id", "session_id", "statement_id", "parcel_id", "reason"
@@ -65,7 +71,7 @@ FROM l
 
 
 def limit_deletes(spark: SparkSession, root: str) -> DataFrame:
-    judged = accepted_deletes_judged(Tables(spark, root))
+    judged = _authorized_once(Tables(spark, root))
     return guards.limit_deletes(judged.filter(F.col("reason").isNull()))
 
 
@@ -120,7 +126,7 @@ def guarded_parcel_delete(spark: SparkSession, root: str) -> DataFrame:
 def delete_decisions(spark: SparkSession, root: str) -> DataFrame:
     """Every delete with the grant reason, else the rate-limit reason (batch form of the
     streaming delete judge)."""
-    authorized = accepted_deletes_judged(Tables(spark, root))
+    authorized = _authorized_once(Tables(spark, root))
     limited = guards.limit_deletes(authorized.filter(F.col("reason").isNull()))
     return authorized.join(
         limited.select("event_id", F.col("reason").alias("_limit")), "event_id", "left"
