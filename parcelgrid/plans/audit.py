@@ -9,7 +9,7 @@ from parcelgrid.functions.periods import utc
 from parcelgrid.operators import audit
 from parcelgrid.sources.tables import Tables
 
-#: Reference instant of the retention jobs.
+#: Instant from which the retention jobs measure age.
 AS_OF = "2026-03-01 00:00:00"
 RETENTION_DAYS = 90
 

@@ -3,6 +3,10 @@
 Parquet tables cannot be updated in place, so every change is written either as new
 rows (appends that skip keys already present, so a rerun adds nothing twice) or as a
 new snapshot of the table.
+
+A snapshot only ever replaces a folder this library wrote: every table it writes gets a
+marker file, and replacing a folder without the marker is refused, so a mistyped path
+can never wipe data that belongs to someone else.
 """
 
 from __future__ import annotations
@@ -12,10 +16,29 @@ from pyspark.sql import functions as F
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return fs.exists(p)
+
+
+MARKER = "_parcelgrid_table"
+
+
+def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(conf).exists(p)
+    return p.getFileSystem(conf), p
+
+
+def _may_replace(spark: SparkSession, path: str) -> None:
+    fs, p = _fs(spark, path)
+    if fs.exists(p) and not fs.exists(p.suffix(f"/{MARKER}")):
+        raise ValueError(f"refusing to replace {path}: it was not written by this library")
+
+
+def _mark(spark: SparkSession, path: str) -> None:
+    fs, p = _fs(spark, path)
+    fs.create(p.suffix(f"/{MARKER}"), True).close()
 
 
 def append_new(df: DataFrame, path: str, key: str | list[str]) -> int:
@@ -34,26 +57,31 @@ def append_new(df: DataFrame, path: str, key: str | list[str]) -> int:
         n = new.count()
         if n:
             new.write.mode("append").parquet(path)
+            _mark(spark, path)
         return n
     finally:
         new.unpersist()
 
 
 def write_snapshot(df: DataFrame, path: str) -> None:
-    """Write a whole new version of a table."""
+    """Write a whole new version of a table (replacing only a table written here)."""
+    _may_replace(df.sparkSession, path)
     df.write.mode("overwrite").parquet(path)
+    _mark(df.sparkSession, path)
 
 
 def write_partitions(df: DataFrame, path: str, partition_col: str) -> None:
     """Write rows into ``partition_col`` directories, replacing only the partitions that
     receive rows, so a rerun replaces a period instead of duplicating it."""
     spark = df.sparkSession
+    _may_replace(spark, path)
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode", "static")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
         df.write.mode("overwrite").partitionBy(partition_col).parquet(path)
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    _mark(spark, path)
 
 
 def write_judged(

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from parcelgrid.sources.sinks import write_snapshot
+
 
 def read_stream(
     spark: SparkSession, path: str, schema: StructType, max_files_per_trigger: int | None = None
@@ -40,7 +42,8 @@ def batch_folder(path: str, batch_id: int) -> str:
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    df.write.mode("overwrite").parquet(batch_folder(path, batch_id))
+    """Write one micro-batch's rows; a replay of the batch replaces its own folder."""
+    write_snapshot(df, batch_folder(path, batch_id))
 
 
 def read_batches(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

@@ -92,6 +92,21 @@ def test_append_new_is_idempotent(spark):
     assert spark.read.parquet(path).count() == 15
 
 
+def test_snapshot_never_replaces_a_foreign_folder(spark):
+    import pytest
+
+    path = tempfile.mkdtemp(prefix="parcelgrid-foreign-")
+    with open(f"{path}/notes.txt", "w") as f:
+        f.write("kept")
+    with pytest.raises(ValueError):
+        sinks.write_snapshot(spark.range(3), path)
+    assert os.path.exists(f"{path}/notes.txt")
+    mine = f"{path}/table"
+    sinks.write_snapshot(spark.range(3), mine)
+    sinks.write_snapshot(spark.range(5), mine)
+    assert spark.read.parquet(mine).count() == 5
+
+
 def test_partitioned_rerun_replaces_period(spark, sf0001):
     path = f"{tempfile.mkdtemp(prefix='parcelgrid-parts-')}/parcels"
     routed = loading.route_to_partitions(Tables(spark, sf0001).parcels).filter(F.col("reason").isNull())
