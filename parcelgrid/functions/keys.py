@@ -26,3 +26,12 @@ def parse_int(text: Column) -> Column:
 def office_label(city: Column, address: Column) -> Column:
     """``city, address``: the readable name of an office and of its tenant segment."""
     return F.concat_ws(", ", city, address)
+
+
+def tracking_number_from_time(ts: Column) -> Column:
+    """``RR`` + the creation time as ``yyMMddHHmmss`` + ``RU``.
+
+    Two parcels created in the same second get the same number, so this form is only
+    for sources that create at most one parcel per second; the id form is unique.
+    """
+    return F.concat(F.lit("RR"), F.date_format(ts, "yyMMddHHmmss"), F.lit("RU"))

@@ -277,3 +277,23 @@ def derive_segments(departments: DataFrame) -> DataFrame:
         "segment_name",
         F.when(F.row_number().over(first) > 1, F.lit("duplicate_name")).alias("reason"),
     )
+
+
+def check_unique(
+    new: DataFrame, existing: DataFrame, keys: Sequence[str], order: Sequence[str]
+) -> DataFrame:
+    """Judge new rows against a unique key: ``duplicate_key`` when the key is already
+    stored or an earlier new row (by ``order``) has it. Keys with a null part never
+    collide. The batch duplicates are found with a window on the key, which only holds
+    the rows sharing one key value."""
+    has_null = F.lit(False)
+    for k in keys:
+        has_null = has_null | F.col(k).isNull()
+    stored = existing.select(*keys).filter(~has_null).distinct().withColumn("_stored", F.lit(True))
+    first = Window.partitionBy(*keys).orderBy(*order)
+    ranked = new.withColumn("_rank", F.when(~has_null, F.row_number().over(first)))
+    judged = ranked.join(stored, list(keys), "left")
+    reason = F.when(
+        ~has_null & (F.col("_stored").isNotNull() | (F.col("_rank") > 1)), F.lit("duplicate_key")
+    )
+    return judged.withColumn("reason", reason).drop("_rank", "_stored")

@@ -327,3 +327,67 @@ def grants_table(spark) -> DataFrame:
         for action in actions
     )
     return spark.createDataFrame(list(rows), "role_name string, namespace string, action string")
+
+
+def _image_num(text: Column, key: str) -> Column:
+    return F.get_json_object(text, f"$.{key}").try_cast("long")
+
+
+def check_tenant_writes(changes: DataFrame, employees: DataFrame, segments: DataFrame) -> DataFrame:
+    """Judge row changes by the writing employee's tenant segment (login = changed_by).
+
+    Administrators (``ADMIN_USERS``) bypass the policies.
+
+    * parcel_movements: the new row must carry the caller's segment as tenant stamp; an
+      update or delete of a row stamped with another segment touches nothing.
+    * parcels: the new row must depart from the segment's office; an update or delete of
+      a parcel that neither leaves nor reaches that office touches nothing.
+    * clients and employees are readable only: an insert fails, an update or delete of a
+      row touches nothing.
+
+    ``reason`` is ``unknown_employee``, ``policy_violation`` (the write is refused) or
+    ``not_visible`` (the statement runs but the row is invisible, so nothing changes).
+    """
+    staff = bounded_broadcast(
+        employees.select(F.col("login").alias("_login"), F.col("segment_id").alias("_segment"))
+    )
+    segs = bounded_broadcast(
+        segments.select(F.col("id").alias("_segment"), F.col("department_id").alias("_dept"))
+    )
+    c = changes.join(staff, changes.changed_by == staff._login, "left").join(segs, "_segment", "left")
+    op = F.col("operation")
+    old, new = F.col("old_data"), F.col("new_data")
+    seg, dept = F.col("_segment"), F.col("_dept")
+
+    def is_true(x: Column) -> Column:
+        return F.coalesce(x, F.lit(False))
+
+    old_stamp_ok = is_true(_image_num(old, "rls_segment_id") == seg)
+    new_stamp_ok = is_true(_image_num(new, "rls_segment_id") == seg)
+    old_parcel_visible = is_true(
+        (_image_num(old, "departure_department_id") == dept)
+        | (_image_num(old, "arrival_department_id") == dept)
+    )
+    new_parcel_ok = is_true(_image_num(new, "departure_department_id") == dept)
+    table = F.col("table_name")
+    reason = (
+        F.when(F.col("changed_by").isin(*ADMIN_USERS), F.lit(None).cast("string"))
+        .when(F.col("_login").isNull(), F.lit("unknown_employee"))
+        .when(
+            table == "parcel_movements",
+            F.when((op != "INSERT") & ~old_stamp_ok, F.lit("not_visible")).when(
+                (op != "DELETE") & ~new_stamp_ok, F.lit("policy_violation")
+            ),
+        )
+        .when(
+            table == "parcels",
+            F.when((op != "INSERT") & ~old_parcel_visible, F.lit("not_visible")).when(
+                (op != "DELETE") & ~new_parcel_ok, F.lit("policy_violation")
+            ),
+        )
+        .when(
+            table.isin("clients", "employees"),
+            F.when(op == "INSERT", F.lit("policy_violation")).otherwise(F.lit("not_visible")),
+        )
+    )
+    return c.select("change_id", "table_name", "operation", "changed_by", F.col("_segment").alias("segment_id"), reason.alias("reason"))

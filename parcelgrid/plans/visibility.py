@@ -200,3 +200,8 @@ SELECT event_id, user_name, role_name, object_name, operation AS action,
         AND operation IN ('SELECT', 'INSERT', 'UPDATE', 'DELETE')), false) AS allowed
 FROM a
 """
+
+
+def tenant_write_policy(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return vis.check_tenant_writes(t.feed("row_changes"), t.employees, t.tenant_segments)

@@ -216,3 +216,39 @@ def test_masking_is_idempotent_and_keeps_types(spark):
     assert "password_hash" not in a[2]
     assert a[3] == rows[2][2] and a[4] is None
     assert '"address":"***MASKED***"' in a[5].replace(" ", "")
+
+
+def test_unique_key_check_first_row_wins_and_nulls_never_collide(spark):
+    existing = spark.createDataFrame([("a", 1), ("b", None)], "zip string, addr int")
+    new = spark.createDataFrame(
+        [(1, "a", 1), (2, "c", 5), (3, "c", 5), (4, "b", None), (5, "b", None)],
+        "seq int, zip string, addr int",
+    )
+    got = {r.seq: r.reason for r in integrity.check_unique(new, existing, ["zip", "addr"], ["seq"]).collect()}
+    assert got == {1: "duplicate_key", 2: None, 3: "duplicate_key", 4: None, 5: None}
+
+
+def test_tenant_writes(spark):
+    # Made-up employees, segments and change rows.
+    employees = spark.createDataFrame([("clerk.one", 1)], "login string, segment_id int")
+    segments = spark.createDataFrame([(1, 10)], "id int, department_id int")
+    rows = [
+        (1, "parcel_movements", "INSERT", "clerk.one", None, '{"rls_segment_id": 1}'),
+        (2, "parcel_movements", "INSERT", "clerk.one", None, '{"rls_segment_id": 2}'),
+        (3, "parcel_movements", "UPDATE", "clerk.one", '{"rls_segment_id": 2}', '{"rls_segment_id": 1}'),
+        (4, "parcels", "UPDATE", "clerk.one", '{"departure_department_id": 10}', '{"departure_department_id": 3}'),
+        (5, "parcels", "DELETE", "clerk.one", '{"departure_department_id": 4, "arrival_department_id": 10}', None),
+        (6, "clients", "INSERT", "clerk.one", None, "{}"),
+        (7, "clients", "UPDATE", "app_owner", "{}", "{}"),
+        (8, "parcels", "INSERT", "nobody", None, "{}"),
+    ]
+    changes = spark.createDataFrame(
+        rows, "change_id long, table_name string, operation string, changed_by string, old_data string, new_data string"
+    )
+    from parcelgrid.operators import visibility
+
+    got = {r.change_id: r.reason for r in visibility.check_tenant_writes(changes, employees, segments).collect()}
+    assert got == {
+        1: None, 2: "policy_violation", 3: "not_visible", 4: "policy_violation",
+        5: None, 6: "policy_violation", 7: None, 8: "unknown_employee",
+    }
