@@ -219,12 +219,24 @@ def conform_registrations(requests: DataFrame) -> DataFrame:
     )
 
 
-def unique_lookup(df: DataFrame, key: str, value: str, name: str) -> DataFrame:
+def only_keys(df: DataFrame, key: str, wanted: DataFrame, wanted_key: str) -> DataFrame:
+    """Rows of a large table whose ``key`` occurs in ``wanted`` (a semi join against the
+    distinct wanted keys, broadcast when small), so later aggregates read only them."""
+    keys = wanted.select(F.col(wanted_key).alias(key)).filter(F.col(key).isNotNull()).distinct()
+    return df.join(bounded_broadcast(keys), key, "left_semi")
+
+
+def unique_lookup(
+    df: DataFrame, key: str, value: str, name: str, wanted: DataFrame | None = None
+) -> DataFrame:
     """A (key -> value) lookup that fails the job when a key has several values.
 
     The check is part of the plan (``raise_error``), so it costs no extra pass and
-    cannot be skipped by a caller that forgets to run it.
+    cannot be skipped by a caller that forgets to run it. With ``wanted`` (a batch frame
+    with a ``key`` column), only the keys asked for are looked up.
     """
+    if wanted is not None and not wanted.isStreaming:
+        df = only_keys(df, key, wanted, key)
     return (
         df.filter(F.col(key).isNotNull())
         .groupBy(F.col(key).alias(f"_{name}_key"))
@@ -248,7 +260,9 @@ def resolve_keys(
 
     Matching is exact. No match gives null; several matches fail the job.
     """
-    by_tracking = unique_lookup(parcels, "tracking_number", "id", "parcel_id")
+    by_tracking = unique_lookup(
+        parcels, "tracking_number", "id", "parcel_id", wanted=requests.select("tracking_number")
+    )
     by_status = bounded_broadcast(unique_lookup(statuses, "status_name", "id", "status_id"))
     by_login = bounded_broadcast(unique_lookup(employees, "login", "id", "employee_id"))
     return (
