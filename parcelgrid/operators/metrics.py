@@ -194,49 +194,67 @@ def monthly_revenue_metrics(parcels: DataFrame, last_month: str = DEFAULT_PERIOD
     """Revenue, parcels, paying senders, ARPU, ARPPU and churn for every calendar month.
 
     Months run from the earliest parcel's month to the month before ``last_month``
-    (exclusive month start), empty months included. The parcels are reduced once to
-    one row per (sender, month); everything after that works on that reduced table or
-    on one row per month.
+    (exclusive month start), empty months included. The parcels are scanned once and
+    reduced to one row per (sender, month); a sender's first month comes from a window
+    over that reduced table (at most one row per month per sender). Everything after
+    that works on one row per month; empty months are filled by exploding each month up
+    to the next one, so no branch re-reads the parcels.
 
     Churned senders of month m = senders first seen before m minus senders first seen
-    before m who are active in m = cum_new(< m) - (paying(m) - new(m)).
+    before m who are active in m = new_before(m) - (paying(m) - new(m)).
     """
     month = F.trunc(F.col("created_at"), "month").cast("date")
     sender_month = parcels.groupBy("sender_client_id", month.alias("month")).agg(
         F.sum("declared_value").alias("revenue"), F.count(F.lit(1)).alias("parcels")
     )
-    per_month = sender_month.groupBy("month").agg(
-        F.sum("revenue").alias("revenue"),
-        F.sum("parcels").alias("parcels"),
-        F.count(F.lit(1)).alias("paying_senders"),
+    first = F.min("month").over(Window.partitionBy("sender_client_id"))
+    per_month = (
+        sender_month.withColumn("first_month", first)
+        .groupBy("month")
+        .agg(
+            F.sum("revenue").alias("revenue"),
+            F.sum("parcels").alias("parcels"),
+            F.count(F.lit(1)).alias("paying_senders"),
+            F.count(F.when(F.col("month") == F.col("first_month"), F.lit(1))).alias("new_senders"),
+        )
     )
-    first_month = sender_month.groupBy("sender_client_id").agg(F.min("month").alias("month"))
-    new_per_month = first_month.groupBy("month").agg(F.count(F.lit(1)).alias("new_senders"))
+    # One row per month with parcels: these windows see a few hundred rows.
+    by_month = Window.orderBy("month")
     end_month = F.add_months(ntz(last_month).cast("date"), -1)
-    calendar = first_month.agg(F.min("month").alias("lo")).select(
-        F.explode(F.sequence(F.col("lo"), end_month, F.expr("interval 1 month"))).alias("month")
+    upto = F.coalesce(F.add_months(F.lead("month").over(by_month), -1), end_month)
+    filled = per_month.withColumn("_upto", upto).select(
+        "*",
+        F.explode(F.sequence(F.col("month"), F.col("_upto"), F.expr("interval 1 month"))).alias("cal"),
+    )
+    own = F.col("cal") == F.col("month")
+
+    def here(c: str):
+        return F.when(own, F.col(c)).otherwise(F.lit(0))
+
+    cal = filled.select(
+        F.col("cal").alias("month"),
+        here("revenue").alias("revenue"),
+        here("parcels").alias("parcels"),
+        here("paying_senders").alias("paying"),
+        here("new_senders").alias("new"),
     )
-    # The calendar holds one row per month, so these windows see a few hundred rows.
-    by_month = Window.orderBy("month")
-    joined = calendar.join(per_month, "month", "left").join(new_per_month, "month", "left")
-    new_senders = F.coalesce("new_senders", F.lit(0))
     new_before = F.coalesce(
-        F.sum(new_senders).over(by_month.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+        F.sum("new").over(by_month.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
     )
     # Every sender is first seen in some calendar month, so the total of new senders
     # is the number of distinct senders of all time.
-    all_senders = F.sum(new_senders).over(
+    all_senders = F.sum("new").over(
         by_month.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     )
-    paying = F.coalesce(F.col("paying_senders"), F.lit(0))
-    return joined.select(
+    paying = F.col("paying")
+    return cal.select(
         "month",
-        F.coalesce(F.col("revenue"), F.lit(0)).cast("decimal(22,2)").alias("revenue"),
-        F.coalesce(F.col("parcels"), F.lit(0)).cast("long").alias("parcels"),
+        F.col("revenue").cast("decimal(22,2)").alias("revenue"),
+        F.col("parcels").cast("long").alias("parcels"),
         paying.cast("long").alias("paying_senders"),
         F.when(paying > 0, ratio(F.col("revenue"), all_senders)).alias("arpu"),
         F.when(paying > 0, ratio(F.col("revenue"), paying)).alias("arppu"),
-        (new_before - (paying - F.coalesce("new_senders", F.lit(0)))).cast("long").alias("churned"),
+        (new_before - (paying - F.col("new"))).cast("long").alias("churned"),
     )
 
 
