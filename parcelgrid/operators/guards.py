@@ -245,9 +245,11 @@ def guarded_parcel_delete(
     """
     authorized = materialize(authorize_deletes(deletes, grants))
     limited = limit_deletes(authorized.filter(F.col("reason").isNull()), limit, span_seconds)
-    judged = authorized.join(
-        limited.select("event_id", F.col("reason").alias("_limit")), "event_id", "left"
-    ).withColumn("reason", F.coalesce(F.col("reason"), F.col("_limit")))
+    judged = materialize(
+        authorized.join(
+            limited.select("event_id", F.col("reason").alias("_limit")), "event_id", "left"
+        ).withColumn("reason", F.coalesce(F.col("reason"), F.col("_limit")))
+    )
     existing = judged.filter(F.col("reason").isNull()).join(
         parcels.select(F.col("id").alias("parcel_id")), "parcel_id", "left_semi"
     )
