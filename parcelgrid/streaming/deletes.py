@@ -104,6 +104,16 @@ class DeleteLimiter:
         new = batch.filter(F.col("kind").isin("grant", "delete")).select(*EVENT_COLUMNS)
         new = new.cache()
         batch_max = new.agg(F.max(F.unix_micros("ts"))).first()[0]
+        if batch_max is None and not final and meta is not None:
+            # Nothing arrived and the watermark only moves with new events: no decision
+            # can change, so the state is carried to this batch's version as it is.
+            write_batch(self.spark.createDataFrame([], DECISION_SCHEMA), self.sink, batch_id)
+            self._write(pending, "pending", batch_id)
+            self._write(grants, "grants", batch_id)
+            self._write(recent, "recent", batch_id)
+            self._write(self.spark.createDataFrame([meta], META_SCHEMA), "meta", batch_id)
+            new.unpersist()
+            return
         max_ts = max(x for x in (prev_max, batch_max, NO_WATERMARK) if x is not None)
         watermark = END_OF_TIME if final else max(prev_wm, max_ts - self.lateness_us)
         late = new.filter(F.unix_micros("ts") <= F.lit(prev_wm))
