@@ -216,3 +216,21 @@ def delete_where(df: DataFrame, predicate: F.Column, key: str = "id") -> tuple[D
         F.lit("DELETE").alias("operation"),
     )
     return df.filter(~hit), changes
+
+
+def read_partitioned_parcels(spark: SparkSession, path: str, start: str, end: str) -> DataFrame:
+    """Parcels created in ``[start, end)`` from a table written by ``route_to_partitions``
+    and ``sinks.write_partitions``.
+
+    A filter on ``created_at`` alone reads every period folder; the matching predicate on
+    the ``period`` column lets Spark skip the folders that cannot hold such rows.
+    """
+    periods = [
+        name
+        for name, lo, hi in PARTITIONS
+        if (lo is None or lo < end) and hi > start
+    ]
+    df = spark.read.parquet(path)
+    return df.filter(F.col("period").isin(*periods)).filter(
+        (F.col("created_at") >= ntz(start)) & (F.col("created_at") < ntz(end))
+    )

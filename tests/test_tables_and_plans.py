@@ -154,3 +154,17 @@ def test_results_do_not_depend_on_partition_count(spark, sf001):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert before == after
+
+
+def test_period_reads_prune_partition_folders(spark, sf0001):
+    path = f"{tempfile.mkdtemp(prefix='parcelgrid-prune-')}/parcels"
+    routed = loading.route_to_partitions(Tables(spark, sf0001).parcels)
+    sinks.write_partitions(routed.filter(F.col("reason").isNull()).drop("reason"), path, "period")
+    feb = loading.read_partitioned_parcels(spark, path, "2026-02-01 00:00:00", "2026-03-01 00:00:00")
+    text = plan_text(feb)
+    assert "PartitionFilters: [isnotnull(period" in text and "current" in text and "archive" not in text
+    expected = Tables(spark, sf0001).parcels.filter(
+        (F.col("created_at") >= F.lit("2026-02-01").cast("timestamp_ntz"))
+        & (F.col("created_at") < F.lit("2026-03-01").cast("timestamp_ntz"))
+    )
+    assert feb.count() == expected.count()
