@@ -11,7 +11,10 @@
 
 from __future__ import annotations
 
+import sys
+
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +22,10 @@ from parcelgrid.functions.images import image_text
 from parcelgrid.functions.timeline import MICROS_PER_SECOND, carry_last, micros, trailing_count
 from parcelgrid.session import materialize
 
+# The grouped pandas functions below run in Python workers; pickling this module by
+# value lets workers run them even where the package is not installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 #: The only operation a delete grant may be issued for.
 DELETE_OPERATION = "DELETE_PARCEL"
 #: Role allowed to request delete grants.

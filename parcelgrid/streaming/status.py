@@ -16,8 +16,10 @@ good: it continues from the emitted decisions with the batch operator.
 from __future__ import annotations
 
 import json
+import sys
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -29,6 +31,10 @@ from parcelgrid.operators.metrics import TERMINAL_STATUSES
 from parcelgrid.session import materialize
 from parcelgrid.streaming.common import write_batch
 
+# The grouped pandas functions below run in Python workers; pickling this module by
+# value lets workers run them even where the package is not installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 DECISION_DDL = (
     "request_id long, reason string, parcel_id long, status_id int, employee_id long, "
     "leg_id int, rls_segment_id int, ts_us long"
