@@ -150,3 +150,45 @@ def test_foreign_stamp_makes_a_handler_visible(spark, seed):
         "employee_id",
     )
     assert e[1] == [1, 2, 4]
+
+
+def _events(spark, rows):
+    """rows: (event_id, kind, user, role, actor, claim, operation, object)."""
+    data = [
+        (i, dt.datetime(2026, 2, 1, tzinfo=dt.timezone.utc), kind, user, f"s-{i}", role, None,
+         actor, claim, op, None, None, None, obj)
+        for i, kind, user, role, actor, claim, op, obj in rows
+    ]
+    return spark.createDataFrame(data, schemas.SESSION_EVENTS)
+
+
+def test_context_claims(spark, seed):
+    claims = _events(spark, [
+        (1, "context", "staff.1", "writer", 1, "1", None, None),
+        (2, "context", "staff.1", "writer", 1, "3", None, None),
+        (3, "context", "staff.2", "writer", 1, "1", None, None),
+        (4, "context", "app_owner", "owner", 1, " 1 ", None, None),
+        (5, "context", "staff.1", "writer", 1, "one", None, None),
+        (6, "context", "staff.1", "writer", 1, "", None, None),
+    ])
+    got = {r.event_id: r.reason for r in visibility.authorize_contexts(claims, seed["employees"]).collect()}
+    assert got == {1: None, 2: "not_authorized", 3: "not_authorized", 4: None,
+                   5: "invalid_segment", 6: "invalid_segment"}
+
+
+def test_role_decisions(spark):
+    rows = [
+        (1, "access", "clerk.r", "reader", None, None, "UPDATE", "app.parcels"),
+        (2, "access", "clerk.r", "reader", None, None, "SELECT", "ref.parcel_statuses"),
+        (3, "access", "clerk.w", "writer", None, None, "TRUNCATE", "app.parcels"),
+        (4, "access", "clerk.w", "writer", None, None, "INSERT", "audit.login_log"),
+        (5, "access", "clerk.w", "writer", None, None, "EXECUTE", "app.register_parcel"),
+        (6, "access", "aud", "auditor", None, None, "SELECT", "audit.row_change_log"),
+        (7, "access", "sec", "security_admin", None, None, "SELECT", "app.parcels"),
+        (8, "access", "own", "owner", None, None, "TRUNCATE", "stg.load"),
+        (9, "access", "dml", "dml_admin", None, None, "DELETE", "stg.load"),
+        (10, "access", "dml", "dml_admin", None, None, "TRUNCATE", "stg.load"),
+    ]
+    got = {r.event_id: r.allowed for r in visibility.access_decisions(_events(spark, rows)).collect()}
+    assert got == {1: False, 2: True, 3: False, 4: False, 5: True, 6: True, 7: False, 8: True,
+                   9: True, 10: False}
