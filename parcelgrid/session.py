@@ -1,4 +1,5 @@
-"""Session helpers: the shared checkpoint folder and fresh scratch locations in it."""
+"""Session helpers: recommended settings, the shared checkpoint folder and fresh scratch
+locations in it."""
 
 from __future__ import annotations
 
@@ -7,6 +8,28 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
+#: Settings the jobs are designed for. Adaptive execution re-plans joins and partition
+#: counts from measured sizes and splits skewed join partitions; UTC keeps business times
+#: and request times comparable; RocksDB keeps large streaming state off the JVM heap.
+RECOMMENDED_CONF = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+}
+
+
+def configure(builder: SparkSession.Builder) -> SparkSession.Builder:
+    """Apply ``RECOMMENDED_CONF`` to a session builder (cluster settings still win when
+    they are given explicitly after this call)."""
+    for key, value in RECOMMENDED_CONF.items():
+        builder = builder.config(key, value)
+    return builder
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """Return the cluster-wide checkpoint folder named by ``spark.checkpoint.dir``.
 
