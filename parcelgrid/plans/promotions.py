@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from parcelgrid.functions.periods import Period, partitioned_parcels
+from parcelgrid.functions.periods import Period, partitioned_parcels, utc
 from parcelgrid.operators import promotions
 from parcelgrid.sources.tables import Tables
 
@@ -105,3 +106,41 @@ def promotion_cycle(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     _, _, audit = promotions.promotion_cycle(t.postal_clients, _parcels(t), t.parcel_movements)
     return audit
+
+
+AS_OF = "2026-03-01 00:00:00"
+
+
+def client_discount_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Masked change records of the clients whose personal discount the top-sender
+    promotion changed."""
+    t = Tables(spark, root)
+    updated = promotions.discount_top_clients(t.postal_clients, _parcels(t), PERIOD, k=20, pct="20")
+    changed = promotions.discount_changes(t.postal_clients, updated).select("id")
+    return promotions.change_records(
+        t.postal_clients.join(F.broadcast(changed), "id", "left_semi"),
+        updated, "clients", ["personal_discount"], "promotion", utc(AS_OF),
+    )
+
+
+def repriced_parcel_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Change records of the parcels whose declared value the promotion reduced."""
+    t = Tables(spark, root)
+    parcels = _parcels(t)
+    updated = promotions.discount_top_clients(t.postal_clients, parcels, PERIOD, k=20, pct="20")
+    changes = promotions.discount_changes(t.postal_clients, updated)
+    repriced = promotions.reprice_open_parcels(parcels, t.parcel_movements, changes)
+    senders = F.broadcast(changes.select(F.col("id").alias("sender_client_id")))
+    return promotions.change_records(
+        parcels.join(senders, "sender_client_id", "left_semi"),
+        repriced, "parcels", ["declared_value"], "promotion", utc(AS_OF),
+    )
+
+
+def leg_discount_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Change records of the route legs whose discount the unpopular-leg promotion set."""
+    t = Tables(spark, root)
+    updated = promotions.discount_unpopular_legs(t.route_legs, _parcels(t), PERIOD, k=3, pct="15")
+    return promotions.change_records(
+        t.route_legs, updated, "route_segments", ["discount_rate"], "promotion", utc(AS_OF)
+    )

@@ -111,3 +111,28 @@ def test_prune_tracking_keeps_the_last_hour(spark, sf001):
     want = {r.event_id for r in tracked if r.ts >= cutoff}
     got = {r.event_id for r in guard_plans.prune_tracking(spark, sf001).collect()}
     assert got == want
+
+
+def test_change_records_match_snapshot_differences(spark, sf001):
+    from parcelgrid.plans import promotions as promo
+
+    t = Tables(spark, sf001)
+    new_disc = promo.discount_top_clients(spark, sf001)
+    changed = t.postal_clients.select("id", F.col("personal_discount").alias("old")).join(new_disc, "id").filter(
+        ~F.col("old").eqNullSafe(F.col("personal_discount"))
+    )
+    records = promo.client_discount_changes(spark, sf001)
+    assert records.count() == changed.count() > 0
+    assert records.filter(~F.col("old_data").contains("***MASKED***")).count() == 0
+    assert set(r.record_id for r in records.collect()) == {str(r.id) for r in changed.collect()}
+
+    new_values = promo.reprice_open_parcels(spark, sf001)
+    repriced = t.parcels.select("id", F.col("declared_value").alias("old")).join(new_values, "id").filter(
+        F.col("old") != F.col("declared_value")
+    )
+    assert promo.repriced_parcel_changes(spark, sf001).count() == repriced.count()
+
+    legs = promo.discount_unpopular_legs(spark, sf001)
+    moved = t.route_legs.select(F.col("id").alias("leg_id"), F.col("discount_rate").alias("old")).join(legs, "leg_id")
+    expected = moved.filter(~F.col("old").eqNullSafe(F.col("discount_rate"))).count()
+    assert promo.leg_discount_changes(spark, sf001).count() == expected <= 3
