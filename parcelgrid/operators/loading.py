@@ -34,6 +34,24 @@ def route_to_partitions(parcels: DataFrame, partitions=PARTITIONS) -> DataFrame:
     )
 
 
+def known_ids(
+    parcels: DataFrame, wanted: DataFrame, wanted_col: str, max_keys: int
+) -> DataFrame:
+    """Parcel ids among those ``wanted`` names.
+
+    When ``wanted`` names at most ``max_keys`` distinct ids (checked by reading at most
+    ``max_keys + 1`` of them), the ids become an ``IN`` filter that the Parquet scan
+    pushes down, so row groups whose id range holds none of them are skipped. Otherwise
+    the whole id column is joined.
+    """
+    keys = wanted.select(F.col(wanted_col).cast("long").alias("id")).filter("id IS NOT NULL").distinct()
+    sample = [r.id for r in keys.limit(max_keys + 1).collect()] if not wanted.isStreaming else None
+    ids = parcels.select(F.col("id").cast("long").alias("id"))
+    if sample is not None and len(sample) <= max_keys:
+        return ids.filter(F.col("id").isin(sample)).distinct()
+    return ids.distinct()
+
+
 def validate_movements(
     movements: DataFrame,
     parcels: DataFrame,
@@ -41,19 +59,24 @@ def validate_movements(
     employees: DataFrame,
     segments: DataFrame,
     statuses: DataFrame,
+    pushdown_keys: int = 0,
 ) -> DataFrame:
     """Judge raw movements: the first unknown reference gives the reason.
 
     A tenant stamp that differs from the employee's segment is not an error. Parcel ids
-    are checked with a shuffle join (the parcel table grows); the other lookups are
-    small and broadcast after a size check.
+    are checked with a shuffle join (the parcel table grows), or, for a small batch
+    naming at most ``pushdown_keys`` parcels, with an ``IN`` filter pushed into the
+    parcel scan; the other lookups are small and broadcast after a size check.
     """
 
     def ids(df: DataFrame, name: str) -> DataFrame:
         return df.select(F.col("id").cast("long").alias(name)).distinct()
 
+    parcel_ids = (
+        known_ids(parcels, movements, "parcel_id", pushdown_keys) if pushdown_keys else ids(parcels, "id")
+    ).select(F.col("id").alias("_p"))
     checked = (
-        movements.join(ids(parcels, "_p").withColumn("_p_ok", F.lit(True)), F.col("parcel_id") == F.col("_p"), "left")
+        movements.join(parcel_ids.withColumn("_p_ok", F.lit(True)), F.col("parcel_id") == F.col("_p"), "left")
         .join(bounded_broadcast(ids(legs, "_l")), F.col("segment_id") == F.col("_l"), "left")
         .join(bounded_broadcast(ids(employees, "_e")), F.col("employee_id") == F.col("_e"), "left")
         .join(bounded_broadcast(ids(segments, "_s")), F.col("rls_segment_id") == F.col("_s"), "left")

@@ -22,6 +22,9 @@ from parcelgrid.streaming.common import write_batch
 
 INGEST_COLUMNS = ["id", "parcel_id", "status_id", "event_timestamp", "reason"]
 
+#: Largest number of distinct parcels a micro-batch may name for the IN-filter lookup.
+PUSHDOWN_KEYS = 20_000
+
 
 def start_movement_ingest(
     movements: DataFrame,
@@ -35,13 +38,18 @@ def start_movement_ingest(
     checkpoint: str,
 ) -> StreamingQuery:
     def judge(batch: DataFrame, batch_id: int) -> None:
-        judged = loading.validate_movements(batch, parcels, legs, employees, segments, statuses)
-        judged = judged.cache()
+        # The batch is read by several actions below; it is computed once.
+        batch = batch.persist()
         try:
+            # A micro-batch names few parcels: look them up with a pushed-down IN filter.
+            judged = loading.validate_movements(
+                batch, parcels, legs, employees, segments, statuses, pushdown_keys=PUSHDOWN_KEYS
+            ).persist()
             write_batch(judged.filter(F.col("reason").isNull()), accepted_path, batch_id)
             write_batch(judged.filter(F.col("reason").isNotNull()), rejected_path, batch_id)
-        finally:
             judged.unpersist()
+        finally:
+            batch.unpersist()
 
     return (
         movements.dropDuplicates(["id"])
