@@ -168,6 +168,12 @@ def limit_deletes(
         stmts = stmts.unionByName(statements(prior, True))
     # One row per statement, read several times below: computed once.
     stmts = materialize(stmts)
+    # A statement larger than the limit fails whatever came before and uses no
+    # allowance, so it is decided here and kept out of the bursts.
+    oversized = stmts.filter(~F.col("fixed") & (F.col("k") > limit)).select(
+        *key, F.lit(False).alias("accepted")
+    )
+    stmts = stmts.filter(F.col("fixed") | (F.col("k") <= limit))
     order = ["t", "statement_id", "solo"]
     bucket = F.floor(F.col("t") / F.lit(bucket_seconds * MICROS_PER_SECOND))
     with_prev = carry_last(
@@ -189,6 +195,7 @@ def limit_deletes(
             _fold_statements(limit, span_us),
             "user_name string, statement_id long, solo long, accepted boolean",
         )
+        .unionByName(oversized)
     )
     d = with_solo(deletes)
     cond = [d[c].eqNullSafe(decided[c]) for c in key]
