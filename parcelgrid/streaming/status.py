@@ -126,7 +126,10 @@ def _apply_in_order(key, frames, state):
     rest = pending[split:]
     state.update((current if has_current else None, has_current, json.dumps(rest)))
     if rest:
-        state.setTimeoutTimestamp(rest[0][0] // 1000 + 1)
+        # Fires once the watermark (in ms) reaches the earliest buffered request; a
+        # timeout must lie after the current watermark.
+        due_ms = -(-rest[0][0] // 1000) - 1
+        state.setTimeoutTimestamp(max(due_ms, state.getCurrentWatermarkMs() + 1))
     if out:
         yield pd.DataFrame(out, columns=OUTPUT_COLUMNS)
 
