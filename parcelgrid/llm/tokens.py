@@ -13,6 +13,7 @@ import hashlib
 import os
 from collections.abc import Iterator
 from functools import cached_property
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -259,6 +260,21 @@ def round_trip(documents: DataFrame, encoder: Encoder) -> DataFrame:
     return out.drop("text")
 
 
+def tokenize(documents: DataFrame, encoder: Encoder) -> DataFrame:
+    """Add ``token_ids`` and ``lossless``, whether the ids decode to the bytes of ``text``."""
+
+    def rows(encoder, data, offsets):
+        ids, bounds = encoder.encode(data, offsets)
+        raw = data.tobytes()
+        texts = zip(pairwise(bounds.tolist()), pairwise(offsets.tolist()), strict=True)
+        same = [encoder.decode(ids[a:b].tolist()) == raw[c:d] for (a, b), (c, d) in texts]
+        ids = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids, pa.int32()))
+        return [ids, pa.array(same, pa.bool_())]
+
+    added = StructType.fromDDL("token_ids array<int>, lossless boolean")
+    return _map_texts(documents, encoder, added, rows)
+
+
 def read_vocabulary(folder: str | None = None) -> Encoder:
     """The multilingual vocabulary in ``folder``, by default that of ``TOKENIZER_DIR``."""
     return Encoder.read(os.path.join(folder or os.environ["TOKENIZER_DIR"], VOCABULARY))
