@@ -14,7 +14,7 @@ import pyarrow as pa
 
 #: Text handled at once by the array code of one task; its temporary arrays take some tens
 #: of bytes for each byte of text.
-SLICE_BYTES = 2_000_000
+SLICE_BYTES = 1_000_000
 
 _BASE = 0x9E3779B97F4A7C15 | 1
 _TOP = np.uint64(2**64 - 1)

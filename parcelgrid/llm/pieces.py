@@ -90,7 +90,7 @@ class PieceTable:
     again when they come back.
     """
 
-    def __init__(self, most: int = 1_500_000):
+    def __init__(self, most: int = 700_000):
         self.most = most
         self.clear()
 
