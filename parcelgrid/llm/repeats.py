@@ -36,11 +36,12 @@ NO_ID = np.int64(2**63 - 1)
 
 WINDOW_WORDS, WINDOW_BYTES = 35, 50
 #: Bytes of the short windows by which repeated byte windows are narrowed down.
-ANCHOR_BYTES = 24
+ANCHOR_BYTES = 20
 
 
 def _squeeze(array: np.ndarray) -> bytes:
-    return len(array).to_bytes(8, "little") + bytes(pa.compress(array.tobytes(), "zstd", asbytes=True))
+    packed = pa.Codec("zstd", compression_level=5).compress(array.tobytes(), asbytes=True)
+    return len(array).to_bytes(8, "little") + packed
 
 
 def _expand(packed: bytes, kind=np.int64) -> np.ndarray:
@@ -48,6 +49,21 @@ def _expand(packed: bytes, kind=np.int64) -> np.ndarray:
     return np.frombuffer(pa.decompress(packed[8:], size, "zstd", asbytes=True) if size else b"", kind)
 
 
+def _squeeze_sorted(hashes: np.ndarray) -> bytes:
+    return _squeeze(np.diff(hashes, prepend=np.uint64(0)))
+
+
+def _expand_sorted(packed: bytes) -> np.ndarray:
+    return np.cumsum(_expand(packed, np.uint64), dtype=np.uint64)
+
+
+def _among(values: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Which values are in ``known``, which is sorted."""
+    if not len(known):
+        return np.zeros(len(values), bool)
+    return known[np.minimum(np.searchsorted(known, values), len(known) - 1)] == values
+
+
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     from pyspark import TaskContext
 
@@ -101,16 +117,17 @@ def _by_bucket(block: int, hashes: np.ndarray, buckets: int) -> tuple:
     order = np.argsort(bucket, kind="stable")
     hashes, bucket = hashes[order], bucket[order]
     cuts = np.flatnonzero(np.append(True, bucket[1:] != bucket[:-1])) if len(bucket) else bucket
-    sent = [hashes[a:b].tobytes() for a, b in pairwise([*cuts.tolist(), len(hashes)])]
+    sent = [_squeeze_sorted(hashes[a:b]) for a, b in pairwise([*cuts.tolist(), len(hashes)])]
     return bucket[cuts], np.full(len(cuts), block), pa.array(sent, pa.binary())
 
 
 def _repeated(group: pa.Table) -> pa.Table:
     """Tell each block which of its hashes were sent more than once."""
-    sent = [np.frombuffer(x.as_py(), np.uint64) for x in group["hashes"]]
+    sent = [_expand_sorted(x.as_py()) for x in group["hashes"]]
     every = np.sort(np.concatenate(sent))
     twice = np.unique(every[1:][every[1:] == every[:-1]])
-    replies = [np.intersect1d(own, twice).tobytes() for own in sent]
+    found = [np.unique(own[_among(own, twice)]) for own in sent]
+    replies = [_squeeze_sorted(own) if len(own) else b"" for own in found]
     return pa.table({"block": group["block"], "reply": pa.array(replies, pa.binary())})
 
 
@@ -121,15 +138,19 @@ def _ask(sent: DataFrame) -> DataFrame:
 
 def _known(values: np.ndarray, replies: list[bytes]) -> np.ndarray:
     """Which values are among the hashes in the replies."""
-    known = np.sort(np.frombuffer(b"".join(replies), np.uint64))
-    if not len(known):
+    if not replies:
         return np.zeros(len(values), bool)
-    return known[np.minimum(np.searchsorted(known, values), len(known) - 1)] == values
+    return _among(values, np.sort(np.concatenate([_expand_sorted(x) for x in replies])))
 
 
 def _smallest(spans: Spans, offsets: np.ndarray, short: int, full: int) -> tuple:
-    """Hashes of short windows, and for each full window its smallest one and if it is valid."""
+    """Hashes of short windows, and for each full window its smallest one and if it is valid.
+
+    Short windows only narrow the search, so 44 bits of their hashes are enough.
+    """
     hashes = spans.windows(short)
+    if short < full:
+        hashes = (hashes >> np.uint64(20)) + np.uint64(1)
     inside = window_starts(offsets, short)[: len(hashes)]
     hashes = np.where(inside, hashes, LARGEST)
     least = sliding(hashes, full - short + 1, np.minimum)
