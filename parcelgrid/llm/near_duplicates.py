@@ -77,7 +77,7 @@ def signatures(sets: list[np.ndarray]) -> np.ndarray:
 
 def buckets(signature: np.ndarray) -> np.ndarray:
     """The bucket of each band: a hash of its bins and its number."""
-    bands = signature.reshape(len(signature), -1, BAND_BINS)
+    bands = signature.reshape(len(signature), BINS // BAND_BINS, BAND_BINS)
     made = np.full(bands.shape[:2], 0, np.uint64) + np.arange(bands.shape[1], dtype=np.uint64)
     for i in range(BAND_BINS):
         made = mix(made ^ bands[:, :, i]) + np.uint64(i)
