@@ -62,7 +62,7 @@ FROM row_changes
 
 def log_logins(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return audit.log_logins(t.feed("session_events").filter(F.col("kind") == "login"))
+    return audit.log_logins(t.feed("session_events", F.col("kind") == "login"))
 
 
 LOG_LOGINS_SQL = """

@@ -14,7 +14,7 @@ AS_OF = "2026-03-01 00:00:00"
 
 
 def _events(t: Tables, kind: str) -> DataFrame:
-    return t.feed("session_events").filter(F.col("kind") == kind)
+    return t.feed("session_events", F.col("kind") == kind)
 
 
 def issue_grants(spark: SparkSession, root: str) -> DataFrame:
@@ -99,7 +99,7 @@ def prune_tracking(spark: SparkSession, root: str) -> DataFrame:
 
 def guard_password_changes(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    updates = t.feed("row_changes").filter(
+    updates = t.feed("row_changes", 
         (F.col("table_name") == "employees") & (F.col("operation") == "UPDATE")
     )
     return guards.guard_password_changes(updates, allow=None)

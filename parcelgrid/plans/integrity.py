@@ -82,7 +82,7 @@ GROUP BY x.{col}"""
 
 
 def _client_deletes(t: Tables) -> DataFrame:
-    return t.feed("row_changes").filter(
+    return t.feed("row_changes", 
         (F.col("table_name") == "clients") & (F.col("operation") == "DELETE")
     )
 

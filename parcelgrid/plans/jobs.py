@@ -55,7 +55,7 @@ def archive_audit_log(
 
 def write_grants(spark: SparkSession, root: str, out: str) -> dict[str, int]:
     t = Tables(spark, root)
-    grants = guards.issue_grants(t.feed("session_events").filter(F.col("kind") == "grant"))
+    grants = guards.issue_grants(t.feed("session_events", F.col("kind") == "grant"))
     ok = grants.filter(F.col("reason").isNull()).drop("reason")
     return {"granted": sinks.append_new(ok, _path(out, "grant_log"), "event_id")}
 
@@ -69,7 +69,7 @@ def write_delete_tracking(spark: SparkSession, root: str, out: str) -> dict[str,
 
 def write_login_log(spark: SparkSession, root: str, out: str) -> dict[str, int]:
     logins = audit.log_logins(
-        Tables(spark, root).feed("session_events").filter(F.col("kind") == "login")
+        Tables(spark, root).feed("session_events", F.col("kind") == "login")
     )
     return {"appended": sinks.append_new(logins, _path(out, "login_log"), "log_id")}
 
@@ -166,14 +166,16 @@ def promotion_cycle(
     )
     records = materialize(records)
     sinks.write_snapshot(clients, _path(out, "postal_clients"))
-    sinks.write_snapshot(parcels, _path(out, "parcels"))
-    keyed = records.withColumn("record_key", F.concat_ws(":", "table_name", "record_id"))
+    later = t.parcels.join(parcels.select("id"), "id", "left_anti").select(parcels.columns)
+    sinks.write_snapshot(parcels.unionByName(later), _path(out, "parcels"))
+    run = F.lit(f"{period.start}/{period.end}")
+    keyed = records.withColumn("record_key", F.concat_ws(":", "table_name", "record_id", run))
     return {"changes": sinks.append_new(keyed, _path(out, "change_records"), "record_key")}
 
 
 def merge_client_changes(spark: SparkSession, root: str, out: str) -> dict[str, int]:
     t = Tables(spark, root)
-    changes = t.feed("row_changes").filter(F.col("table_name") == "clients")
+    changes = t.feed("row_changes", F.col("table_name") == "clients")
     merged = loading.merge_client_changes(t.postal_clients, changes)
     sinks.write_snapshot(merged, _path(out, "postal_clients_merged"))
     return {"clients": spark.read.parquet(_path(out, "postal_clients_merged")).count()}
@@ -183,10 +185,10 @@ def guarded_parcel_delete(spark: SparkSession, root: str, out: str) -> dict[str,
     """Run deletes end to end: write parcels and movements without deleted rows, append a
     masked audit record per deleted parcel and the accepted deletes to the tracking log."""
     t = Tables(spark, root)
-    grants = guards.issue_grants(t.feed("session_events").filter(F.col("kind") == "grant"))
+    grants = guards.issue_grants(t.feed("session_events", F.col("kind") == "grant"))
     judged = materialize(
         guards.guarded_parcel_delete(
-            t.feed("session_events").filter(F.col("kind") == "delete"), grants, t.parcels, t.parcel_movements
+            t.feed("session_events", F.col("kind") == "delete"), grants, t.parcels, t.parcel_movements
         )
     )
     accepted = judged.filter(F.col("reason").isNull())
@@ -197,7 +199,7 @@ def guarded_parcel_delete(spark: SparkSession, root: str, out: str) -> dict[str,
     sinks.write_snapshot(kept_moves, _path(out, "parcel_movements_after_delete"))
     deleted = t.parcels.join(accepted.select(F.col("parcel_id").alias("id"), "user_name", "ts", "event_id"), "id")
     records = deleted.select(
-        F.col("event_id").alias("change_id"),
+        (-F.col("event_id")).alias("change_id"),  # apart from the ids of the change feed
         F.lit("app").alias("table_schema"),
         F.lit("parcels").alias("table_name"),
         F.col("id").cast("string").alias("record_id"),

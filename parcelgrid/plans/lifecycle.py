@@ -81,7 +81,7 @@ def register_parcels(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _parties(t: Tables) -> DataFrame:
-    requests = t.feed("registration_requests").filter(
+    requests = t.feed("registration_requests", 
         F.col("sender_phone").isNotNull() & F.col("recipient_phone").isNotNull()
     )
     return lifecycle.party_rows(requests)
@@ -161,7 +161,7 @@ FROM parcel_movements
 
 def merge_client_changes(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    changes = t.feed("row_changes").filter(F.col("table_name") == "clients")
+    changes = t.feed("row_changes", F.col("table_name") == "clients")
     return loading.merge_client_changes(t.postal_clients, changes)
 
 

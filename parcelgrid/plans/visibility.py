@@ -121,7 +121,7 @@ GROUP BY vp.segment_id, d.city, d.address
 
 
 def _session_kind(t: Tables, kind: str) -> DataFrame:
-    return t.feed("session_events").filter(F.col("kind") == kind)
+    return t.feed("session_events", F.col("kind") == kind)
 
 
 def authorize_contexts(spark: SparkSession, root: str) -> DataFrame:
@@ -162,7 +162,7 @@ LEFT JOIN tenant_segments s ON s.id = e.segment_id
 
 def check_view_writes(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return vis.check_view_writes(t.feed("row_changes").filter(F.col("table_name") == "parcels"))
+    return vis.check_view_writes(t.feed("row_changes", F.col("table_name") == "parcels"))
 
 
 CHECK_VIEW_WRITES_SQL = """

@@ -5,8 +5,9 @@ rows (appends that skip keys already present, so a rerun adds nothing twice) or
 new snapshot of the table.
 
 A snapshot only ever replaces a folder this library wrote: every table it writes gets a
-marker file, and replacing a folder without the marker is refused, so a mistyped path
-can never wipe data that belongs to someone else.
+marker file beside its folder, and replacing a folder without the marker is refused, so a
+mistyped path can never wipe data that belongs to someone else. The marker comes before the
+data, so a write that broke off half-way can be repeated.
 """
 
 from __future__ import annotations
@@ -23,6 +24,11 @@ def _exists(spark: SparkSession, path: str) -> bool:
 MARKER = "_parcelgrid_table"
 
 
+def _marker(path: str) -> str:
+    folder, _, name = path.rstrip("/").rpartition("/")
+    return f"{folder}/{MARKER}-{name}"
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
@@ -32,13 +38,13 @@ def _fs(spark: SparkSession, path: str):
 
 def _may_replace(spark: SparkSession, path: str) -> None:
     fs, p = _fs(spark, path)
-    if fs.exists(p) and not fs.exists(p.suffix(f"/{MARKER}")):
+    if fs.exists(p) and not _exists(spark, _marker(path)):
         raise ValueError(f"refusing to replace {path}: it was not written by this library")
 
 
 def _mark(spark: SparkSession, path: str) -> None:
-    fs, p = _fs(spark, path)
-    fs.create(p.suffix(f"/{MARKER}"), True).close()
+    fs, p = _fs(spark, _marker(path))
+    fs.create(p, True).close()
 
 
 def append_new(df: DataFrame, path: str, key: str | list[str]) -> int:
@@ -56,8 +62,9 @@ def append_new(df: DataFrame, path: str, key: str | list[str]) -> int:
     try:
         n = new.count()
         if n:
+            if not _exists(spark, path):
+                _mark(spark, path)
             new.write.mode("append").parquet(path)
-            _mark(spark, path)
         return n
     finally:
         new.unpersist()
@@ -66,8 +73,8 @@ def append_new(df: DataFrame, path: str, key: str | list[str]) -> int:
 def write_snapshot(df: DataFrame, path: str) -> None:
     """Write a whole new version of a table (replacing only a table written here)."""
     _may_replace(df.sparkSession, path)
-    df.write.mode("overwrite").parquet(path)
     _mark(df.sparkSession, path)
+    df.write.mode("overwrite").parquet(path)
 
 
 def write_partitions(df: DataFrame, path: str, partition_col: str) -> None:
@@ -75,13 +82,13 @@ def write_partitions(df: DataFrame, path: str, partition_col: str) -> None:
     receive rows, so a rerun replaces a period instead of duplicating it."""
     spark = df.sparkSession
     _may_replace(spark, path)
+    _mark(spark, path)
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode", "static")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
         df.write.mode("overwrite").partitionBy(partition_col).parquet(path)
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
-    _mark(spark, path)
 
 
 def write_judged(

@@ -7,7 +7,7 @@ projections applied later are pushed into the Parquet scan by Catalyst.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from parcelgrid.sources import schemas
 
@@ -45,8 +45,13 @@ class Tables:
     def raw(self, name: str) -> DataFrame:
         return load_table(self.spark, self.root, name)
 
-    def feed(self, name: str) -> DataFrame:
-        return distinct_feed(self.raw(name), name)
+    def feed(self, name: str, where: Column | None = None) -> DataFrame:
+        """The feed, or its rows for which ``where`` holds.
+
+        Copies are equal in every column, so the filter goes first and reaches the scan.
+        """
+        rows = self.raw(name)
+        return distinct_feed(rows if where is None else rows.filter(where), name)
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in schemas.TABLES:

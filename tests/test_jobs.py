@@ -5,9 +5,12 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
+from parcelgrid.functions.periods import Period
 from parcelgrid.plans import jobs
+from parcelgrid.sources import sinks
 
 
 def test_audit_log_append_and_archive(spark, odd):
@@ -74,3 +77,25 @@ def test_encrypted_table_holds_no_clear_address(spark, sf0001):
     assert "address" not in stored.columns
     raw = b"".join(open(os.path.join(dp, f), "rb").read() for dp, _, fs in os.walk(out) for f in fs)
     assert key not in raw
+
+
+def test_promotion_cycle_keeps_every_parcel_and_every_run(spark, sf001):
+    out = tempfile.mkdtemp(prefix="parcelgrid-jobs-")
+    first = jobs.promotion_cycle(spark, sf001, out)
+    before = spark.read.parquet(f"{sf001}/parcels.parquet").count()
+    assert spark.read.parquet(f"{out}/parcels").count() == before
+    second = jobs.promotion_cycle(spark, sf001, out, Period("2026-01-01", "2026-02-01"))
+    records = spark.read.parquet(f"{out}/change_records")
+    assert records.count() == first["changes"] + second["changes"]
+    assert second["changes"] > 0
+
+
+def test_a_snapshot_that_broke_off_can_be_repeated(spark):
+    out = tempfile.mkdtemp(prefix="parcelgrid-jobs-")
+    sinks.write_snapshot(spark.range(3), f"{out}/table")
+    os.remove(f"{out}/table/_SUCCESS")
+    sinks.write_snapshot(spark.range(5), f"{out}/table")
+    assert spark.read.parquet(f"{out}/table").count() == 5
+    os.mkdir(f"{out}/other")
+    with pytest.raises(ValueError, match="refusing"):
+        sinks.write_snapshot(spark.range(1), f"{out}/other")
