@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from parcelgrid.functions.keys import office_label
-from parcelgrid.functions.lookups import bounded_broadcast
 from parcelgrid.functions.money import round_to
 
 #: Row rules of parcels, in the order they are reported: (name, predicate that must hold).
@@ -96,7 +95,7 @@ def delete_restrict(client_deletes: DataFrame, parcels: DataFrame) -> DataFrame:
     the deletion keys), so the parcels table is scanned once and never shuffled whole.
     """
     deletes = client_deletes.select("change_id", parse_long(F.col("record_id")).alias("client_id"))
-    targets = bounded_broadcast(deletes.select("client_id").filter("client_id IS NOT NULL").distinct())
+    targets = deletes.select("client_id").filter("client_id IS NOT NULL").distinct()
     referenced = (
         parcels.select(
             F.explode(F.array_distinct(F.array("sender_client_id", "recipient_client_id"))).alias(
@@ -142,9 +141,7 @@ def delete_cascade(
 
 def delete_set_null(segments: DataFrame, deleted_departments: DataFrame) -> DataFrame:
     """Detach tenant segments from departments that are deleted."""
-    gone = bounded_broadcast(
-        deleted_departments.select(F.col("id").alias("_gone")).distinct()
-    )
+    gone = deleted_departments.select(F.col("id").alias("_gone")).distinct()
     return segments.join(gone, segments.department_id == gone._gone, "left").select(
         "id",
         "segment_name",
@@ -223,7 +220,7 @@ def only_keys(df: DataFrame, key: str, wanted: DataFrame, wanted_key: str) -> Da
     """Rows of a large table whose ``key`` occurs in ``wanted`` (a semi join against the
     distinct wanted keys, broadcast when small), so later aggregates read only them."""
     keys = wanted.select(F.col(wanted_key).alias(key)).filter(F.col(key).isNotNull()).distinct()
-    return df.join(bounded_broadcast(keys), key, "left_semi")
+    return df.join(keys, key, "left_semi")
 
 
 def unique_lookup(
@@ -263,8 +260,8 @@ def resolve_keys(
     by_tracking = unique_lookup(
         parcels, "tracking_number", "id", "parcel_id", wanted=requests.select("tracking_number")
     )
-    by_status = bounded_broadcast(unique_lookup(statuses, "status_name", "id", "status_id"))
-    by_login = bounded_broadcast(unique_lookup(employees, "login", "id", "employee_id"))
+    by_status = unique_lookup(statuses, "status_name", "id", "status_id")
+    by_login = unique_lookup(employees, "login", "id", "employee_id")
     return (
         requests.join(by_tracking, requests.tracking_number == by_tracking._parcel_id_key, "left")
         .join(by_status, requests.status_name == by_status._status_id_key, "left")

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelgrid.functions.images import image_text
-from parcelgrid.functions.lookups import bounded_broadcast
 from parcelgrid.functions.periods import ntz
 from parcelgrid.operators.integrity import parse_long
 
@@ -34,24 +33,6 @@ def route_to_partitions(parcels: DataFrame, partitions=PARTITIONS) -> DataFrame:
     )
 
 
-def known_ids(
-    parcels: DataFrame, wanted: DataFrame, wanted_col: str, max_keys: int
-) -> DataFrame:
-    """Parcel ids among those ``wanted`` names.
-
-    When ``wanted`` names at most ``max_keys`` distinct ids (checked by reading at most
-    ``max_keys + 1`` of them), the ids become an ``IN`` filter that the Parquet scan
-    pushes down, so row groups whose id range holds none of them are skipped. Otherwise
-    the whole id column is joined.
-    """
-    keys = wanted.select(F.col(wanted_col).cast("long").alias("id")).filter("id IS NOT NULL").distinct()
-    sample = [r.id for r in keys.limit(max_keys + 1).collect()] if not wanted.isStreaming else None
-    ids = parcels.select(F.col("id").cast("long").alias("id"))
-    if sample is not None and len(sample) <= max_keys:
-        return ids.filter(F.col("id").isin(sample)).distinct()
-    return ids.distinct()
-
-
 def validate_movements(
     movements: DataFrame,
     parcels: DataFrame,
@@ -59,28 +40,21 @@ def validate_movements(
     employees: DataFrame,
     segments: DataFrame,
     statuses: DataFrame,
-    pushdown_keys: int = 0,
 ) -> DataFrame:
     """Judge raw movements: the first unknown reference gives the reason.
 
-    A tenant stamp that differs from the employee's segment is not an error. Parcel ids
-    are checked with a shuffle join (the parcel table grows), or, for a small batch
-    naming at most ``pushdown_keys`` parcels, with an ``IN`` filter pushed into the
-    parcel scan; the other lookups are small and broadcast after a size check.
+    A tenant stamp that differs from the employee's segment is not an error.
     """
 
     def ids(df: DataFrame, name: str) -> DataFrame:
         return df.select(F.col("id").cast("long").alias(name)).distinct()
 
-    parcel_ids = (
-        known_ids(parcels, movements, "parcel_id", pushdown_keys) if pushdown_keys else ids(parcels, "id")
-    ).select(F.col("id").alias("_p"))
     checked = (
-        movements.join(parcel_ids.withColumn("_p_ok", F.lit(True)), F.col("parcel_id") == F.col("_p"), "left")
-        .join(bounded_broadcast(ids(legs, "_l")), F.col("segment_id") == F.col("_l"), "left")
-        .join(bounded_broadcast(ids(employees, "_e")), F.col("employee_id") == F.col("_e"), "left")
-        .join(bounded_broadcast(ids(segments, "_s")), F.col("rls_segment_id") == F.col("_s"), "left")
-        .join(bounded_broadcast(ids(statuses, "_st")), F.col("status_id") == F.col("_st"), "left")
+        movements.join(ids(parcels, "_p").withColumn("_p_ok", F.lit(True)), F.col("parcel_id") == F.col("_p"), "left")
+        .join(ids(legs, "_l"), F.col("segment_id") == F.col("_l"), "left")
+        .join(ids(employees, "_e"), F.col("employee_id") == F.col("_e"), "left")
+        .join(ids(segments, "_s"), F.col("rls_segment_id") == F.col("_s"), "left")
+        .join(ids(statuses, "_st"), F.col("status_id") == F.col("_st"), "left")
     )
     reason = (
         F.when(F.col("_p_ok").isNull(), F.lit("unknown_parcel"))
@@ -103,7 +77,8 @@ CLIENT_FIELDS = ("last_name", "first_name", "middle_name", "phone", "address")
 def merge_client_changes(clients: DataFrame, changes: DataFrame) -> DataFrame:
     """Upsert the client change feed: per client the latest change by (change_time,
     change_id) wins; DELETE removes the client, INSERT or UPDATE sets its fields from
-    the new image (a JSON null gives null), adding the client if absent.
+    the new image (a JSON null gives null), adding the client if absent. A reactivation
+    bonus that the image does not name stays as stored, or is zero for a new client.
 
     The feed is reduced to one row per client before the merge, which is a full outer
     join on the client id.
@@ -129,6 +104,9 @@ def merge_client_changes(clients: DataFrame, changes: DataFrame) -> DataFrame:
         .otherwise(F.col("personal_discount"))
         .alias("personal_discount")
     )
+    bonus = F.when(changed, image_text(img, "reactivation_bonus_rub").try_cast("decimal(10,2)"))
+    none = F.when(F.col("id").isNull(), F.lit("0.00").cast("decimal(10,2)"))
+    cols.append(F.coalesce(bonus, F.col("reactivation_bonus_rub"), none).alias("reactivation_bonus_rub"))
     return merged.filter(~F.coalesce(F.col("_c.operation") == "DELETE", F.lit(False))).select(*cols)
 
 

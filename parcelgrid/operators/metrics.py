@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from parcelgrid.functions.keys import office_label
-from parcelgrid.functions.lookups import bounded_broadcast
 from parcelgrid.functions.money import ratio
 from parcelgrid.functions.periods import DEFAULT_PERIOD_END, Period, ntz
 
@@ -106,7 +105,7 @@ def least_used_routes(
     Only pairs with at least one parcel appear. Set ``ascending=False`` for the most
     used pairs.
     """
-    depts = bounded_broadcast(departments.select("id", "city", "address"))
+    depts = departments.select("id", "city", "address")
     dep = depts.select(
         F.col("id").alias("departure_department_id"),
         F.concat(F.col("city"), F.lit(" ("), F.col("address"), F.lit(")")).alias("dep_label"),
@@ -179,7 +178,7 @@ def dept_financial_stats(parcels: DataFrame, departments: DataFrame) -> DataFram
     per_office = parcels.groupBy("departure_department_id").agg(
         F.count(F.lit(1)).alias("n"), F.sum("declared_value").alias("v")
     )
-    depts = bounded_broadcast(departments.select("id", "city", "address"))
+    depts = departments.select("id", "city", "address")
     return (
         per_office.join(depts, per_office.departure_department_id == depts.id)
         .groupBy(office_label(F.col("city"), F.col("address")).alias("department_name"))
@@ -297,7 +296,7 @@ def latest_status(movements: DataFrame, statuses: DataFrame) -> DataFrame:
             F.struct("status_id", "event_timestamp"), F.struct("event_timestamp", "id")
         ).alias("m")
     )
-    names = bounded_broadcast(statuses.select(F.col("id").alias("status_id"), "status_name"))
+    names = statuses.select(F.col("id").alias("status_id"), "status_name")
     return (
         latest.select("parcel_id", "m.status_id", "m.event_timestamp")
         .join(names, "status_id", "left")

@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelgrid.functions.images import mask_image
-from parcelgrid.functions.lookups import bounded_broadcast
 from parcelgrid.functions.periods import Period, utc
 from parcelgrid.operators import metrics
 from parcelgrid.operators.metrics import TERMINAL_STATUSES
@@ -49,8 +48,8 @@ def discount_unpopular_legs(
 
 
 def _set_where_chosen(table: DataFrame, chosen: DataFrame, column: str, value: Column) -> DataFrame:
-    # ``chosen`` holds at most a top-k or a size-checked set of ids.
-    pick = bounded_broadcast(chosen.select(F.col("id").alias("_chosen")).distinct())
+    # ``chosen`` may repeat ids.
+    pick = chosen.select(F.col("id").alias("_chosen")).distinct()
     return table.join(pick, table.id == F.col("_chosen"), "left").select(
         *[
             F.when(F.col("_chosen").isNotNull(), value).otherwise(F.col(c)).alias(c)
@@ -108,12 +107,10 @@ def reprice_open_parcels(
     the parcel ever had a terminal status; round half-up to cents.
 
     Only parcels of affected senders are examined: they are found with a semi join
-    against the (size-checked) changed clients, and only their terminal movements are
+    against the changed clients, and only their terminal movements are
     looked up.
     """
-    affected = bounded_broadcast(
-        changes.select(F.col("id").alias("sender_client_id"), "new_discount")
-    )
+    affected = changes.select(F.col("id").alias("sender_client_id"), "new_discount")
     candidates = parcels.select("id", "sender_client_id", "declared_value").join(
         affected, "sender_client_id"
     )
@@ -187,7 +184,7 @@ def promotion_cycle(
     changes = discount_changes(clients, updated_clients)
     updated_parcels = reprice_open_parcels(parcels, movements, changes)
     when = utc(as_of)
-    changed_ids = bounded_broadcast(changes.select("id"))
+    changed_ids = changes.select("id")
     audit = change_records(
         clients.join(changed_ids, "id", "left_semi"),
         updated_clients,

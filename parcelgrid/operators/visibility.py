@@ -2,7 +2,7 @@
 
 Visibility is computed for all tenant segments at once, as (segment, row) pairs,
 instead of one query per session: the parcel ends are exploded and joined to the small
-segment lookup (broadcast after a size check), so each fact row is read once for every
+segment lookup, so each fact row is read once for every
 tenant. A segment without a department sees no parcels.
 
 These are transformations, not access control: anyone holding the Spark session can
@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from parcelgrid.functions.images import image_decimal
 from parcelgrid.functions.keys import office_label, parse_int
-from parcelgrid.functions.lookups import bounded_broadcast
 
 #: Session users that may claim any employee's context (login is not checked).
 ADMIN_USERS = ("app_owner", "postgres", "admin")
@@ -42,15 +41,13 @@ GOVERNED_TABLES = ("parcels", "parcel_movements", "postal_clients", "employees")
 
 
 def _segments_with_department(segments: DataFrame) -> DataFrame:
-    return bounded_broadcast(
-        segments.filter(F.col("department_id").isNotNull()).select(
-            F.col("id").alias("segment_id"), "department_id"
-        )
+    return segments.filter(F.col("department_id").isNotNull()).select(
+        F.col("id").alias("segment_id"), "department_id"
     )
 
 
 def _segment_ids(segments: DataFrame) -> DataFrame:
-    return bounded_broadcast(segments.select(F.col("id").alias("segment_id")))
+    return segments.select(F.col("id").alias("segment_id"))
 
 
 def visible_parcels(parcels: DataFrame, segments: DataFrame) -> DataFrame:
@@ -136,12 +133,10 @@ def movement_handlers(
 ) -> DataFrame:
     """Names of the staff behind each visible movement, per segment."""
     staff = visible_employees(employees, movements, parcels, segments)
-    names = bounded_broadcast(
-        employees.select(F.col("id").alias("employee_id"), "last_name", "first_name")
-    )
+    names = employees.select(F.col("id").alias("employee_id"), "last_name", "first_name")
     return (
         visible_movement_rows(movements, segments)
-        .join(bounded_broadcast(staff), ["segment_id", "employee_id"], "left_semi")
+        .join(staff, ["segment_id", "employee_id"], "left_semi")
         .join(names, "employee_id")
         .select("segment_id", "movement_id", "parcel_id", "employee_id", "last_name", "first_name")
     )
@@ -204,11 +199,9 @@ def tenant_office_stats(
     per_pair = parcels.groupBy("departure_department_id", "arrival_department_id").agg(
         F.count(F.lit(1)).alias("n"), F.sum("declared_value").alias("v")
     )
-    names = bounded_broadcast(
-        departments.select(
-            F.col("id").alias("departure_department_id"),
-            office_label(F.col("city"), F.col("address")).alias("department_name"),
-        )
+    names = departments.select(
+        F.col("id").alias("departure_department_id"),
+        office_label(F.col("city"), F.col("address")).alias("department_name"),
     )
     return (
         per_pair.select(
@@ -236,12 +229,10 @@ def authorize_contexts(claims: DataFrame, employees: DataFrame) -> DataFrame:
     unless the actor is an employee of that segment whose login is the session user (or
     the session user is an administrator); otherwise accepted (null reason).
     """
-    staff = bounded_broadcast(
-        employees.select(
-            F.col("id").alias("_emp_id"),
-            F.col("segment_id").alias("_emp_segment"),
-            F.col("login").alias("_emp_login"),
-        )
+    staff = employees.select(
+        F.col("id").alias("_emp_id"),
+        F.col("segment_id").alias("_emp_segment"),
+        F.col("login").alias("_emp_login"),
     )
     c = claims.withColumn("segment_id", parse_int(F.col("segment_claim")))
     matched = c.join(
@@ -261,12 +252,8 @@ def check_write_policy(
     requests: DataFrame, employees: DataFrame, segments: DataFrame
 ) -> DataFrame:
     """A registered parcel must depart from the registering employee's own office."""
-    staff = bounded_broadcast(
-        employees.select(F.col("login").alias("_login"), F.col("segment_id").alias("_segment"))
-    )
-    segs = bounded_broadcast(
-        segments.select(F.col("id").alias("_segment"), F.col("department_id").alias("_dept"))
-    )
+    staff = employees.select(F.col("login").alias("_login"), F.col("segment_id").alias("_segment"))
+    segs = segments.select(F.col("id").alias("_segment"), F.col("department_id").alias("_dept"))
     r = requests.join(staff, requests.login == staff._login, "left").join(segs, "_segment", "left")
     allowed = F.coalesce(F.col("_dept") == F.col("departure_department_id"), F.lit(False))
     reason = F.when(F.col("_login").isNull(), F.lit("unknown_employee")).when(
@@ -348,12 +335,8 @@ def check_tenant_writes(changes: DataFrame, employees: DataFrame, segments: Data
     ``reason`` is ``unknown_employee``, ``policy_violation`` (the write is refused) or
     ``not_visible`` (the statement runs but the row is invisible, so nothing changes).
     """
-    staff = bounded_broadcast(
-        employees.select(F.col("login").alias("_login"), F.col("segment_id").alias("_segment"))
-    )
-    segs = bounded_broadcast(
-        segments.select(F.col("id").alias("_segment"), F.col("department_id").alias("_dept"))
-    )
+    staff = employees.select(F.col("login").alias("_login"), F.col("segment_id").alias("_segment"))
+    segs = segments.select(F.col("id").alias("_segment"), F.col("department_id").alias("_dept"))
     c = changes.join(staff, changes.changed_by == staff._login, "left").join(segs, "_segment", "left")
     op = F.col("operation")
     old, new = F.col("old_data"), F.col("new_data")

@@ -2,16 +2,17 @@
 
 Every job is safe to rerun: appends skip keys already written, snapshots and partitions
 are replaced, and each job returns the counts it wrote so a scheduler can log them.
-Output tables (under ``out``): ``audit_log``, ``audit_archive``, ``grant_log``,
-``delete_tracking``, ``login_log``, ``call_log``, ``parcels_partitioned``,
-``parcels_rejected``, ``route_legs``, ``route_legs_rejected``, ``parcel_movements``,
-``parcel_movements_rejected``, ``postal_clients``, ``parcels``,
-``registration_rejected``, ``status_rejected`` and ``change_records``.
+
+Registrations and status changes add to what earlier runs wrote. Each run first appends its
+decisions, with the rows that follow from them, to ``registration_decisions`` or
+``status_decisions``; ``new_parcels``, ``new_movements``, the rejected requests and the call
+log are then filled from there. A run that broke off is completed by the next one, and a
+request is decided once.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelgrid.functions.periods import Period, partitioned_parcels, utc
@@ -23,14 +24,83 @@ from parcelgrid.sources import sinks
 from parcelgrid.sources.tables import Tables
 
 
+REGISTRATIONS, STATUSES = "registration_decisions", "status_decisions"
+
+
 def _path(out: str, name: str) -> str:
     return f"{out.rstrip('/')}/{name}"
 
 
+def _write_table(df: DataFrame, out: str, name: str) -> int:
+    sinks.write_snapshot(df, _path(out, name))
+    return df.sparkSession.read.parquet(_path(out, name)).count()
+
+
+class StoredTables(Tables):
+    """The tables under ``root`` with the rows that earlier runs appended under ``out``, and
+    the request feeds without the requests that those runs decided."""
+
+    ADDED = {"postal_clients": "new_clients", "parcels": "new_parcels", "parcel_movements": "new_movements"}
+    DECIDED = {"registration_requests": REGISTRATIONS, "status_requests": STATUSES}
+
+    def __init__(self, spark: SparkSession, root: str, out: str):
+        super().__init__(spark, root)
+        self.out = out
+
+    def raw(self, name: str) -> DataFrame:
+        table = super().raw(name)
+        path = _path(self.out, self.ADDED.get(name) or self.DECIDED.get(name) or name)
+        if name in self.ADDED and sinks.exists(self.spark, path):
+            # Rows that have reached the source table since count once.
+            added = self.spark.read.schema(table.schema).parquet(path)
+            return table.unionByName(added.join(table.select("id"), "id", "left_anti"))
+        if name in self.DECIDED and sinks.exists(self.spark, path):
+            return table.join(self.spark.read.parquet(path).select("request_id"), "request_id", "left_anti")
+        return table
+
+
+def _carry_out(spark: SparkSession, out: str) -> dict[str, int]:
+    """Append the rows that follow from stored decisions and are not written yet."""
+    counts = {"parcels": 0, "movements": 0, "rejected": 0}
+    for log, rejected in ((REGISTRATIONS, "registration_rejected"), (STATUSES, "status_rejected")):
+        if not sinks.exists(spark, _path(out, log)):
+            continue
+        decisions = spark.read.parquet(_path(out, log))
+        for column, name in (("parcel", "parcels"), ("movement", "movements")):
+            if column in decisions.columns:
+                rows = decisions.filter(F.col(column).isNotNull()).select(f"{column}.*")
+                counts[name] += sinks.append_new(rows, _path(out, f"new_{name}"), "id")
+        failed = decisions.filter(F.col("reason").isNotNull()).drop("parcel", "movement")
+        counts["rejected"] += sinks.append_new(failed, _path(out, rejected), "request_id")
+    return counts
+
+
+def _log_calls(spark: SparkSession, root: str, out: str) -> int:
+    """Log one call for each decided request of the feeds under ``root``."""
+    t, pairs = Tables(spark, root), []
+    for feed, log in (("registration_requests", REGISTRATIONS), ("status_requests", STATUSES)):
+        if sinks.exists(spark, _path(out, log)):
+            decided = spark.read.parquet(_path(out, log)).select("request_id", "reason")
+            pairs += [t.feed(feed).join(decided, "request_id", "left_semi"), decided]
+        else:
+            none = t.raw(feed).limit(0)
+            pairs += [none, none.select("request_id", F.lit("").alias("reason"))]
+    return sinks.append_new(audit.call_log(*pairs), _path(out, "call_log"), ["function_name", "request_id"])
+
+
+def _append_audit(records: DataFrame, out: str) -> int:
+    """Append audit records that are neither in the log nor in its archive."""
+    archive = _path(out, "audit_archive")
+    if sinks.exists(records.sparkSession, archive):
+        archived = records.sparkSession.read.parquet(archive).select("change_id")
+        records = records.join(archived, "change_id", "left_anti")
+    return sinks.append_new(records, _path(out, "audit_log"), "change_id")
+
+
 def write_change_audit_log(spark: SparkSession, root: str, out: str) -> dict[str, int]:
     """Append the masked audit log; only masked images are ever written."""
     log = audit.change_audit_log(Tables(spark, root).feed("row_changes"))
-    return {"appended": sinks.append_new(log, _path(out, "audit_log"), "change_id")}
+    return {"appended": _append_audit(log, out)}
 
 
 def archive_audit_log(
@@ -38,19 +108,19 @@ def archive_audit_log(
 ) -> dict[str, int]:
     """Move audit rows older than the retention window into the archive.
 
-    The archive is written first (ids already archived are skipped), then a new version
-    of the log without archived rows is written beside the old one, so a failure in
-    between loses nothing.
+    The archive is written first (ids already archived are skipped), then the log is
+    rewritten without archived rows, so a failure in between loses nothing.
     """
-    log = spark.read.parquet(_path(out, "audit_log"))
+    path = _path(out, "audit_log")
+    sinks.finish_rewrite(spark, path)
+    log = spark.read.parquet(path)
     routed = audit.archive_destination(log, utc(as_of), days)
     old = routed.filter(F.col("destination") == "archive").drop("destination")
     moved = sinks.append_new(old, _path(out, "audit_archive"), "change_id")
     archived = spark.read.parquet(_path(out, "audit_archive")).select("change_id")
     kept = log.join(archived, "change_id", "left_anti")
-    version = _path(out, f"audit_log_v{spark.sparkContext.startTime}")
-    sinks.write_snapshot(kept, version)
-    return {"moved": moved, "kept": spark.read.parquet(version).count()}
+    sinks.rewrite(kept, path)
+    return {"moved": moved, "kept": spark.read.parquet(path).count()}
 
 
 def write_grants(spark: SparkSession, root: str, out: str) -> dict[str, int]:
@@ -112,47 +182,32 @@ def load_parcel_movements(spark: SparkSession, root: str, out: str) -> dict[str,
 
 
 def register_parcels(spark: SparkSession, root: str, out: str) -> dict[str, int]:
-    """Append new clients, parcels and first movements; keep rejected requests; log calls."""
-    t = Tables(spark, root)
-    reg = lifecycle_plans.registration(t)
-    judged = materialize(reg.judged)
-    counts = {
-        "clients": sinks.append_new(reg.new_clients, _path(out, "new_clients"), "id"),
-        "parcels": sinks.append_new(reg.new_parcels, _path(out, "new_parcels"), "id"),
-        "movements": sinks.append_new(reg.new_movements, _path(out, "new_movements"), "id"),
-        "rejected": sinks.append_new(
-            judged.filter(F.col("reason").isNotNull()), _path(out, "registration_rejected"), "request_id"
-        ),
-    }
-    calls = audit.call_log(
-        t.feed("registration_requests"), judged.select("request_id", "reason"),
-        t.feed("status_requests").limit(0), judged.select("request_id", "reason").limit(0),
-    )
-    counts["calls"] = sinks.append_new(calls, _path(out, "call_log"), ["function_name", "request_id"])
-    return counts
+    """Decide the requests that no earlier run decided: append new clients, parcels and first
+    movements with ids after all stored ones, keep rejected requests and log the calls."""
+    _carry_out(spark, out)
+    reg = lifecycle_plans.registration(StoredTables(spark, root, out))
+    parcels = reg.new_parcels.select(F.col("id").alias("parcel_id"), F.struct("*").alias("parcel"))
+    movements = reg.new_movements.select("parcel_id", F.struct("*").alias("movement"))
+    decisions = reg.judged.select("request_id", "reason", "parcel_id")
+    decisions = decisions.join(parcels, "parcel_id", "left").join(movements, "parcel_id", "left")
+    # Clients come first: a request that is decided again finds them as stored clients.
+    clients = sinks.append_new(reg.new_clients, _path(out, "new_clients"), "id")
+    sinks.append_new(decisions.drop("parcel_id"), _path(out, REGISTRATIONS), "request_id")
+    return {"clients": clients, **_carry_out(spark, out), "calls": _log_calls(spark, root, out)}
 
 
 def apply_status_changes(spark: SparkSession, root: str, out: str) -> dict[str, int]:
-    """Append accepted movements (tenant from the employee), keep rejected requests with
-    their reason, and log one call per request."""
-    t = Tables(spark, root)
+    """Decide the requests that no earlier run decided: append accepted movements (tenant from
+    the employee), keep rejected requests with their reason and log one call per request."""
+    _carry_out(spark, out)
+    t = StoredTables(spark, root, out)
     judged = materialize(lifecycle_plans.judge_status_changes(t))
-    moves = lifecycle.movements_from_requests(judged, t.parcel_movements)
-    calls = audit.call_log(
-        t.feed("registration_requests").limit(0),
-        judged.select("request_id", "reason").limit(0),
-        t.feed("status_requests"),
-        judged.select("request_id", "reason"),
-    )
-    return {
-        "movements": sinks.append_new(moves, _path(out, "status_movements"), "id"),
-        "rejected": sinks.append_new(
-            judged.filter(F.col("reason").isNotNull()).select("request_id", "reason", "parcel_id", "status_id"),
-            _path(out, "status_rejected"),
-            "request_id",
-        ),
-        "calls": sinks.append_new(calls, _path(out, "call_log"), ["function_name", "request_id"]),
-    }
+    moves = lifecycle.movements_from_requests(judged, t.parcel_movements, keep=["request_id"])
+    moves = moves.select("request_id", F.struct(*[c for c in moves.columns if c != "request_id"]).alias("movement"))
+    decisions = judged.select("request_id", "reason", "parcel_id", "status_id").join(moves, "request_id", "left")
+    sinks.append_new(decisions, _path(out, STATUSES), "request_id")
+    counts = _carry_out(spark, out)
+    return {"movements": counts["movements"], "rejected": counts["rejected"], "calls": _log_calls(spark, root, out)}
 
 
 def promotion_cycle(
@@ -173,12 +228,40 @@ def promotion_cycle(
     return {"changes": sinks.append_new(keyed, _path(out, "change_records"), "record_key")}
 
 
+def discount_unpopular_legs(
+    spark: SparkSession, root: str, out: str, period: Period = Period()
+) -> dict[str, int]:
+    """Write the route legs with the discount of the least used ones."""
+    t = Tables(spark, root)
+    legs = promotions.discount_unpopular_legs(t.route_legs, partitioned_parcels(t.parcels), period)
+    return {"legs": _write_table(legs, out, "route_legs_discounted")}
+
+
+def reactivation_bonus(
+    spark: SparkSession, root: str, out: str, period: Period = Period()
+) -> dict[str, int]:
+    """Write the clients with the bonus of those who churned in the period."""
+    t = Tables(spark, root)
+    clients = promotions.reactivation_bonus(t.postal_clients, partitioned_parcels(t.parcels), period)
+    return {"clients": _write_table(clients, out, "postal_clients_with_bonus")}
+
+
+def delete_parcels(spark: SparkSession, root: str, out: str, parcel_ids: DataFrame) -> dict[str, int]:
+    """Write what remains when the parcels of ``parcel_ids`` and their movements go."""
+    t = Tables(spark, root)
+    _, parcels, movements = integrity.delete_cascade(parcel_ids, t.parcels, t.parcel_movements)
+    return {
+        "parcels": _write_table(parcels, out, "remaining_parcels"),
+        "movements": _write_table(movements, out, "remaining_movements"),
+    }
+
+
 def merge_client_changes(spark: SparkSession, root: str, out: str) -> dict[str, int]:
+    """Write the client table, all columns included, with the change feed merged in."""
     t = Tables(spark, root)
     changes = t.feed("row_changes", F.col("table_name") == "clients")
     merged = loading.merge_client_changes(t.postal_clients, changes)
-    sinks.write_snapshot(merged, _path(out, "postal_clients_merged"))
-    return {"clients": spark.read.parquet(_path(out, "postal_clients_merged")).count()}
+    return {"clients": _write_table(merged, out, "postal_clients_merged")}
 
 
 def guarded_parcel_delete(spark: SparkSession, root: str, out: str) -> dict[str, int]:
@@ -211,7 +294,7 @@ def guarded_parcel_delete(spark: SparkSession, root: str, out: str) -> dict[str,
     )
     return {
         "deleted": accepted.count(),
-        "audited": sinks.append_new(records, _path(out, "audit_log"), "change_id"),
+        "audited": _append_audit(records, out),
         "tracked": sinks.append_new(
             accepted.select("event_id", "user_name", "ts"), _path(out, "delete_tracking"), "event_id"
         ),
@@ -222,5 +305,4 @@ def protect_client_columns(spark: SparkSession, root: str, out: str, key: bytes)
     """Write the client table with the address replaced by its AES-GCM ciphertext."""
     clients = Tables(spark, root).postal_clients
     protected = loading.protect_column(clients, "address", key, "address_cipher").drop("address")
-    sinks.write_snapshot(protected, _path(out, "postal_clients_protected"))
-    return {"clients": spark.read.parquet(_path(out, "postal_clients_protected")).count()}
+    return {"clients": _write_table(protected, out, "postal_clients_protected")}

@@ -162,7 +162,7 @@ FROM parcel_movements
 def merge_client_changes(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     changes = t.feed("row_changes", F.col("table_name") == "clients")
-    return loading.merge_client_changes(t.postal_clients, changes)
+    return loading.merge_client_changes(t.postal_clients, changes).drop("reactivation_bonus_rub")
 
 
 MERGE_CLIENT_CHANGES_SQL = """

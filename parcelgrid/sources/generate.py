@@ -15,7 +15,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelgrid.functions.keys import tracking_number
-from parcelgrid.functions.lookups import bounded_broadcast
 from parcelgrid.functions.sequence import dense_sequence, next_id
 
 #: Default name pools of generated clients (ten last names, ten first names).
@@ -96,7 +95,7 @@ def gen_parcels(
     start = next_id(parcels)
     client_idx = _indexed(clients, "client")
     n_clients = client_idx.count()
-    dept_idx = bounded_broadcast(_indexed(departments, "dept"))
+    dept_idx = _indexed(departments, "dept")
     n_depts = dept_idx.count()
     i = F.col("id")
     span_days = F.datediff(F.lit(created_until).cast("date"), F.lit(created_from).cast("date"))
@@ -150,16 +149,22 @@ def gen_parcels(
 
 
 def gen_legs(
-    spark: SparkSession, n: int = 10_000, n_invalid: int = 3_334, offices: int = 10
+    spark: SparkSession, n: int = 10_000, n_invalid: int = 3_334, offices: int = 10, seed: int = 0
 ) -> DataFrame:
-    """Load-test legs of one hour over offices 1..``offices``: the first ``n_invalid``
-    are self-loops from office 1, the rest go from ``id % offices + 1`` to office 1.
+    """Load-test legs of one hour over offices 1..``offices``. The first ``n_invalid`` lead
+    back to their own office, the others to the next one (the last office to the first).
+    The two outer offices are drawn half as often as the others.
+
     Feed them to ``validate_route_legs`` to time the self-loop check."""
     i = F.col("id")
-    return spark.range(1, n + 1).select(
+    steps = 2 * (offices - 1)
+    office = F.floor((draw(i, seed, "office", steps) + 1) / 2) + 1
+    legs = spark.range(1, n + 1).withColumn("office", office)
+    arrival = F.when(i <= n_invalid, F.col("office")).otherwise(F.col("office") % offices + 1)
+    return legs.select(
         i.cast("int").alias("id"),
-        F.when(i <= n_invalid, F.lit(1)).otherwise(i % offices + 1).cast("int").alias("departure_department_id"),
-        F.lit(1).alias("arrival_department_id"),
+        F.col("office").cast("int").alias("departure_department_id"),
+        arrival.cast("int").alias("arrival_department_id"),
         F.lit(3600).cast("long").alias("expected_seconds"),
         F.lit("0.00").cast("decimal(5,2)").alias("discount_rate"),
     )

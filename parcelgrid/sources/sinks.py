@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def exists(spark: SparkSession, path: str) -> bool:
     fs, p = _fs(spark, path)
     return fs.exists(p)
 
@@ -38,7 +38,7 @@ def _fs(spark: SparkSession, path: str):
 
 def _may_replace(spark: SparkSession, path: str) -> None:
     fs, p = _fs(spark, path)
-    if fs.exists(p) and not _exists(spark, _marker(path)):
+    if fs.exists(p) and not exists(spark, _marker(path)):
         raise ValueError(f"refusing to replace {path}: it was not written by this library")
 
 
@@ -47,22 +47,39 @@ def _mark(spark: SparkSession, path: str) -> None:
     fs.create(p, True).close()
 
 
+def rewrite(df: DataFrame, path: str) -> None:
+    """Replace the table at ``path`` by ``df``, which may be read from that table.
+
+    The new rows are first written beside the table. If the replacement breaks off,
+    ``finish_rewrite`` takes them from there.
+    """
+    write_snapshot(df, f"{path}-next")
+    write_snapshot(df.sparkSession.read.parquet(f"{path}-next"), path)
+
+
+def finish_rewrite(spark: SparkSession, path: str) -> None:
+    """Complete a rewrite of ``path`` that broke off while the table was replaced."""
+    if exists(spark, f"{path}-next/_SUCCESS") and not exists(spark, f"{path}/_SUCCESS"):
+        write_snapshot(spark.read.parquet(f"{path}-next"), path)
+
+
 def append_new(df: DataFrame, path: str, key: str | list[str]) -> int:
     """Append the rows of ``df`` whose key is not yet stored at ``path``.
 
     Rerunning with the same input appends nothing. Returns the number of rows written.
     """
     spark = df.sparkSession
+    finish_rewrite(spark, path)
     keys = [key] if isinstance(key, str) else list(key)
     new = df.dropDuplicates(keys)
-    if _exists(spark, path):
+    if exists(spark, path):
         stored = spark.read.parquet(path).select(*keys)
         new = new.join(stored, keys, "left_anti")
     new = new.cache()
     try:
         n = new.count()
         if n:
-            if not _exists(spark, path):
+            if not exists(spark, path):
                 _mark(spark, path)
             new.write.mode("append").parquet(path)
         return n

@@ -22,9 +22,6 @@ from parcelgrid.streaming.common import write_batch
 
 INGEST_COLUMNS = ["id", "parcel_id", "status_id", "event_timestamp", "reason"]
 
-#: Largest number of distinct parcels a micro-batch may name for the IN-filter lookup.
-PUSHDOWN_KEYS = 20_000
-
 
 def start_movement_ingest(
     movements: DataFrame,
@@ -41,10 +38,7 @@ def start_movement_ingest(
         # The batch is read by several actions below; it is computed once.
         batch = batch.persist()
         try:
-            # A micro-batch names few parcels: look them up with a pushed-down IN filter.
-            judged = loading.validate_movements(
-                batch, parcels, legs, employees, segments, statuses, pushdown_keys=PUSHDOWN_KEYS
-            ).persist()
+            judged = loading.validate_movements(batch, parcels, legs, employees, segments, statuses).persist()
             write_batch(judged.filter(F.col("reason").isNull()), accepted_path, batch_id)
             write_batch(judged.filter(F.col("reason").isNotNull()), rejected_path, batch_id)
             judged.unpersist()
@@ -89,7 +83,7 @@ def read_latest_status(spark: SparkSession, table_path: str, statuses: DataFrame
     latest = rows.groupBy("parcel_id").agg(
         F.max_by(F.struct("status_id", "event_timestamp"), F.struct("event_timestamp", "movement_id")).alias("m")
     )
-    names = F.broadcast(statuses.select(F.col("id").alias("status_id"), "status_name"))
+    names = statuses.select(F.col("id").alias("status_id"), "status_name")
     return (
         latest.select("parcel_id", "m.status_id", "m.event_timestamp")
         .join(names, "status_id", "left")

@@ -23,8 +23,81 @@ def test_audit_log_append_and_archive(spark, odd):
     assert clients.filter(F.col("old_data").rlike('"phone":\\s*"[0-9+]')).count() == 0
     assert log.filter(F.col("old_data").contains("password_hash")).count() == 0
     moved = jobs.archive_audit_log(spark, out)
-    assert moved["moved"] + moved["kept"] == first["appended"]
-    assert jobs.archive_audit_log(spark, out)["moved"] == 0
+    assert moved["moved"] > 0 and moved["moved"] + moved["kept"] == first["appended"]
+    assert spark.read.parquet(f"{out}/audit_log").count() == moved["kept"]
+    assert jobs.write_change_audit_log(spark, odd, out)["appended"] == 0
+    assert jobs.archive_audit_log(spark, out) == {"moved": 0, "kept": moved["kept"]}
+
+
+def _with_requests(spark, root: str, part: int) -> str:
+    """A folder with all tables of ``root``, but every other request only."""
+    folder = tempfile.mkdtemp(prefix="parcelgrid-batch-")
+    for name in os.listdir(root):
+        if name.startswith(("registration_requests", "status_requests")):
+            rows = spark.read.parquet(f"{root}/{name}").filter(F.col("request_id") % 2 == part)
+            rows.write.parquet(f"{folder}/{name}")
+        else:
+            os.symlink(f"{root}/{name}", f"{folder}/{name}")
+    return folder
+
+
+def test_later_batches_add_to_what_earlier_ones_wrote(spark, sf0001):
+    out = tempfile.mkdtemp(prefix="parcelgrid-jobs-")
+    accepted = {"registration_decisions": 0, "status_decisions": 0}
+    for part in (0, 1):
+        batch = _with_requests(spark, sf0001, part)
+        accepted["registration_decisions"] += jobs.register_parcels(spark, batch, out)["parcels"]
+        accepted["status_decisions"] += jobs.apply_status_changes(spark, batch, out)["movements"]
+    for log, feed in (("registration_decisions", "registration_requests"), ("status_decisions", "status_requests")):
+        decided = spark.read.parquet(f"{out}/{log}")
+        asked = spark.read.parquet(f"{sf0001}/{feed}.parquet").select("request_id").distinct()
+        assert decided.count() == asked.count() == decided.select("request_id").distinct().count()
+        assert decided.filter("reason IS NULL").count() == accepted[log] > 0
+
+    def ids(path: str) -> list[int]:
+        return [r.id for r in spark.read.parquet(path).select("id").distinct().collect()]
+
+    written = {"clients": None, "parcels": accepted["registration_decisions"], "movements": sum(accepted.values())}
+    for name, source in (("clients", "postal_clients"), ("parcels", "parcels"), ("movements", "parcel_movements")):
+        rows = spark.read.parquet(f"{out}/new_{name}")
+        new = ids(f"{out}/new_{name}")
+        assert len(new) == rows.count() == (written[name] or len(new))
+        assert not set(new) & set(ids(f"{sf0001}/{source}.parquet"))
+    clients = spark.read.parquet(f"{out}/new_clients")
+    assert clients.select("last_name", "first_name", "phone").distinct().count() == clients.count()
+    known = spark.read.parquet(f"{sf0001}/postal_clients.parquet").select("id").union(clients.select("id"))
+    parcels = spark.read.parquet(f"{out}/new_parcels")
+    assert parcels.join(known, parcels.sender_client_id == known.id, "left_anti").count() == 0
+
+
+def test_decisions_of_a_broken_run_are_carried_out_by_the_next(spark, sf0001):
+    whole, broken = (tempfile.mkdtemp(prefix="parcelgrid-jobs-") for _ in range(2))
+    jobs.register_parcels(spark, sf0001, whole)
+    for name in ("new_clients", "registration_decisions"):
+        spark.read.parquet(f"{whole}/{name}").write.parquet(f"{broken}/{name}")
+    jobs.register_parcels(spark, sf0001, broken)
+    for name in ("new_clients", "new_parcels", "new_movements", "registration_rejected", "call_log"):
+        a, b = (spark.read.parquet(f"{x}/{name}") for x in (whole, broken))
+        assert a.count() == b.count() and a.exceptAll(b).count() == 0
+
+
+def test_promotion_and_delete_tables_are_written_whole(spark, sf0001):
+    out = tempfile.mkdtemp(prefix="parcelgrid-jobs-")
+    jobs.discount_unpopular_legs(spark, sf0001, out)
+    legs = spark.read.parquet(f"{out}/route_legs_discounted")
+    assert legs.count() == spark.read.parquet(f"{sf0001}/route_legs.parquet").count()
+    assert legs.filter("discount_rate = 15").count() >= 3
+    jobs.reactivation_bonus(spark, sf0001, out)
+    clients = spark.read.parquet(f"{sf0001}/postal_clients.parquet")
+    assert spark.read.parquet(f"{out}/postal_clients_with_bonus").count() == clients.count()
+    parcels = spark.read.parquet(f"{sf0001}/parcels.parquet")
+    gone = parcels.orderBy("id").limit(5).select(F.col("id").alias("parcel_id"))
+    assert jobs.delete_parcels(spark, sf0001, out, gone)["parcels"] == parcels.count() - 5
+    left = spark.read.parquet(f"{out}/remaining_movements")
+    assert left.join(gone, "parcel_id", "left_semi").count() == 0
+    jobs.merge_client_changes(spark, sf0001, out)
+    merged = spark.read.parquet(f"{out}/postal_clients_merged")
+    assert set(merged.columns) == set(clients.columns)
 
 
 def test_status_and_registration_jobs_are_idempotent(spark, sf0001):

@@ -42,8 +42,9 @@ def test_generated_legs_load_with_expected_rejections(spark):
     judged = integrity.validate_route_legs(legs)
     counts = {r.bad: r["count"] for r in judged.groupBy(F.col("reason").isNotNull().alias("bad")).count().collect()}
     assert sum(counts.values()) == 10_000
-    self_loops_after = sum(1 for i in range(3335, 10_001) if i % 10 + 1 == 1)
-    assert counts[True] == 3334 + self_loops_after
+    assert counts[True] == 3334
+    offices = legs.select("arrival_department_id").distinct().collect()
+    assert {r[0] for r in offices} == set(range(1, 11))
 
 
 def test_release_migration_backfills_old_snapshots_only(spark, sf0001):
