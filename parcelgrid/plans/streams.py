@@ -103,6 +103,7 @@ def stream_status_changes(spark: SparkSession, root: str, base: str | None = Non
         t.route_legs,
         f"{base}/decisions",
         f"{base}/checkpoint",
+        movement_sink=f"{base}/movements",
     )
     run_until_drained(q)
     emitted = read_batches(spark, f"{base}/decisions", status.DECISION_SCHEMA)
@@ -110,12 +111,12 @@ def stream_status_changes(spark: SparkSession, root: str, base: str | None = Non
         spark,
         t.feed("status_requests"),
         emitted,
-        status.final_watermark_us(q),
         t.parcels,
         t.parcel_movements,
         t.parcel_statuses,
         t.employees,
         t.route_legs,
+        movement_sink=f"{base}/movements",
     )
 
 

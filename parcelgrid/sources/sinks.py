@@ -21,12 +21,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
-MARKER = "_parcelgrid_table"
+MARKER = "parcelgrid_table"
 
 
 def _marker(path: str) -> str:
+    # A leading dot hides the marker from readers of the parent folder, whatever the name.
     folder, _, name = path.rstrip("/").rpartition("/")
-    return f"{folder}/{MARKER}-{name}"
+    return f"{folder}/.{MARKER}-{name}"
 
 
 def _fs(spark: SparkSession, path: str):

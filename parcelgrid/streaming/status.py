@@ -29,7 +29,7 @@ from pyspark.sql.types import IntegerType, LongType, StringType, StructField, St
 from parcelgrid.operators import lifecycle
 from parcelgrid.operators.metrics import TERMINAL_STATUSES
 from parcelgrid.session import materialize
-from parcelgrid.streaming.common import write_batch
+from parcelgrid.streaming.common import read_batches, write_batch
 
 # The grouped pandas functions below run in Python workers; pickling this module by
 # value lets workers run them even where the package is not installed.
@@ -58,6 +58,9 @@ STATE_SCHEMA = "current int, has_current boolean, pending string"
 #: negative keys so no single task receives all of them.
 UNKNOWN_PARCEL_KEYS = 64
 
+#: Batch number of the movements that are written when a stream is stopped for good.
+LAST_BATCH = 2**31 - 1
+
 OUTPUT_COLUMNS = [
     "request_id", "reason", "parcel_id", "status_id", "employee_id", "leg_id",
     "rls_segment_id", "ts_us",
@@ -134,6 +137,19 @@ def _apply_in_order(key, frames, state):
         yield pd.DataFrame(out, columns=OUTPUT_COLUMNS)
 
 
+def write_movements(decided: DataFrame, stored: DataFrame, sink: str, batch_id: int) -> None:
+    """Write one movement for each accepted request of a micro-batch.
+
+    Ids continue after the ``stored`` ones and those of earlier batches, so a replayed batch
+    gives the same ids.
+    """
+    spark = decided.sparkSession
+    written = read_batches(spark, sink, StructType([StructField("id", LongType()), StructField("batch", LongType())]))
+    known = stored.select("id").union(written.filter(F.col("batch") < batch_id).select("id"))
+    accepted = decided.withColumn("ts", F.timestamp_micros("ts_us"))
+    write_batch(lifecycle.movements_from_requests(accepted, known), sink, batch_id)
+
+
 def start_status_changes(
     requests: DataFrame,
     parcels: DataFrame,
@@ -144,14 +160,17 @@ def start_status_changes(
     sink: str,
     checkpoint: str,
     lateness: str = "24 hours",
+    movement_sink: str | None = None,
 ) -> StreamingQuery:
-    """Start the stream; decisions are written per micro-batch under ``sink``.
+    """Start the stream; decisions are written per micro-batch under ``sink``, and one
+    movement for each accepted request under ``movement_sink``.
 
     Every request goes through one stateful operator keyed by parcel (so the source is
     read once per micro-batch); requests without a parcel use a few negative keys.
     """
     stored = materialize(lifecycle.current_status(movements))
-    deduped = requests.withWatermark("ts", lateness).dropDuplicatesWithinWatermark(["request_id"])
+    last = materialize(movements.agg(F.max("id").alias("id")))
+    deduped = requests.dropDuplicates(["request_id"])
     resolved = lifecycle.resolve_status_requests(deduped, parcels, statuses, employees, legs)
     keyed = resolved.withColumn(
         "_key",
@@ -159,9 +178,14 @@ def start_status_changes(
             F.col("parcel_id"), -1 - F.pmod(F.col("request_id"), F.lit(UNKNOWN_PARCEL_KEYS))
         ),
     )
+    # Spark drops rows whose watermarked time is late before the judge can report them. So one
+    # copy of each request moves the watermark and ends there, and the other has no such time.
+    marks = F.explode(F.array(F.lit(None).cast("timestamp"), F.col("ts"))).alias("mark")
     applied = (
         keyed.join(stored, "parcel_id", "left")
-        .withColumn("ts_us", F.unix_micros("ts"))
+        .select("*", F.unix_micros("ts").alias("ts_us"), marks)
+        .withWatermark("mark", lateness)
+        .filter(F.col("mark").isNull())
         .groupBy("_key")
         .applyInPandasWithState(
             _apply_in_order,
@@ -171,47 +195,45 @@ def start_status_changes(
             GroupStateTimeout.EventTimeTimeout,
         )
     )
+
+    def write(decided: DataFrame, batch_id: int) -> None:
+        decided = decided.persist()
+        try:
+            write_batch(decided, sink, batch_id)
+            if movement_sink:
+                write_movements(decided, last, movement_sink, batch_id)
+        finally:
+            decided.unpersist()
+
     return (
-        applied.writeStream.foreachBatch(lambda df, batch_id: write_batch(df, sink, batch_id))
+        applied.writeStream.foreachBatch(write)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
     )
 
 
-def final_watermark_us(query: StreamingQuery) -> int:
-    """Event-time watermark reached by a finished query, in epoch microseconds."""
-    progress = query.recentProgress
-    for p in reversed(progress):
-        wm = (p.get("eventTime") or {}).get("watermark")
-        if wm:
-            return int(pd.Timestamp(wm).value // 1000)
-    return 0
-
-
 def drain_status_changes(
     spark: SparkSession,
     requests: DataFrame,
     emitted: DataFrame,
-    watermark_us: int,
     parcels: DataFrame,
     movements: DataFrame,
     statuses: DataFrame,
     employees: DataFrame,
     legs: DataFrame,
+    movement_sink: str | None = None,
 ) -> DataFrame:
     """All decisions once the stream is stopped for good.
 
-    Requests not emitted and older than the watermark were lost as late. The others were
-    still buffered: they are decided by the batch rule, continuing from each parcel's
-    last accepted emitted status (else its stored status).
+    Requests not emitted were still buffered: they are decided by the batch rule, continuing
+    from each parcel's last accepted emitted status (else its stored status). Their movements
+    go to ``movement_sink`` as its last batch.
     """
     decided = emitted.select(
         "request_id", "reason", "parcel_id", "status_id", F.timestamp_micros("ts_us").alias("ts")
     )
-    remaining = requests.join(decided.select("request_id"), "request_id", "left_anti")
-    late = remaining.filter(F.unix_micros("ts") <= F.lit(watermark_us))
-    buffered = remaining.filter(F.unix_micros("ts") > F.lit(watermark_us))
+    buffered = requests.join(decided.select("request_id"), "request_id", "left_anti")
     last_emitted = (
         decided.filter(F.col("reason").isNull())
         .groupBy("parcel_id")
@@ -226,7 +248,7 @@ def drain_status_changes(
         buffered, parcels, movements, statuses, employees, legs, current=current
     )
     cols = ["request_id", "reason", "parcel_id", "status_id"]
-    late_rows = lifecycle.resolve_status_requests(late, parcels, statuses, employees, legs).select(
-        "request_id", F.lit("late").alias("reason"), "parcel_id", "status_id"
-    )
-    return decided.select(*cols).unionByName(tail.select(*cols)).unionByName(late_rows)
+    if movement_sink:
+        tail = materialize(tail)
+        write_movements(tail.withColumn("ts_us", F.unix_micros("ts")), movements, movement_sink, LAST_BATCH)
+    return decided.select(*cols).unionByName(tail.select(*cols))

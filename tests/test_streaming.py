@@ -78,21 +78,31 @@ def test_status_change_stream_restart(spark, sf001):
     def run():
         src = read_stream(spark, inbox, schemas.STATUS_REQUESTS, max_files_per_trigger=1)
         q = status.start_status_changes(
-            src, t.parcels, t.parcel_movements, t.parcel_statuses, t.employees, t.route_legs, sink, ckpt
+            src, t.parcels, t.parcel_movements, t.parcel_statuses, t.employees, t.route_legs, sink, ckpt,
+            movement_sink=f"{work}/movements",
         )
         return run_until_drained(q)
 
     run()
     release(later, inbox)
-    q = run()
+    # A batch that broke off leaves a folder without its end; the restart writes it again.
+    folder = sorted(os.listdir(sink))[-1]
+    broken = f"{sink}/batch={int(folder.split('=')[1]) + 1}"
+    os.mkdir(broken)
+    open(f"{os.path.dirname(broken)}/.parcelgrid_table-{os.path.basename(broken)}", "w").close()
+    run()
     emitted = read_batches(spark, sink, status.DECISION_SCHEMA)
     assert emitted.count() > 0
     got = status.drain_status_changes(
-        spark, t.feed("status_requests"), emitted, status.final_watermark_us(q),
+        spark, t.feed("status_requests"), emitted,
         t.parcels, t.parcel_movements, t.parcel_statuses, t.employees, t.route_legs,
+        movement_sink=f"{work}/movements",
     )
     want = lifecycle_plans.apply_status_changes(spark, sf001)
     assert spark_rows(got) == spark_rows(want)
+    moves = spark.read.parquet(f"{work}/movements")
+    assert moves.count() == moves.select("id").distinct().count() == want.filter("reason IS NULL").count()
+    assert moves.join(t.parcel_movements, "id", "left_semi").count() == 0
 
 
 def test_status_change_stream_reports_late_requests(spark, odd):
@@ -101,15 +111,16 @@ def test_status_change_stream_reports_late_requests(spark, odd):
     work, inbox, later = staged(odd, "status_requests", parts=2)
     release(later, inbox)
     src = read_stream(spark, inbox, schemas.STATUS_REQUESTS, max_files_per_trigger=1)
-    q = run_until_drained(
+    run_until_drained(
         status.start_status_changes(
             src, t.parcels, t.parcel_movements, t.parcel_statuses, t.employees, t.route_legs,
             f"{work}/decisions", f"{work}/ckpt",
         )
     )
     emitted = read_batches(spark, f"{work}/decisions", status.DECISION_SCHEMA)
+    assert emitted.filter(F.col("reason") == "late").count() > 0
     got = status.drain_status_changes(
-        spark, t.feed("status_requests"), emitted, status.final_watermark_us(q),
+        spark, t.feed("status_requests"), emitted,
         t.parcels, t.parcel_movements, t.parcel_statuses, t.employees, t.route_legs,
     )
     assert got.count() == t.feed("status_requests").count()
@@ -133,3 +144,13 @@ def test_delete_limit_stream_restart(spark, sf001):
     want = guard_plans.delete_decisions(spark, sf001)
     assert spark_rows(got) == spark_rows(want)
     assert got.filter(F.col("reason") == "rate_limited").count() > 0
+
+
+def test_delete_limit_stream_reports_late_deletes(spark, odd):
+    # The small odd tables deliver events far out of time order.
+    work, inbox, later = staged(odd, "session_events", parts=2)
+    release(later, inbox)
+    limiter = deletes.DeleteLimiter(spark, f"{work}/state", f"{work}/decisions")
+    src = read_stream(spark, inbox, schemas.SESSION_EVENTS, max_files_per_trigger=1)
+    run_until_drained(deletes.start_delete_limit(src, limiter, f"{work}/ckpt"))
+    assert limiter.decisions().filter(F.col("reason") == "late").count() > 0
