@@ -12,6 +12,8 @@
 from __future__ import annotations
 
 import sys
+from collections.abc import Iterable, Mapping
+from functools import reduce
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -228,10 +230,13 @@ def prune_tracking(tracking: DataFrame, as_of: F.Column, keep_seconds: int = 360
     return tracking.filter(F.col("ts") >= cutoff)
 
 
-def guard_password_changes(updates: DataFrame, allow: str | None = None) -> DataFrame:
+def guard_password_changes(
+    updates: DataFrame, allow: str | None = None, keep: Iterable[str] = ()
+) -> DataFrame:
     """Reject employee updates that change the password hash unless ``allow == 'true'``.
 
-    Missing and null hashes are equal to each other.
+    Missing and null hashes are equal to each other. ``keep`` names further columns of the
+    updates to return.
     """
     old_h = image_text(F.col("old_data"), "password_hash")
     new_h = image_text(F.col("new_data"), "password_hash")
@@ -240,6 +245,7 @@ def guard_password_changes(updates: DataFrame, allow: str | None = None) -> Data
         "change_id",
         "record_id",
         F.when(~old_h.eqNullSafe(new_h) & ~allowed, F.lit("password_locked")).alias("reason"),
+        *keep,
     )
 
 
@@ -290,3 +296,19 @@ def guarded_parcel_delete(
         "user_name",
         "ts",
     )
+
+
+def security_incidents(refusals: Mapping[str, DataFrame]) -> DataFrame:
+    """How often each user was refused something, per day and kind of refusal.
+
+    ``refusals`` maps the name of each kind, which becomes a column, to its refusals with
+    ``user_name`` and the UTC ``day``.
+    """
+    rows = [
+        df.select("day", "user_name", F.lit(kind).alias("kind")) for kind, df in refusals.items()
+    ]
+    return (
+        reduce(DataFrame.unionAll, rows)
+        .groupBy("day", "user_name")
+        .agg(*[F.count_if(F.col("kind") == kind).alias(kind) for kind in refusals])
+    )

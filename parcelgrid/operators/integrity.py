@@ -149,12 +149,15 @@ def delete_set_null(segments: DataFrame, deleted_departments: DataFrame) -> Data
     )
 
 
-def validate_route_legs(legs: DataFrame) -> DataFrame:
-    """Reject self-loop legs (same departure and arrival office); keep the rest."""
+def validate_route_legs(legs: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Reject self-loop legs (same departure and arrival office); keep the rest.
+
+    ``keep`` names further columns of the legs to return."""
     return legs.select(
         "id",
         "departure_department_id",
         "arrival_department_id",
+        *keep,
         F.when(
             F.col("departure_department_id") == F.col("arrival_department_id"),
             F.lit("same_department"),

@@ -18,6 +18,8 @@ from parcelgrid.functions.periods import DEFAULT_PERIOD_END, Period, ntz
 
 #: Statuses after which a parcel never moves again: delivered, returned, lost.
 TERMINAL_STATUSES = (8, 9, 10)
+IN_TRANSIT_STATUS = 3
+DELIVERED_STATUS = 8
 
 
 def client_name(clients: DataFrame) -> DataFrame:
@@ -329,3 +331,78 @@ def overdue_parcels(
             "parcel_id", "hi", "status_id", F.datediff(as_of_date, F.col("hi")).alias("days_overdue")
         )
     )
+
+
+def delivery_performance(
+    parcels: DataFrame, movements: DataFrame, as_of: str = "2026-03-01 00:00:00"
+) -> DataFrame:
+    """Parcels, deliveries on time and late, and hours to delivery per office and month.
+
+    A parcel counts as delivered at its first ``delivered`` movement. One that is not
+    delivered is late once its delivery period has ended; without a period a parcel is
+    neither on time nor late. Later parcels and movements than ``as_of`` are left out.
+    """
+    end = ntz(as_of)
+    delivered = (
+        movements.filter((F.col("status_id") == DELIVERED_STATUS) & (F.col("event_timestamp") < end))
+        .groupBy(F.col("parcel_id").alias("id"))
+        .agg(F.min("event_timestamp").alias("delivered_at"))
+    )
+    hi, at = F.col("expected_delivery_period.hi"), F.col("delivered_at")
+    due = hi.cast("timestamp_ntz")
+    late = F.when(at.isNotNull(), at >= due).otherwise(hi <= end.cast("date"))
+    taken = F.timestamp_diff("MICROSECOND", F.col("created_at"), at)
+    return (
+        parcels.filter(F.col("created_at") < end)
+        .join(delivered, "id", "left")
+        .groupBy("departure_department_id", F.trunc("created_at", "month").cast("date").alias("month"))
+        .agg(
+            F.count(F.lit(1)).alias("parcels"),
+            F.count(at).alias("delivered"),
+            F.count_if(at < due).alias("on_time"),
+            F.count_if(late).alias("late"),
+            (F.avg(taken) / F.lit(3_600_000_000)).alias("avg_hours"),
+        )
+    )
+
+
+def leg_travel_times(legs: DataFrame, movements: DataFrame) -> DataFrame:
+    """Trips, mean duration and trips over the expected time for each route leg.
+
+    A trip starts with an ``in_transit`` movement on the leg and ends with the parcel's next
+    movement. Repeated movements count once: copies share parcel and id, so one shuffle by
+    parcel serves both the removal of copies and the search for the next movement.
+    """
+    moves = (
+        movements.select("id", "parcel_id", "segment_id", "status_id", "event_timestamp")
+        .repartition("parcel_id")
+        .dropDuplicates(["parcel_id", "id"])
+    )
+    following = F.lead("event_timestamp").over(
+        Window.partitionBy("parcel_id").orderBy("event_timestamp", "id")
+    )
+    taken = F.timestamp_diff("MICROSECOND", F.col("event_timestamp"), F.col("following"))
+    trips = (
+        moves.withColumn("following", following)
+        .filter((F.col("status_id") == IN_TRANSIT_STATUS) & F.col("following").isNotNull())
+        .select(F.col("segment_id").alias("leg_id"), taken.alias("taken"))
+    )
+    expected = legs.select(F.col("id").alias("leg_id"), "expected_seconds")
+    measured = (
+        trips.join(expected, "leg_id")
+        .groupBy("leg_id")
+        .agg(
+            F.count(F.lit(1)).alias("trips"),
+            (F.avg("taken") / F.lit(1_000_000)).alias("avg_seconds"),
+            F.count_if(F.col("taken") > F.col("expected_seconds") * 1_000_000).alias("late"),
+        )
+    )
+    return expected.join(measured, "leg_id", "left").select(
+        "leg_id",
+        F.coalesce("trips", F.lit(0)).cast("long").alias("trips"),
+        "avg_seconds",
+        "expected_seconds",
+        F.when(
+            F.col("expected_seconds").isNotNull(), F.coalesce("late", F.lit(0)).cast("long")
+        ).alias("late_trips"),
+    )

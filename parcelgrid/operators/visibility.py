@@ -222,12 +222,15 @@ def tenant_office_stats(
     )
 
 
-def authorize_contexts(claims: DataFrame, employees: DataFrame) -> DataFrame:
+def authorize_contexts(
+    claims: DataFrame, employees: DataFrame, keep: Iterable[str] = ()
+) -> DataFrame:
     """Judge claims (user, actor, segment text) to act as an employee in a segment.
 
     ``invalid_segment`` when the segment text is not a plain integer; ``not_authorized``
     unless the actor is an employee of that segment whose login is the session user (or
-    the session user is an administrator); otherwise accepted (null reason).
+    the session user is an administrator); otherwise accepted (null reason). ``keep`` names
+    further columns of the claims to return.
     """
     staff = employees.select(
         F.col("id").alias("_emp_id"),
@@ -245,7 +248,9 @@ def authorize_contexts(claims: DataFrame, employees: DataFrame) -> DataFrame:
         F.when(F.col("segment_id").isNull(), F.lit("invalid_segment"))
         .when(F.col("_emp_id").isNull() | ~F.coalesce(login_ok, F.lit(False)), "not_authorized")
     )
-    return matched.select("event_id", "session_id", "actor_id", "segment_id", reason.alias("reason"))
+    return matched.select(
+        "event_id", "session_id", "actor_id", "segment_id", reason.alias("reason"), *keep
+    )
 
 
 def check_write_policy(
@@ -291,8 +296,11 @@ def _grant_expr(role: Column, namespace: Column, action: Column) -> Column:
     return F.coalesce(allowed, F.lit(False))
 
 
-def access_decisions(accesses: DataFrame) -> DataFrame:
-    """Label each logged (user, object, action) as allowed or denied by the role grants."""
+def access_decisions(accesses: DataFrame, keep: Iterable[str] = ()) -> DataFrame:
+    """Label each logged (user, object, action) as allowed or denied by the role grants.
+
+    ``keep`` names further columns of the log to return.
+    """
     namespace = F.substring_index(F.col("object_name"), ".", 1)
     return accesses.select(
         "event_id",
@@ -301,6 +309,7 @@ def access_decisions(accesses: DataFrame) -> DataFrame:
         "object_name",
         F.col("operation").alias("action"),
         _grant_expr(F.col("role_name"), namespace, F.col("operation")).alias("allowed"),
+        *keep,
     )
 
 

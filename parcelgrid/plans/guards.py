@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelgrid.functions.periods import utc
-from parcelgrid.operators import guards
+from parcelgrid.functions.periods import utc, utc_wall_clock
+from parcelgrid.operators import guards, visibility
 from parcelgrid.session import materialize
 from parcelgrid.sources.tables import Tables
 
@@ -134,3 +134,27 @@ def delete_decisions(spark: SparkSession, root: str) -> DataFrame:
         "event_id", "user_name", "statement_id", "ts",
         F.coalesce("reason", "_limit").alias("reason"),
     )
+
+
+def security_incidents(spark: SparkSession, root: str) -> DataFrame:
+    """Refused accesses, context claims, grants, deletes and password changes per user and day."""
+    t = Tables(spark, root)
+    refused = F.col("reason").isNotNull()
+    claims = visibility.authorize_contexts(
+        _events(t, "context"), t.employees, keep=["user_name", "ts"]
+    )
+    updates = t.feed(
+        "row_changes", (F.col("table_name") == "employees") & (F.col("operation") == "UPDATE")
+    )
+    passwords = guards.guard_password_changes(updates, keep=["changed_by", "change_time"])
+    passwords = passwords.withColumnsRenamed({"changed_by": "user_name", "change_time": "ts"})
+    accesses = visibility.access_decisions(_events(t, "access"), keep=["ts"])
+    refusals = {
+        "denied_accesses": accesses.filter(~F.col("allowed")),
+        "rejected_claims": claims.filter(refused),
+        "refused_grants": guards.issue_grants(_events(t, "grant")).filter(refused),
+        "refused_deletes": delete_decisions(spark, root).filter(refused),
+        "refused_password_changes": passwords.filter(refused),
+    }
+    day = F.to_date(utc_wall_clock(spark, F.col("ts"))).alias("day")
+    return guards.security_incidents({k: df.select(day, "user_name") for k, df in refusals.items()})

@@ -116,11 +116,16 @@ def archive_audit_log(
     log = spark.read.parquet(path)
     routed = audit.archive_destination(log, utc(as_of), days)
     old = routed.filter(F.col("destination") == "archive").drop("destination")
-    moved = sinks.append_new(old, _path(out, "audit_archive"), "change_id")
-    archived = spark.read.parquet(_path(out, "audit_archive")).select("change_id")
+    archive = _path(out, "audit_archive")
+    moved = sinks.append_new(old, archive, "change_id")
+    if not sinks.exists(spark, archive):
+        return {"moved": 0, "kept": log.count(), "archived": 0}
+    archived = spark.read.parquet(archive).select("change_id")
     kept = log.join(archived, "change_id", "left_anti")
-    sinks.rewrite(kept, path)
-    return {"moved": moved, "kept": spark.read.parquet(path).count()}
+    # An earlier run may have filled the archive and broken off before it shortened the log.
+    if kept.count() < log.count():
+        sinks.rewrite(kept, path)
+    return {"moved": moved, "kept": spark.read.parquet(path).count(), "archived": archived.count()}
 
 
 def write_grants(spark: SparkSession, root: str, out: str) -> dict[str, int]:
@@ -156,11 +161,14 @@ def load_parcel_partitions(spark: SparkSession, root: str, out: str) -> dict[str
     return {"accepted": ok.count(), "rejected": bad.count()}
 
 
-def load_route_legs(spark: SparkSession, root: str, out: str) -> dict[str, int]:
-    judged = materialize(integrity.validate_route_legs(Tables(spark, root).route_legs))
-    legs = Tables(spark, root).route_legs.join(
-        judged.filter(F.col("reason").isNull()).select("id"), "id", "left_semi"
-    )
+def load_route_legs(
+    spark: SparkSession, root: str, out: str, legs: DataFrame | None = None
+) -> dict[str, int]:
+    """Write the valid legs and, apart from them, the rejected ones. ``legs`` are loaded
+    instead of the stored route legs, for example generated ones."""
+    legs = Tables(spark, root).route_legs if legs is None else legs
+    judged = materialize(integrity.validate_route_legs(legs))
+    legs = legs.join(judged.filter(F.col("reason").isNull()).select("id"), "id", "left_semi")
     sinks.write_snapshot(legs, _path(out, "route_legs"))
     sinks.write_snapshot(judged.filter(F.col("reason").isNotNull()), _path(out, "route_legs_rejected"))
     counts = judged.groupBy(F.col("reason").isNull().alias("ok")).count().collect()
@@ -264,6 +272,28 @@ def merge_client_changes(spark: SparkSession, root: str, out: str) -> dict[str,
     return {"clients": _write_table(merged, out, "postal_clients_merged")}
 
 
+def merge_duplicate_clients(
+    spark: SparkSession, root: str, out: str, as_of: str = "2026-03-01 00:00:00"
+) -> dict[str, int]:
+    """Write the clients without those stored twice and all parcels, pointing at the clients
+    that are kept; append a masked record of each removed client and changed parcel."""
+    t = Tables(spark, root)
+    duplicates = materialize(lifecycle.duplicate_clients(t.postal_clients))
+    merged = duplicates.select(F.col("client_id").alias("id"))
+    parcels = lifecycle.point_at_kept_clients(t.parcels, duplicates)
+    by, when, parties = "client_merge", utc(as_of), ["sender_client_id", "recipient_client_id"]
+    removed = t.postal_clients.join(merged, "id", "left_semi")
+    records = promotions.delete_records(removed, "clients", by, when).unionByName(
+        promotions.change_records(t.parcels, parcels, "parcels", parties, by, when)
+    )
+    keyed = records.withColumn("record_key", F.concat_ws(":", "table_name", "record_id", F.lit(by)))
+    return {
+        "clients": _write_table(t.postal_clients.join(merged, "id", "left_anti"), out, "postal_clients"),
+        "parcels": _write_table(parcels, out, "parcels"),
+        "changes": sinks.append_new(keyed, _path(out, "change_records"), "record_key"),
+    }
+
+
 def guarded_parcel_delete(spark: SparkSession, root: str, out: str) -> dict[str, int]:
     """Run deletes end to end: write parcels and movements without deleted rows, append a
     masked audit record per deleted parcel and the accepted deletes to the tracking log."""

@@ -257,3 +257,26 @@ def status_change_movements(spark: SparkSession, root: str) -> DataFrame:
     """Movement rows appended for accepted status-change requests."""
     t = Tables(spark, root)
     return lifecycle.movements_from_requests(judge_status_changes(t), t.parcel_movements)
+
+
+def merge_duplicate_clients(spark: SparkSession, root: str) -> DataFrame:
+    """Clients merged into an older record of the same person, with the parcels they bring."""
+    t = Tables(spark, root)
+    return lifecycle.parcels_per_duplicate(lifecycle.duplicate_clients(t.postal_clients), t.parcels)
+
+
+MERGE_DUPLICATE_CLIENTS_SQL = r"""
+WITH k AS (
+  SELECT id, lower(trim(regexp_replace(last_name, '[\s\x{85}\p{Z}]+', ' ', 'g'))) AS l,
+         lower(trim(regexp_replace(first_name, '[\s\x{85}\p{Z}]+', ' ', 'g'))) AS f,
+         CASE WHEN length(regexp_replace(phone, '[^0-9]', '', 'g')) >= 10
+              THEN right(regexp_replace(phone, '[^0-9]', '', 'g'), 10) ELSE phone END AS p
+  FROM postal_clients),
+d AS (SELECT k.id AS client_id, min(o.id) AS kept_client_id
+      FROM k JOIN k o ON o.l = k.l AND o.f = k.f AND o.p = k.p
+      GROUP BY k.id HAVING min(o.id) < k.id)
+SELECT client_id, kept_client_id,
+       (SELECT count(*) FROM parcels
+        WHERE sender_client_id = client_id OR recipient_client_id = client_id) AS parcels_moved
+FROM d
+"""

@@ -263,3 +263,44 @@ WHERE p.expected_delivery_period IS NOT NULL
   AND p.expected_delivery_period.hi <= DATE '2026-03-01'
   AND (cur.status_id IS NULL OR cur.status_id NOT IN (8, 9, 10))
 """
+
+
+def delivery_performance(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return metrics.delivery_performance(t.parcels, t.parcel_movements)
+
+
+DELIVERY_PERFORMANCE_SQL = """
+WITH d AS (SELECT parcel_id, min(event_timestamp) AS done FROM parcel_movements
+           WHERE status_id = 8 AND event_timestamp < TIMESTAMP '2026-03-01 00:00:00'
+           GROUP BY parcel_id),
+p AS (SELECT p.*, d.done, expected_delivery_period.hi AS hi
+      FROM parcels p LEFT JOIN d ON d.parcel_id = p.id
+      WHERE created_at < TIMESTAMP '2026-03-01 00:00:00')
+SELECT departure_department_id, CAST(date_trunc('month', created_at) AS DATE) AS month,
+       count(*) AS parcels, count(done) AS delivered,
+       count(*) FILTER (WHERE done < CAST(hi AS TIMESTAMP)) AS on_time,
+       count(*) FILTER (WHERE done >= CAST(hi AS TIMESTAMP)
+                           OR (done IS NULL AND hi <= DATE '2026-03-01')) AS late,
+       avg(epoch_us(done) - epoch_us(created_at)) / 3600000000 AS avg_hours
+FROM p GROUP BY 1, 2
+"""
+
+
+def leg_travel_times(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return metrics.leg_travel_times(t.route_legs, t.parcel_movements)
+
+
+LEG_TRAVEL_TIMES_SQL = """
+WITH m AS (SELECT DISTINCT ON (id) * FROM parcel_movements),
+n AS (SELECT *, lead(event_timestamp) OVER (PARTITION BY parcel_id ORDER BY event_timestamp, id) AS after
+      FROM m),
+t AS (SELECT segment_id, epoch_us(after) - epoch_us(event_timestamp) AS us
+      FROM n WHERE status_id = 3 AND after IS NOT NULL)
+SELECT l.id AS leg_id, count(us) AS trips, avg(us) / 1000000 AS avg_seconds, l.expected_seconds,
+       CASE WHEN l.expected_seconds IS NOT NULL
+            THEN count(*) FILTER (WHERE us > l.expected_seconds * 1000000) END AS late_trips
+FROM route_legs l LEFT JOIN t ON t.segment_id = l.id
+GROUP BY l.id, l.expected_seconds
+"""

@@ -17,6 +17,7 @@ from parcelgrid.plans import lifecycle as lifecycle_plans
 from parcelgrid.plans import metrics as metrics_plans
 from parcelgrid.session import scratch_path
 from parcelgrid.sources import schemas
+from parcelgrid.sources.sinks import append_new
 from parcelgrid.sources.tables import Tables
 from parcelgrid.streaming import deletes, logs, movements, status
 from parcelgrid.streaming.common import read_batches, read_stream, run_until_drained, table_glob
@@ -130,3 +131,35 @@ def stream_delete_limit(spark: SparkSession, root: str, base: str | None = None)
     run_until_drained(q)
     limiter.drain(deletes.last_batch_id(q))
     return limiter.decisions()
+
+
+def stream_parcel_tracking(spark: SparkSession, root: str, base: str | None = None) -> DataFrame:
+    """Current status of every parcel once the stream of status requests has drained.
+
+    Accepted requests are read back as the movements that the stream wrote, and rejected and
+    late ones are kept with their reason.
+    """
+    base = base or scratch_path(spark, "stream-parcel-tracking")
+    t = Tables(spark, root)
+    decisions = stream_status_changes(spark, root, base)
+    refused = decisions.filter(F.col("reason").isNotNull())
+    append_new(refused, f"{base}/rejected", "request_id")
+    added = read_batches(spark, f"{base}/movements", t.parcel_movements.schema)
+    return status.tracking_board(t.parcel_movements, added, t.parcels, t.parcel_statuses)
+
+
+# Once everything is decided, the board follows from the decisions of the batch rule.
+STREAM_PARCEL_TRACKING_SQL = f"""
+WITH d AS ({lifecycle_plans.APPLY_STATUS_CHANGES_SQL}),
+m AS (SELECT parcel_id, status_id, event_timestamp AS happened, id, 0 AS added
+      FROM (SELECT DISTINCT ON (id) * FROM parcel_movements)
+      UNION ALL
+      SELECT d.parcel_id, d.status_id, r.ts AT TIME ZONE 'UTC', r.request_id, 1
+      FROM d JOIN (SELECT DISTINCT ON (request_id) request_id, ts FROM status_requests) r
+             USING (request_id) WHERE d.reason IS NULL),
+c AS (SELECT parcel_id, count(*) AS movements,
+             arg_max({{'status_id': status_id, 'happened': happened}}, (added, happened, id)) AS x
+      FROM m GROUP BY parcel_id)
+SELECT c.parcel_id, p.tracking_number, s.status_name, c.x.happened AS changed_at, c.movements
+FROM c LEFT JOIN parcels p ON p.id = c.parcel_id LEFT JOIN parcel_statuses s ON s.id = c.x.status_id
+"""

@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from parcelgrid.operators import loading
+from parcelgrid.operators import integrity, loading
 from parcelgrid.session import scratch_path
 from parcelgrid.sources import generate, layout
 from parcelgrid.sources.tables import Tables
@@ -41,3 +41,9 @@ def cluster_for_search(spark: SparkSession, root: str) -> DataFrame:
         t.parcels, t.postal_clients, f"{base}/parcels", f"{base}/postal_clients"
     )
     return parcels.select("id", "sender_client_id", "arrival_department_id", "created_at")
+
+
+def gen_legs(spark: SparkSession, root: str) -> DataFrame:
+    """Generated route legs with the reason why the load rejects a third of them."""
+    legs = generate.gen_legs(spark, Tables(spark, root).route_legs)
+    return integrity.validate_route_legs(legs, keep=["expected_seconds"])

@@ -149,19 +149,25 @@ def gen_parcels(
 
 
 def gen_legs(
-    spark: SparkSession, n: int = 10_000, n_invalid: int = 3_334, offices: int = 10, seed: int = 0
+    spark: SparkSession,
+    legs: DataFrame,
+    n: int = 10_000,
+    n_invalid: int = 3_334,
+    offices: int = 10,
+    seed: int = 0,
 ) -> DataFrame:
-    """Load-test legs of one hour over offices 1..``offices``. The first ``n_invalid`` lead
-    back to their own office, the others to the next one (the last office to the first).
-    The two outer offices are drawn half as often as the others.
+    """Load-test legs of one hour over offices 1..``offices``, ids after the largest stored.
+    The first ``n_invalid`` lead back to their own office, the others to the next one (the
+    last office to the first). The two outer offices are drawn half as often as the others.
 
     Feed them to ``validate_route_legs`` to time the self-loop check."""
     i = F.col("id")
+    start = next_id(legs)
     steps = 2 * (offices - 1)
     office = F.floor((draw(i, seed, "office", steps) + 1) / 2) + 1
-    legs = spark.range(1, n + 1).withColumn("office", office)
-    arrival = F.when(i <= n_invalid, F.col("office")).otherwise(F.col("office") % offices + 1)
-    return legs.select(
+    drawn = spark.range(start, start + n).withColumn("office", office)
+    arrival = F.when(i < start + n_invalid, F.col("office")).otherwise(F.col("office") % offices + 1)
+    return drawn.select(
         i.cast("int").alias("id"),
         F.col("office").cast("int").alias("departure_department_id"),
         arrival.cast("int").alias("arrival_department_id"),

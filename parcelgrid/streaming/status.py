@@ -252,3 +252,39 @@ def drain_status_changes(
         tail = materialize(tail)
         write_movements(tail.withColumn("ts_us", F.unix_micros("ts")), movements, movement_sink, LAST_BATCH)
     return decided.select(*cols).unionByName(tail.select(*cols))
+
+
+def tracking_board(
+    stored: DataFrame, added: DataFrame, parcels: DataFrame, statuses: DataFrame
+) -> DataFrame:
+    """Tracking number, current status and number of movements of each parcel with movements.
+
+    Movements ``added`` by the stream count as later than the ``stored`` ones. Copies of a
+    movement count once.
+    """
+    columns = ["parcel_id", "id", "status_id", "event_timestamp"]
+    moves = stored.select(*columns, F.lit(False).alias("added")).unionByName(
+        added.select(*columns, F.lit(True).alias("added"))
+    )
+    # One shuffle by parcel serves the removal of copies and the counts.
+    moves = moves.repartition("parcel_id").dropDuplicates(["parcel_id", "id"])
+    current = moves.groupBy("parcel_id").agg(
+        F.max_by(
+            F.struct("status_id", "event_timestamp"), F.struct("added", "event_timestamp", "id")
+        ).alias("last"),
+        F.count(F.lit(1)).alias("movements"),
+    )
+    names = statuses.select(F.col("id").alias("status_id"), "status_name")
+    numbers = parcels.select(F.col("id").alias("parcel_id"), "tracking_number")
+    return (
+        current.select("parcel_id", "last.*", "movements")
+        .join(names, "status_id", "left")
+        .join(numbers, "parcel_id", "left")
+        .select(
+            "parcel_id",
+            "tracking_number",
+            "status_name",
+            F.col("event_timestamp").alias("changed_at"),
+            "movements",
+        )
+    )

@@ -37,8 +37,10 @@ def test_tracking_number_forms(spark):
     assert got == [("RR0000000007RU", "RR260203040506RU"), ("RR12345678901RU", "RR251231235959RU")]
 
 
-def test_generated_legs_load_with_expected_rejections(spark):
-    legs = generate.gen_legs(spark)
+def test_generated_legs_load_with_expected_rejections(spark, sf0001):
+    stored = Tables(spark, sf0001).route_legs
+    legs = generate.gen_legs(spark, stored)
+    assert legs.agg(F.min("id")).first()[0] == stored.agg(F.max("id")).first()[0] + 1
     judged = integrity.validate_route_legs(legs)
     counts = {r.bad: r["count"] for r in judged.groupBy(F.col("reason").isNotNull().alias("bad")).count().collect()}
     assert sum(counts.values()) == 10_000
