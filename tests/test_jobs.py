@@ -26,7 +26,8 @@ def test_audit_log_append_and_archive(spark, odd):
     assert moved["moved"] > 0 and moved["moved"] + moved["kept"] == first["appended"]
     assert spark.read.parquet(f"{out}/audit_log").count() == moved["kept"]
     assert jobs.write_change_audit_log(spark, odd, out)["appended"] == 0
-    assert jobs.archive_audit_log(spark, out) == {"moved": 0, "kept": moved["kept"]}
+    assert jobs.archive_audit_log(spark, out) == {**moved, "moved": 0}
+    assert moved["archived"] == moved["moved"]
 
 
 def _with_requests(spark, root: str, part: int) -> str:
