@@ -2,8 +2,9 @@
 
 A neighbour graph starts from vectors that lie side by side along random directions. It is
 refined by comparing the neighbours of each vector with one another, until an audit against
-exact search finds nearly all links. Linked vectors form components; inside them every
-neighbour list is enlarged to all members, so lists that were full lose no link.
+exact search finds nearly all links. Vectors whose lists are full of links may have more, so
+they are compared with their whole label. Linked vectors form components, inside which all
+links are counted.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ DIRECTIONS, RUN = 4, 128
 #: Refinement ends when the audited vectors have this share of their links, or after so
 #: many rounds.
 RECALL, ROUNDS = 0.98, 8
-#: Vectors that are audited, and members of a component that meet in one task.
+#: Vectors that are audited, and vectors of a label or component in one block.
 AUDITED, BLOCK = 200, 1024
 
 
@@ -128,11 +129,68 @@ def _exact(vectors: DataFrame, cosine: float) -> DataFrame:
     return vectors.select("id", "label", "vector").mapInArrow(search, "a long, b long")
 
 
+def _full(links: DataFrame) -> DataFrame:
+    """Vectors (``id``) whose lists hold nothing but links."""
+    return links.groupBy(F.col("a").alias("id")).count().filter(F.col("count") >= NEIGHBOURS).select("id")
+
+
+def _connected(close: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Number the groups that links between rows and columns form.
+
+    Returns the group of each row and of each column, -1 without links, and the first row of
+    each group.
+    """
+    rows, columns, firsts = np.full(close.shape[0], -1), np.full(close.shape[1], -1), []
+    for first in np.flatnonzero(close.any(axis=1)):
+        if rows[first] >= 0:
+            continue
+        new = np.array([first])
+        while len(new):
+            rows[new] = len(firsts)
+            reached = np.flatnonzero(close[new].any(axis=0) & (columns < 0))
+            columns[reached] = len(firsts)
+            new = np.flatnonzero(close[:, reached].any(axis=1) & (rows < 0))
+        firsts.append(first)
+    return rows, columns, np.array(firsts, int)
+
+
+def _search(vectors: DataFrame, asked: DataFrame, cosine: float) -> DataFrame:
+    """Compare the vectors ``asked`` (``id``) with their whole label, in pairs of blocks.
+
+    Returns pairs ``a``, ``b`` that connect what the links connect: at most one for each
+    vector of a pair of blocks, however dense the links are.
+    """
+    asking = vectors.join(asked, "id", "left_semi").select("id", "label", "vector")
+    blocks = F.ceil(F.count("*") / BLOCK).cast("int")
+    sizes = asking.groupBy("label").agg(blocks.alias("rows"))
+    sizes = sizes.join(vectors.groupBy("label").agg(blocks.alias("columns")), "label")
+
+    def dealt(table: DataFrame, own: str, other: str) -> DataFrame:
+        table = table.join(sizes, "label").withColumn("own", F.pmod(F.xxhash64("id"), own).cast("int"))
+        table = table.withColumn("other", F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+        return table.select(
+            "label", F.col("own").alias(own), F.col("other").alias(other), "id", "vector", F.lit(own == "rows").alias("asks")
+        )
+
+    def compare(group: pa.Table) -> pa.Table:
+        ids, asks, unit_rows = np.asarray(group["id"]), np.asarray(group["asks"]), unit(group["vector"].to_pylist())
+        own, other = ids[asks], ids[~asks]
+        close = unit_rows[asks] @ unit_rows[~asks].T >= cosine
+        close &= own[:, None] != other
+        rows, columns, firsts = _connected(close)
+        a, group_of = np.append(own, other), np.append(rows, columns)
+        linked = group_of >= 0
+        return pa.table({"a": a[linked], "b": own[firsts[group_of[linked]]]})
+
+    both = dealt(asking, "rows", "columns").unionByName(dealt(vectors, "columns", "rows"))
+    return both.groupBy("label", "rows", "columns").applyInArrow(compare, "a long, b long").filter("a != b")
+
+
 def neighbour_graph(vectors: DataFrame, cosine: float = COSINE) -> tuple[DataFrame, float]:
-    """The refined neighbour lists (``a``, ``b``, ``cosine``) and their audited recall.
+    """Pairs ``a``, ``b`` that connect all linked vectors, and the audited recall of the lists.
 
-    An audited link counts as found when the list has it, or when the list is full of links
-    and so will be enlarged.
+    The recall is that of the links between vectors whose lists have room left. All others
+    are found by comparing the vectors with full lists with their whole label.
     """
     edges = None
     for i in range(DIRECTIONS):
@@ -144,13 +202,13 @@ def neighbour_graph(vectors: DataFrame, cosine: float = COSINE) -> tuple[DataFra
     for done in range(1, ROUNDS + 1):
         edges = _refine(edges, vectors)
         links = edges.filter(F.col("cosine") >= cosine)
-        full = links.groupBy("a").count().filter(F.col("count") >= NEIGHBOURS).select("a")
-        missed = exact.join(links, ["a", "b"], "left_anti").join(full, "a", "left_anti").count()
-        total = exact.count()
+        full = stored(_full(links), "full")
+        listed = exact.join(full, exact.a == full.id, "left_anti").join(full, exact.b == full.id, "left_anti")
+        total, missed = listed.count(), listed.join(links, ["a", "b"], "left_anti").count()
         recall = 1 - missed / total if total else 1.0
         if done > 2 and recall >= RECALL:
             break
-    return edges, recall
+    return links.select("a", "b").unionByName(_search(vectors, full, cosine)), recall
 
 
 def _count_links(vectors: DataFrame, groups: DataFrame, cosine: float) -> DataFrame:
@@ -204,8 +262,8 @@ def similar_vectors(embeddings: DataFrame, cosine: float = COSINE) -> DataFrame:
         _prepare, f"id long, label long, vector binary, copies long, {places}"
     )
     vectors = stored(vectors, "vectors")
-    edges, _ = neighbour_graph(vectors, cosine)
-    groups = components(edges.filter(F.col("cosine") >= cosine)).withColumnRenamed("node", "id")
+    links, _ = neighbour_graph(vectors, cosine)
+    groups = components(links).withColumnRenamed("node", "id")
     links = _count_links(vectors, groups, cosine)
 
     found = classes.join(groups, "id", "left").join(links, "id", "left")

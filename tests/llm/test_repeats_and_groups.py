@@ -117,6 +117,18 @@ def test_similar_vectors(spark):
         assert all(found[i].component_id == found[j].component_id for j in own)
 
 
+def test_dense_groups_that_touch_are_one(spark):
+    """The link between two groups counts although both its ends have many closer neighbours."""
+    angles = [i * 1e-4 for i in range(20)] + [0.3766 + i * 1e-4 for i in range(20)]
+    table = [(i, [float(np.cos(x)), float(np.sin(x))], 0) for i, x in enumerate(angles)]
+    near = [sum(np.cos(x - y) >= 0.93 for y in angles) - 1 for x in angles]
+    assert 19 in near and max(near) > 19
+    frame = spark.createDataFrame(table, "vec_id long, embedding array<double>, label int")
+    found = sorted(embeddings.similar_vectors(frame).collect())
+    assert [r.n_links for r in found] == near
+    assert {r.component_id for r in found} == {0}
+
+
 def test_empty_tables(documents, spark):
     none = documents([]).limit(0)
     assert repeats.remove_repeated_words(none).count() == 0
