@@ -3,7 +3,7 @@
 A neighbour graph starts from vectors that lie side by side along random directions. It is
 refined by comparing the neighbours of each vector with one another, until an audit against
 exact search finds nearly all links. Vectors whose lists are full of links may have more, so
-they are compared with their whole label. Linked vectors form components, inside which all
+they are compared with their whole label, and so are all vectors if the audit fails. Linked vectors form components, inside which all
 links are counted.
 """
 
@@ -25,11 +25,13 @@ COSINE = 0.93
 NEIGHBOURS = 8
 #: Random directions, and vectors compared with one another along each.
 DIRECTIONS, RUN = 4, 128
-#: Refinement ends when the audited vectors have this share of their links, or after so
-#: many rounds.
+#: Refinement ends when the audited vectors have this share of their links. After so many
+#: rounds without it, all vectors are compared.
 RECALL, ROUNDS = 0.98, 8
+#: Audited links without which the audit proves nothing.
+PROOF = 50
 #: Vectors that are audited, and vectors of a label or component in one block.
-AUDITED, BLOCK = 200, 1024
+AUDITED, BLOCK = 2000, 1024
 
 
 def unit(binary: list[bytes]) -> np.ndarray:
@@ -124,9 +126,10 @@ def _exact(vectors: DataFrame, cosine: float) -> DataFrame:
             close = unit([q[2] for q in queries]) @ own.T >= cosine
             close &= (their[:, None] == labels) & (asking[:, None] != ids)
             a, b = np.nonzero(close)
-            yield pa.RecordBatch.from_arrays([pa.array(asking[a]), pa.array(ids[b])], names=["a", "b"])
+            columns = [pa.array(x) for x in (asking[a], ids[b], labels[b])]
+            yield pa.RecordBatch.from_arrays(columns, names=["a", "b", "label"])
 
-    return vectors.select("id", "label", "vector").mapInArrow(search, "a long, b long")
+    return vectors.select("id", "label", "vector").mapInArrow(search, "a long, b long, label long")
 
 
 def _full(links: DataFrame) -> DataFrame:
@@ -186,11 +189,12 @@ def _search(vectors: DataFrame, asked: DataFrame, cosine: float) -> DataFrame:
     return both.groupBy("label", "rows", "columns").applyInArrow(compare, "a long, b long").filter("a != b")
 
 
-def neighbour_graph(vectors: DataFrame, cosine: float = COSINE) -> tuple[DataFrame, float]:
-    """Pairs ``a``, ``b`` that connect all linked vectors, and the audited recall of the lists.
+def neighbour_graph(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
+    """Pairs ``a``, ``b`` that connect linked vectors.
 
-    The recall is that of the links between vectors whose lists have room left. All others
-    are found by comparing the vectors with full lists with their whole label.
+    Vectors with full lists are compared with their whole label. The links between all others
+    are audited in every label; labels that miss the recall, or have too few audited links to
+    tell, are compared as a whole.
     """
     edges = None
     for i in range(DIRECTIONS):
@@ -198,17 +202,19 @@ def neighbour_graph(vectors: DataFrame, cosine: float = COSINE) -> tuple[DataFra
         found = lined.select("id", "label", "vector").mapInArrow(_neighbouring, "a long, b long, cosine double")
         edges = found if edges is None else edges.union(found)
     edges = stored(_closest(edges), "neighbours")
-    exact, recall = stored(_exact(vectors, cosine), "audit"), 0.0
+    exact = stored(_exact(vectors, cosine), "audit")
     for done in range(1, ROUNDS + 1):
         edges = _refine(edges, vectors)
-        links = edges.filter(F.col("cosine") >= cosine)
+        links = edges.filter(F.col("cosine") >= cosine).select("a", "b")
         full = stored(_full(links), "full")
         listed = exact.join(full, exact.a == full.id, "left_anti").join(full, exact.b == full.id, "left_anti")
-        total, missed = listed.count(), listed.join(links, ["a", "b"], "left_anti").count()
-        recall = 1 - missed / total if total else 1.0
-        if done > 2 and recall >= RECALL:
+        audit = listed.join(links.withColumn("found", F.lit(1)), ["a", "b"], "left").groupBy("label")
+        audit = stored(audit.agg(F.count("*").alias("total"), F.count("found").alias("found")), "recall")
+        proven = audit.filter((F.col("total") >= PROOF) & (F.col("found") >= RECALL * F.col("total")))
+        if done > 2 and proven.count() == audit.filter(F.col("total") >= PROOF).count():
             break
-    return links.select("a", "b").unionByName(_search(vectors, full, cosine)), recall
+    unsure = vectors.join(proven, "label", "left_anti").select("id")
+    return links.unionByName(_search(vectors, full.union(unsure), cosine))
 
 
 def _count_links(vectors: DataFrame, groups: DataFrame, cosine: float) -> DataFrame:
@@ -262,7 +268,7 @@ def similar_vectors(embeddings: DataFrame, cosine: float = COSINE) -> DataFrame:
         _prepare, f"id long, label long, vector binary, copies long, {places}"
     )
     vectors = stored(vectors, "vectors")
-    links, _ = neighbour_graph(vectors, cosine)
+    links = neighbour_graph(vectors, cosine)
     groups = components(links).withColumnRenamed("node", "id")
     links = _count_links(vectors, groups, cosine)
 

@@ -129,6 +129,19 @@ def test_dense_groups_that_touch_are_one(spark):
     assert {r.component_id for r in found} == {0}
 
 
+def test_isolated_pairs_are_found_without_a_good_graph(spark, monkeypatch):
+    """Pairs are linked even if the neighbour lists start from hardly any comparison."""
+    monkeypatch.setattr(embeddings, "RUN", 2)
+    monkeypatch.setattr(embeddings, "ROUNDS", 1)
+    rng = np.random.default_rng(8)
+    ones = rng.normal(size=(150, 32))
+    rows = [*ones, *(ones + rng.normal(size=ones.shape) * 0.1)]
+    table = [(i, x.tolist(), 0) for i, x in enumerate(rows)]
+    frame = spark.createDataFrame(table, "vec_id long, embedding array<double>, label int")
+    found = sorted(embeddings.similar_vectors(frame).collect())
+    assert [(r.n_links, r.component_id) for r in found] == [(1, i % 150) for i in range(300)]
+
+
 def test_empty_tables(documents, spark):
     none = documents([]).limit(0)
     assert repeats.remove_repeated_words(none).count() == 0
