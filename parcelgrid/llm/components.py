@@ -2,12 +2,33 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcelgrid.llm.storage import stored
 
 
+def connected(close: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Number the groups that links between rows and columns form.
+
+    Returns the group of each row and of each column, -1 without links, and the first row of
+    each group.
+    """
+    rows, columns, firsts = np.full(close.shape[0], -1), np.full(close.shape[1], -1), []
+    for first in np.flatnonzero(close.any(axis=1)):
+        if rows[first] >= 0:
+            continue
+        new = np.array([first])
+        while len(new):
+            rows[new] = len(firsts)
+            reached = np.flatnonzero(close[new].any(axis=0) & (columns < 0))
+            columns[reached] = len(firsts)
+            new = np.flatnonzero(close[:, reached].any(axis=1) & (rows < 0))
+        firsts.append(first)
+    return rows, columns, np.array(firsts, int)
+
+
 def _least(edges: DataFrame) -> DataFrame:
     return edges.groupBy("node").agg(F.min("other").alias("least"))
 

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from parcelgrid.llm.components import components
+from parcelgrid.llm.components import components, connected
 from parcelgrid.llm.storage import stored
 
 #: Vectors of one label are linked from this cosine on.
@@ -137,26 +137,6 @@ def _full(links: DataFrame) -> DataFrame:
     return links.groupBy(F.col("a").alias("id")).count().filter(F.col("count") >= NEIGHBOURS).select("id")
 
 
-def _connected(close: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Number the groups that links between rows and columns form.
-
-    Returns the group of each row and of each column, -1 without links, and the first row of
-    each group.
-    """
-    rows, columns, firsts = np.full(close.shape[0], -1), np.full(close.shape[1], -1), []
-    for first in np.flatnonzero(close.any(axis=1)):
-        if rows[first] >= 0:
-            continue
-        new = np.array([first])
-        while len(new):
-            rows[new] = len(firsts)
-            reached = np.flatnonzero(close[new].any(axis=0) & (columns < 0))
-            columns[reached] = len(firsts)
-            new = np.flatnonzero(close[:, reached].any(axis=1) & (rows < 0))
-        firsts.append(first)
-    return rows, columns, np.array(firsts, int)
-
-
 def _search(vectors: DataFrame, asked: DataFrame, cosine: float) -> DataFrame:
     """Compare the vectors ``asked`` (``id``) with their whole label, in pairs of blocks.
 
@@ -180,7 +160,7 @@ def _search(vectors: DataFrame, asked: DataFrame, cosine: float) -> DataFrame:
         own, other = ids[asks], ids[~asks]
         close = unit_rows[asks] @ unit_rows[~asks].T >= cosine
         close &= own[:, None] != other
-        rows, columns, firsts = _connected(close)
+        rows, columns, firsts = connected(close)
         a, group_of = np.append(own, other), np.append(rows, columns)
         linked = group_of >= 0
         return pa.table({"a": a[linked], "b": own[firsts[group_of[linked]]]})

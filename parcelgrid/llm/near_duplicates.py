@@ -3,8 +3,9 @@
 One hash function deals the word shingles of a document into bins and keeps the smallest
 value of each. Empty bins borrow from full ones, each by its own sequence of choices, so
 short documents get full signatures too. Documents that agree in all bins of a band share a
-bucket. In each bucket the members are paired with a few hubs only, and pairs are confirmed
-on their full shingle sets.
+bucket. In each bucket the members are first paired with a few hubs, and pairs are confirmed
+on their full shingle sets. Where that leaves members of a bucket in different groups, all its
+members are compared with one another.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ from parcelgrid.llm.arrays import (
     text_slices,
     words,
 )
-from parcelgrid.llm.components import components
+from parcelgrid.llm.components import components, connected
 from parcelgrid.llm.storage import stored
 
 SHINGLE_WORDS = 5
@@ -35,6 +36,8 @@ PERCENT = 75
 BINS, BAND_BINS = 128, 4
 #: Members of a bucket are paired with its hubs, the members that share most buckets.
 HUBS = 6
+#: Members of a bucket in one block when all are compared, and shingles counted at a time.
+BLOCK, COUNTED = 256, 8192
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, size: int) -> list[np.ndarray]:
@@ -141,11 +144,15 @@ def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 
-def _candidates(signed: DataFrame) -> DataFrame:
-    """Pairs ``a`` < ``b`` of documents that share a bucket of which one is a hub."""
+def _members(signed: DataFrame) -> DataFrame:
+    """Documents of each bucket that has several, with its ``size``."""
     members = signed.select("doc_id", F.explode("buckets").alias("bucket"))
     shared = members.groupBy("bucket").agg(F.count("*").alias("size")).filter("size > 1")
-    members = stored(members.join(shared, "bucket"), "buckets")
+    return stored(members.join(shared, "bucket"), "buckets")
+
+
+def _candidates(members: DataFrame) -> DataFrame:
+    """Pairs ``a`` < ``b`` of documents that share a bucket of which one is a hub."""
     fame = members.groupBy("doc_id").agg(F.sum("size").alias("fame"))
     rank = F.row_number().over(Window.partitionBy("bucket").orderBy(F.desc("fame"), "doc_id"))
     hubs = members.join(fame, "doc_id").withColumn("rank", rank).filter(F.col("rank") <= HUBS)
@@ -154,6 +161,54 @@ def _candidates(signed: DataFrame) -> DataFrame:
     return pairs.select(F.least("doc_id", "hub").alias("a"), F.greatest("doc_id", "hub").alias("b")).distinct()
 
 
+def _shared_shingles(sets: list[np.ndarray]) -> np.ndarray:
+    """How many shingles each two sets have in common."""
+    _, which, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    column = np.cumsum(count > 1) - 1
+    owner, which = owner[count[which] > 1], column[which[count[which] > 1]]
+    order = np.argsort(which, kind="stable")
+    owner, which = owner[order], which[order]
+    both = np.zeros((len(sets), len(sets)))
+    for first in range(0, int(which[-1]) + 1 if len(which) else 0, COUNTED):
+        a, b = np.searchsorted(which, [first, first + COUNTED])
+        holds = np.zeros((len(sets), min(COUNTED, int(which[-1]) + 1 - first)), np.float32)
+        holds[owner[a:b], which[a:b] - first] = 1
+        both += holds @ holds.T
+    return both
+
+
+def _compare_all(group: pa.Table) -> pa.Table:
+    """Pairs that connect all similar documents of one or two blocks of a bucket."""
+    sets = [np.frombuffer(x.as_py(), np.uint64) for x in group["shingles"]]
+    sizes, both = np.array([len(s) for s in sets]), _shared_shingles(sets)
+    close = 100 * both >= PERCENT * (sizes[:, None] + sizes - both)
+    np.fill_diagonal(close, False)
+    rows, _, firsts = connected(close)
+    linked = np.flatnonzero(rows >= 0)
+    partner = np.where(firsts[rows[linked]] == linked, close[linked].argmax(axis=1), firsts[rows[linked]])
+    return pa.table({"a": group["doc_id"].take(pa.array(linked)), "b": group["doc_id"].take(pa.array(partner))})
+
+
+def _open_buckets(members: DataFrame, links: DataFrame) -> DataFrame:
+    """Members of the buckets where pairs without a hub lie in different groups so far."""
+    groups = components(links).withColumnRenamed("node", "doc_id")
+    large = members.filter(F.col("size") > HUBS + 1).join(groups, "doc_id", "left")
+    group = F.coalesce("component", "doc_id")
+    apart = large.groupBy("bucket").agg(F.min(group).alias("low"), F.max(group).alias("high")).filter("low != high")
+    return stored(members.join(apart.select("bucket"), "bucket"), "open-buckets")
+
+
+def _links_within(members: DataFrame, sets: DataFrame, kind: str) -> DataFrame:
+    """Compare all members of each bucket, in pairs of blocks."""
+    blocks = F.ceil(F.col("size") / BLOCK).cast("int")
+    dealt = members.withColumn("own", F.pmod(F.xxhash64("doc_id"), blocks).cast("int"))
+    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+    dealt = dealt.select("doc_id", "bucket", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
+    grouped = dealt.join(sets, "doc_id").groupBy("bucket", "low", "high")
+    return grouped.applyInArrow(_compare_all, f"a {kind}, b {kind}").distinct()
+
+
 def _side(table: DataFrame, key: str, column: str) -> DataFrame:
     return table.select(F.col("doc_id").alias(key), F.col(column).alias(f"{column}_{key}"))
 
@@ -181,7 +236,8 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     firsts = named.join(classes.withColumnRenamed("first", "doc_id"), [*keys, "doc_id"])
     firsts = firsts.dropDuplicates(["doc_id", *keys])
 
-    pairs = _candidates(firsts)
+    members = _members(firsts)
+    pairs = _candidates(members)
     sketches = firsts.dropDuplicates(["doc_id"])
     pairs = pairs.join(_side(sketches, "a", "sketch"), "a").join(
         _side(sketches, "b", "sketch").join(_side(sketches, "b", "n_shingles"), "b"), "b"
@@ -195,6 +251,12 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     sets = stored(sets.dropDuplicates(["doc_id"]), "shingles")
     checked = pairs.join(_side(sets, "b", "shingles"), "b").join(_side(sets, "a", "shingles"), "a")
     links = checked.select("a", "b", "shingles_a", "shingles_b").mapInArrow(_confirm, f"a {kind}, b {kind}")
+    links = stored(links, "similar")
+
+    members = _open_buckets(members, links)
+    sets = texts.join(members.select("doc_id").distinct(), "doc_id", "left_semi")
+    sets = sets.mapInArrow(_sets, f"doc_id {kind}, shingles binary").dropDuplicates(["doc_id"])
+    links = links.unionByName(_links_within(members, sets, kind))
 
     copies = named.join(classes, keys).filter("doc_id != first")
     copies = copies.select(F.col("doc_id").alias("a"), F.col("first").alias("b"))

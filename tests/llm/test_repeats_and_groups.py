@@ -93,6 +93,16 @@ def test_near_duplicates(documents):
     assert sorted(r.doc_id for r in left.collect() if r.doc_id) == [1, 3, 4, 7, 10, 11, 12]
 
 
+def test_near_duplicates_in_a_crowded_bucket(documents):
+    """Pages of one template are 73 % alike, but each has a partner that is 76 % alike."""
+    rows = []
+    for i in range(40):
+        page = " ".join([f"t{k}" for k in range(1000)] + [f"p{i}-{k}" for k in range(20)])
+        rows += [(j, " ".join([page, *(f"own{j}-{k}" for k in range(160))])) for j in (i, 100 + i)]
+    found = near_duplicates.near_duplicates(documents(rows)).collect()
+    assert {r.doc_id: r.component_id for r in found} == {i: i % 100 for i, _ in rows}
+
+
 def test_components_of_a_path_and_a_star(spark):
     links = [(i, i + 1) for i in range(100, 160)] + [(7, i) for i in range(8, 60)] + [(3, 3), (None, 4)]
     found = {r.node: r.component for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
