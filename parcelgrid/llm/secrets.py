@@ -28,6 +28,8 @@ REDACTED = "[REDACTED]"
 ISSUED = r"^(AKIA|ASIA|ghp_|gho_|github_pat_|glpat-|xox[abp]-|sk_live_|sk-|AIza|npm_)"
 #: A credential word and an assignment right before the finding.
 ASSIGNED = r"(?i)(pass(word|wd)?|secret|token|api_?key|credential|auth)[\"']?\s*(=|:|:=)\s*[\"']?$"
+#: Names, types and calls, if they stand without quotes.
+REFERENCE = r"^[A-Za-z_.]*[a-z][A-Za-z_.]*$|[(){}<>$\[\]]"
 CREDENTIAL_WORD = r"(?i)(pass(word|wd)?|secret|token|key|credential|auth|bearer|login)"
 HARMLESS_WORD = r"(?i)(sha-?\d*|md5|commit|checksum|digest|hash|uuid|version|isbn|order|card)"
 TEST_PATH = r"(?i)(test|example|sample|fixture|mock|docs?/)"
@@ -42,27 +44,41 @@ DICTIONARY = (
 FEATURES = [
     "length", "transitions", "digits", "capitals", "variety", "covered",
     "in_test", "word_before", "assigned", "harmless_before", "quoted", "word_after",
+    "credential_assigned", "reference",
 ]
 
 
+def _occurrences(pattern: str, group: int):
+    """Every match of a group that ends the pattern, with its character position from 1."""
+    whole, values = (F.regexp_extract_all("text", F.lit(pattern), F.lit(i)) for i in (0, group))
+    steps = F.zip_with(F.split("text", pattern), whole, lambda gap, own: F.length(gap) + F.length(own))
+    ends = F.aggregate(
+        steps,
+        F.array().cast("array<int>"),
+        lambda done, step: F.array_append(done, F.coalesce(F.try_element_at(done, F.lit(-1)), F.lit(0)) + step),
+    )
+    found = F.zip_with(ends, values, lambda end, own: F.struct((end - F.length(own) + 1).alias("at"), own.alias("candidate")))
+    return F.filter(found, lambda x: x["candidate"].isNotNull())
+
+
 def find_candidates(documents: DataFrame, path: str | None = None) -> DataFrame:
-    """Every distinct candidate of each document with the text around its first occurrence.
+    """Every occurrence of a candidate in each document with the text around it.
 
     Returns ``doc_id``, ``path``, ``candidate``, ``at`` (character position from 1),
     ``before`` and ``after``. ``path`` names the column that tells where a document comes
     from. Null and empty texts have no candidates.
     """
     where = F.col(path).cast("string") if path else F.lit("")
-    found = F.array_distinct(F.regexp_extract_all("text", F.lit(CANDIDATE), F.lit(0)))
+    found = _occurrences(CANDIDATE, 0)
     rows = documents.select("doc_id", where.alias("path"), "text", found.alias("found"))
-    rows = rows.filter(F.size("found") > 0).select("doc_id", "path", "text", F.explode("found").alias("candidate"))
-    at = F.instr("text", F.col("candidate"))
+    rows = rows.filter(F.size("found") > 0).select("doc_id", "path", "text", F.inline("found"))
+    at = F.col("at")
     first = F.greatest(at - CONTEXT, F.lit(1))
     return rows.select(
         "doc_id",
         "path",
         "candidate",
-        at.alias("at"),
+        "at",
         F.substring("text", first, at - first).alias("before"),
         F.substring("text", at + F.length("candidate"), F.lit(CONTEXT)).alias("after"),
     )
@@ -91,14 +107,18 @@ def add_features(findings: DataFrame) -> DataFrame:
         "harmless_before": F.col("before").rlike(HARMLESS_WORD),
         "quoted": F.col("before").rlike(r"[\"']$"),
         "word_after": F.col("after").rlike(CREDENTIAL_WORD),
+        "credential_assigned": F.col("before").rlike(ASSIGNED),
+        "reference": F.col(candidate).rlike(REFERENCE) & ~F.col("before").rlike(r"[\"']$"),
     }
     return findings.withColumns({name: value.cast("double") for name, value in features.items()})
 
 
 def settled():
     """1 for findings that are credentials by form, 0 for plain numbers and words, else null."""
-    secret = F.col("candidate").rlike(ISSUED) | F.col("before").rlike(ASSIGNED)
-    plain = F.col("candidate").rlike("^[0-9-]+$") | F.col("before").rlike(HARMLESS_WORD)
+    assigned, reference = F.col("credential_assigned") == 1, F.col("reference") == 1
+    secret = F.col("candidate").rlike(ISSUED) | (assigned & ~reference)
+    plain = assigned & reference
+    plain |= F.col("candidate").rlike("^[0-9-]+$") | F.col("before").rlike(HARMLESS_WORD)
     plain |= (F.col("covered") > 0.6) | F.col("candidate").rlike("^[A-Za-z/_-]*[0-9]{0,4}$")
     return F.when(secret, 1.0).when(plain, 0.0)
 
@@ -113,8 +133,8 @@ def train(labelled: DataFrame) -> RandomForestClassificationModel | None:
     At most ``TRAINING_FINDINGS`` are used, picked by a hash. Without both labels there is
     nothing to learn and no model.
     """
-    known = labelled.filter("label is not null").select(*FEATURES, "label", "candidate")
-    picked = known.orderBy(F.xxhash64("candidate"), "candidate").limit(TRAINING_FINDINGS)
+    known = labelled.filter("label is not null").select(*FEATURES, "label", "candidate", "doc_id", "at")
+    picked = known.orderBy(F.xxhash64("candidate"), "candidate", "doc_id", "at").limit(TRAINING_FINDINGS)
     picked = stored(picked, "findings")
     if picked.select("label").distinct().count() < 2:
         return None
@@ -156,6 +176,19 @@ def secret_findings(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def _without(text, secret):
+    """Replace a credential: long ones anywhere, others as whole words.
+
+    Plain words and numbers under 8 characters may mean something else in other places, so
+    they are replaced only where they are assigned.
+    """
+    before = F.when(secret.rlike(r"^\w{1,7}$"), r"(?<=[=:][ \t]{0,9}[\"']?)").otherwise("(?<![A-Za-z0-9])")
+    literal = F.replace(secret, F.lit(r"\E"), F.lit(r"\E\\E\Q"))
+    word = F.concat(before, F.lit(r"\Q"), literal, F.lit(r"\E(?![A-Za-z0-9])"))
+    short = F.regexp_replace(text, word, F.lit(REDACTED))
+    return F.when(F.length(secret) < 16, short).otherwise(F.replace(text, secret, F.lit(REDACTED)))
+
+
 def redact(documents: DataFrame, path: str | None = None) -> DataFrame:
     """Replace every credential in ``text`` by a fixed mark and keep all documents.
 
@@ -167,7 +200,7 @@ def redact(documents: DataFrame, path: str | None = None) -> DataFrame:
     secrets = secrets.withColumnRenamed("doc_id", "secret_doc_id")
     joined = documents.join(secrets, F.col("doc_id") == F.col("secret_doc_id"), "left")
     longest = F.expr("array_sort(found_secrets, (a, b) -> length(b) - length(a))")
-    clean = F.aggregate(longest, F.col("text"), lambda text, secret: F.replace(text, secret, F.lit(REDACTED)))
+    clean = F.aggregate(longest, F.col("text"), _without)
     new = {"text": F.when(F.col("found_secrets").isNull(), F.col("text")).otherwise(clean)}
     out = joined.withColumns(new)
     if "n_chars" in documents.columns:
