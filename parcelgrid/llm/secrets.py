@@ -1,6 +1,7 @@
 """Find credentials in texts, with DataFrame functions only.
 
-A wide pattern collects candidates. Findings whose form or assignment settles what they are
+Wide patterns collect candidates: long runs of key characters, and whatever is assigned to a
+credential word. Findings whose form or assignment settles what they are
 label themselves, and a random forest learned from them removes false positives among all
 the others: identifiers, digests, numbers and long words. It looks at length, character
 transitions, dictionary coverage, the path of the document and the neighbouring words.
@@ -18,6 +19,11 @@ from parcelgrid.llm.storage import stored
 
 #: Runs of 16 or more key characters that hold a digit or many capitals.
 CANDIDATE = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]{0,60}[0-9]|[A-Z]{16})[A-Za-z0-9+/_-]{16,}={0,2}"
+#: Any value assigned to a credential word: in quotes, or up to white space without closing signs.
+ASSIGNED_VALUE = (
+    r"(?i)(?:pass(?:word|wd)?|secret|token|api_?key|credential|auth)[\"']?[ \t]*(?::=|=(?!=)|:(?!:))[ \t]*[\"']?"
+    r"((?<=\")[^\"\r\n]+(?=\")|(?<=')[^'\r\n]+(?=')|[^\s\"']\S*?(?=[\"',;.)\]}>]*(?:\s|$)))"
+)
 #: Labelled findings that the forest is trained on, at most.
 TRAINING_FINDINGS = 15_000
 #: Characters before and after a finding that are searched for neighbouring words.
@@ -69,7 +75,7 @@ def find_candidates(documents: DataFrame, path: str | None = None) -> DataFrame:
     from. Null and empty texts have no candidates.
     """
     where = F.col(path).cast("string") if path else F.lit("")
-    found = _occurrences(CANDIDATE, 0)
+    found = F.array_union(_occurrences(CANDIDATE, 0), _occurrences(ASSIGNED_VALUE, 1))
     rows = documents.select("doc_id", where.alias("path"), "text", found.alias("found"))
     rows = rows.filter(F.size("found") > 0).select("doc_id", "path", "text", F.inline("found"))
     at = F.col("at")
