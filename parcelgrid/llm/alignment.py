@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from collections.abc import Iterator
 from functools import cached_property
 from heapq import merge
@@ -32,6 +33,10 @@ from parcelgrid.llm.storage import stored
 from parcelgrid.llm.token_counts import byte_symbols
 
 FIRST_VOCABULARY, SECOND_VOCABULARY = "byte_bpe_50k.json", "piece_bpe_32k.model"
+#: How byte-level models split a text into pieces before they merge.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: Characters of white space in a row that the slower library encodes.
+LONG_GAP = 10_000
 #: Text of one block of documents, which sends each of its pairs once.
 BLOCK_BYTES = 8_000_000
 #: Parts into which pairs are dealt by their second id, and runs that one task merges.
@@ -41,7 +46,9 @@ PARTS, FAN_IN = 128, 512
 class TokenizerPair:
     """Both tokenizers with the bytes of every token; kept by each Python worker.
 
-    The first is a byte-level model of the tokenizers library, the second one of sentencepiece.
+    The first is a byte-level model in the format of the tokenizers library, whose ids are at the
+    same time its merge ranks, so that the faster tiktoken library gives the same ids. The second
+    is a model of sentencepiece.
     """
 
     def __init__(self, models: tuple[str, bytes]):
@@ -49,13 +56,16 @@ class TokenizerPair:
 
     @cached_property
     def first(self):
-        from tokenizers import Tokenizer
+        from tiktoken import Encoding
 
-        # Spark runs one task for each core already.
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        tokenizer = Tokenizer.from_str(self.models[0])
-        tokenizer.encode_special_tokens = True
-        return tokenizer
+        model = json.loads(self.models[0])
+        ids, added = model["model"]["vocab"], {t["id"] for t in model["added_tokens"]}
+        merged = [ids["".join(m.split(" ") if isinstance(m, str) else m)] for m in model["model"]["merges"]]
+        if merged != sorted(merged):
+            raise ValueError("the ids of the vocabulary must follow the order of its merges")
+        tokens = self.token_bytes[0].to_pylist()
+        ranks = {tokens[i]: i for i in ids.values() if i not in added}
+        return Encoding("first", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
 
     @cached_property
     def second(self):
@@ -82,9 +92,22 @@ class TokenizerPair:
         ids = range(max(len(t) for t in self.token_bytes))
         return pa.array([f"{i}{end}" for i in ids for end in (",", "|", ";", "")], pa.large_string())
 
+    @cached_property
+    def first_with_gaps(self):
+        from tokenizers import Tokenizer
+
+        tokenizer = Tokenizer.from_str(self.models[0])
+        tokenizer.encode_special_tokens = True
+        return tokenizer
+
+    def encode_first(self, text: str) -> list[int]:
+        # tiktoken overflows its stack on very long white space.
+        if len(text) > LONG_GAP and re.search(rf"\s{{{LONG_GAP}}}", text):
+            return self.first_with_gaps.encode(text, add_special_tokens=False).ids
+        return self.first.encode_ordinary(text)
+
     def encode(self, texts: list[str]) -> tuple[list[list[int]], list[list[int]]]:
-        first = self.first.encode_batch_fast([" " + t for t in texts], add_special_tokens=False)
-        return [e.ids for e in first], self.second.encode(texts, num_threads=1)
+        return [self.encode_first(" " + t) for t in texts], self.second.encode(texts, num_threads=1)
 
 
 def _flat(ids: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:

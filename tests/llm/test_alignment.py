@@ -12,6 +12,15 @@ TEXTS = [None, "", " ", "plain words, plain words", "x\n\ny\t 12,50 €", "é日
 TEXTS += [f"plain words number {i} and {i * i}" for i in range(40)] + ["plain words, plain words"]
 
 
+def test_first_tokens_equal_the_tokenizers_library():
+    tokenizers = pytest.importorskip("tokenizers")
+    pair = alignment.read_tokenizers()
+    library = tokenizers.Tokenizer.from_str(pair.models[0])
+    library.encode_special_tokens = True
+    for text in [*TEXTS[3:], "x" * 20_000, " " * 1_000_000 + "y", "it's  they'll\x1c 's²½ \u3000\u200b"]:
+        assert pair.encode_first(text) == library.encode(text, add_special_tokens=False).ids
+
+
 def _expected(pair: alignment.TokenizerPair, texts: list[str | None]) -> list[tuple]:
     first, second = (t.to_pylist() for t in pair.token_bytes)
     found, counts = [], Counter()
