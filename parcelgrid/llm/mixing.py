@@ -23,6 +23,8 @@ from parcelgrid.llm.storage import stored
 WORD = r"[^\x20\x09-\x0D]+"
 #: Words of a block, and slots of an output shard.
 BLOCK_WORDS, SHARD_SLOTS = 128, 1024
+#: Slots that one task maps to blocks.
+TASK_SLOTS = 100_000
 #: Rounds of the permutation; each moves about half of the blocks.
 ROUNDS = 24
 #: The range of a draw is divided into at least so many cells, with few sources in each.
@@ -117,6 +119,8 @@ def _fill(sources: DataFrame, shard_slots: int, seed: int) -> DataFrame:
     short = short.select("group_id", "blocks", F.explode(F.sequence("drawn", F.col("quota") - 1)).alias("number"))
     anywhere = F.pmod(F.xxhash64(F.lit(seed), "group_id", "number"), F.lit(-(-slots // shard_slots) or 1))
     every = taken.unionByName(short.withColumn("shard", anywhere))
+    # A few counts make many slots, so the slots are dealt again before the work on each.
+    every = every.repartition(slots // TASK_SLOTS + 1, "group_id", "number")
     turn = F.floor(F.col("number") / F.col("blocks"))
     block = permute(F.col("number") % F.col("blocks"), F.col("blocks"), F.lit(seed), F.col("group_id"), turn)
     return every.select("shard", "group_id", "number", block.alias("block"))
