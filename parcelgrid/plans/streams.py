@@ -8,9 +8,12 @@ its batch twin, so the SQL statements of the batch queries apply unchanged.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 from parcelgrid.plans import audit as audit_plans
 from parcelgrid.plans import lifecycle as lifecycle_plans
@@ -20,7 +23,7 @@ from parcelgrid.sources import schemas
 from parcelgrid.sources.sinks import append_new
 from parcelgrid.sources.tables import Tables
 from parcelgrid.streaming import deletes, logs, movements, status
-from parcelgrid.streaming.common import read_batches, read_stream, run_until_drained, table_glob
+from parcelgrid.streaming.common import finish, read_batches, read_stream, run_until_drained, table_glob
 
 
 def _feed(spark: SparkSession, root: str, name: str, max_files: int | None = None) -> DataFrame:
@@ -92,33 +95,33 @@ def stream_latest_status(spark: SparkSession, root: str, base: str | None = None
 STREAM_LATEST_STATUS_SQL = metrics_plans.LATEST_STATUS_SQL
 
 
+def _run_to_the_end(spark: SparkSession, start: Callable[[str], StreamingQuery], checkpoint: str) -> None:
+    """Run a stream over all that is there, then once more to decide what still waits."""
+    run_until_drained(start(checkpoint))
+    finish(spark, checkpoint)
+    run_until_drained(start(checkpoint))
+
+
 def stream_status_changes(spark: SparkSession, root: str, base: str | None = None) -> DataFrame:
     base = base or scratch_path(spark, "stream-status-changes")
     t = Tables(spark, root)
-    q = status.start_status_changes(
-        _feed(spark, root, "status_requests"),
-        t.parcels,
-        t.parcel_movements,
-        t.parcel_statuses,
-        t.employees,
-        t.route_legs,
-        f"{base}/decisions",
-        f"{base}/checkpoint",
-        movement_sink=f"{base}/movements",
-    )
-    run_until_drained(q)
-    emitted = read_batches(spark, f"{base}/decisions", status.DECISION_SCHEMA)
-    return status.drain_status_changes(
-        spark,
-        t.feed("status_requests"),
-        emitted,
-        t.parcels,
-        t.parcel_movements,
-        t.parcel_statuses,
-        t.employees,
-        t.route_legs,
-        movement_sink=f"{base}/movements",
-    )
+
+    def start(checkpoint: str) -> StreamingQuery:
+        return status.start_status_changes(
+            _feed(spark, root, "status_requests"),
+            t.parcels,
+            t.parcel_movements,
+            t.parcel_statuses,
+            t.employees,
+            t.route_legs,
+            f"{base}/decisions",
+            checkpoint,
+            movement_sink=f"{base}/movements",
+        )
+
+    _run_to_the_end(spark, start, f"{base}/checkpoint")
+    decided = read_batches(spark, f"{base}/decisions", status.DECISION_SCHEMA)
+    return decided.select("request_id", "reason", "parcel_id", "status_id")
 
 
 STREAM_STATUS_CHANGES_SQL = lifecycle_plans.APPLY_STATUS_CHANGES_SQL

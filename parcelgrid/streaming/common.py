@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from parcelgrid.session import RECOMMENDED_CONF
 from parcelgrid.sources.sinks import write_snapshot
 
 
@@ -54,3 +59,52 @@ def read_batches(spark: SparkSession, path: str, schema: StructType) -> DataFram
         if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
             return spark.createDataFrame([], schema)
         raise
+
+
+#: Time of the mark that ends a stream for good.
+END_OF_TIME = "9999-12-31 00:00:00"
+
+
+@contextmanager
+def stateful(spark: SparkSession) -> Iterator[None]:
+    """Start queries with the state store that stateful processors need."""
+    name = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(name)
+    spark.conf.set(name, RECOMMENDED_CONF[name])
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
+def _end_marks(checkpoint: str) -> str:
+    return f"{checkpoint.rstrip('/')}-end"
+
+
+def judged_times(rows: DataFrame, checkpoint: str, lateness: str) -> DataFrame:
+    """Let the times ``ts`` of a stream move its watermark, without losing late rows.
+
+    Spark drops rows whose watermarked time is late before a processor can report them. So one
+    copy of each row moves the watermark and ends there, and the other has no such time. Adds
+    ``ts_us``. The end mark of ``finish`` moves the watermark too.
+    """
+    spark = rows.sparkSession
+    folder = _end_marks(checkpoint)
+    # A stream needs the folder when it starts.
+    write_snapshot(spark.createDataFrame([], "ts timestamp"), f"{folder}/none")
+    ends = spark.readStream.schema("ts timestamp").parquet(f"{folder}/*")
+    none = F.lit(None).cast("timestamp")
+    marked = rows.withColumn("marks", F.array(none, "ts")).unionByName(
+        ends.withColumn("marks", F.array("ts")), allowMissingColumns=True
+    )
+    return (
+        marked.select("*", F.unix_micros("ts").alias("ts_us"), F.explode("marks").alias("mark"))
+        .withWatermark("mark", lateness)
+        .filter(F.col("mark").isNull())
+        .drop("mark", "marks", "ts")
+    )
+
+
+def finish(spark: SparkSession, checkpoint: str) -> None:
+    """Write the end mark of a stopped stream; started once more, it decides all that waits."""
+    write_snapshot(spark.createDataFrame([(END_OF_TIME,)], "ts string").selectExpr("cast(ts as timestamp) ts"), f"{_end_marks(checkpoint)}/end")

@@ -1,44 +1,39 @@
 """Status changes applied continuously from a request stream.
 
-Requests are resolved against the static lookups as they arrive. A request that fails
-a lookup is decided at once (it never changes a parcel's state). Valid requests are
-grouped by parcel into ``applyInPandasWithState``: the state holds the parcel's
-current status and the requests still inside the allowed lateness. When the event-time
-watermark passes a request it is applied in (ts, request_id) order, exactly like the
-batch rule, and emitted. A current status never expires, so a terminal parcel stays
-terminal. A valid request older than the watermark on arrival is reported as
-``late`` and leaves the state unchanged.
-
-``drain_status_changes`` decides what is still buffered when a stream is stopped for
-good: it continues from the emitted decisions with the batch operator.
+Requests are grouped by tracking number into a stateful processor. Its state, one entry for each
+parcel, starts once from the stored parcels and their latest status; after that a micro-batch
+reads and writes only the parcels that its requests name. A request waits in the state until the
+watermark has passed its time, since one from before it may still arrive. A timer then applies the
+waiting requests in (ts, request_id) order, by the same rules as the batch job. A current status
+never expires, so a terminal parcel stays terminal.
+
+A request is ``late``, whatever else is wrong with it, when an earlier micro-batch held a time more
+than the allowed lateness after its own. It changes nothing. Spark keeps watermarks in whole
+milliseconds, so a request that is late by less than one may still be applied in order.
+
+``finish`` ends a stream for good: its end mark moves the watermark past every waiting request.
 """
 
 from __future__ import annotations
 
-import json
 import sys
+from collections.abc import Iterator
 
-import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from parcelgrid.operators import lifecycle
 from parcelgrid.operators.metrics import TERMINAL_STATUSES
 from parcelgrid.session import materialize
-from parcelgrid.streaming.common import read_batches, write_batch
+from parcelgrid.streaming.common import judged_times, read_batches, stateful, write_batch
 
-# The grouped pandas functions below run in Python workers; pickling this module by
-# value lets workers run them even where the package is not installed.
+# The processor runs in Python workers; pickling this module by value lets workers run it even
+# where the package is not installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-DECISION_DDL = (
-    "request_id long, reason string, parcel_id long, status_id int, employee_id long, "
-    "leg_id int, rls_segment_id int, ts_us long"
-)
 DECISION_SCHEMA = StructType(
     [
         StructField("request_id", LongType()),
@@ -51,90 +46,80 @@ DECISION_SCHEMA = StructType(
         StructField("ts_us", LongType()),
     ]
 )
-STATE_SCHEMA = "current int, has_current boolean, pending string"
-
-
-#: Requests without a known parcel keep no state; they are spread over this many
-#: negative keys so no single task receives all of them.
-UNKNOWN_PARCEL_KEYS = 64
-
-#: Batch number of the movements that are written when a stream is stopped for good.
-LAST_BATCH = 2**31 - 1
-
-OUTPUT_COLUMNS = [
-    "request_id", "reason", "parcel_id", "status_id", "employee_id", "leg_id",
-    "rls_segment_id", "ts_us",
-]
-
-
-def _optional(values) -> list:
-    return [None if pd.isna(v) else int(v) for v in values]
-
 
-def _apply_in_order(key, frames, state):
-    terminal = set(TERMINAL_STATUSES)
-    watermark_us = state.getCurrentWatermarkMs() * 1000
-    out: list[tuple] = []
-    if key[0] < 0:
-        # Requests whose lookups failed without a parcel: decided at once, no state.
-        for pdf in frames:
-            for rid, reason, sid, emp, leg, rls, ts in zip(
-                pdf["request_id"].tolist(), pdf["lookup_reason"].tolist(),
-                _optional(pdf["status_id"]), _optional(pdf["employee_id"]),
-                _optional(pdf["leg_id"]), _optional(pdf["rls_segment_id"]),
-                pdf["ts_us"].tolist(), strict=True,
-            ):
-                out.append((rid, reason, None, sid, emp, leg, rls, ts))
-        if out:
-            yield pd.DataFrame(out, columns=OUTPUT_COLUMNS)
-        return
-    if state.exists:
-        current, has_current, pending_text = state.get
-        pending = json.loads(pending_text)
-        seen = True
-    else:
-        current, has_current, pending, seen = None, False, [], False
-    for pdf in frames:
-        if not seen:
-            stored = pdf["stored_status"].iloc[0]
-            if not pd.isna(stored):
-                current, has_current = int(stored), True
-            seen = True
-        rows = zip(
-            pdf["ts_us"].tolist(), pdf["request_id"].tolist(), _optional(pdf["status_id"]),
-            _optional(pdf["employee_id"]), _optional(pdf["leg_id"]),
-            _optional(pdf["rls_segment_id"]), pdf["lookup_reason"].tolist(), strict=True,
-        )
-        for ts, rid, sid, emp, leg, rls, failed in rows:
-            if failed is not None:
-                # A failed lookup never changes the parcel's state.
-                out.append((rid, failed, key[0], sid, emp, leg, rls, ts))
-            elif watermark_us > 0 and ts < watermark_us:
-                # Behind the watermark: requests after it may already be applied.
-                out.append((rid, "late", key[0], sid, emp, leg, rls, ts))
+#: Requests without a tracking number keep no state; they are spread over this many keys, so
+#: that no single task receives all of them.
+KEYS_WITHOUT_NUMBER = 64
+
+
+class StatusJudge(StatefulProcessor):
+    """Judges the requests of one tracking number."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.parcel = handle.getValueState("parcel", "parcel_id long, status_id int")
+        request = "ts_us long, request_id long, status_id int, employee_id long, leg_id int, rls_segment_id int"
+        self.waiting = handle.getListState("waiting", request)
+
+    def handleInitialState(self, key, initialState: Row, timerValues) -> None:
+        self.parcel.update((initialState.parcel_id, initialState.status_id))
+
+    def _wake(self, requests: list[tuple]) -> None:
+        """Set a timer for the moment when the watermark has passed the first request."""
+        self.handle.registerTimer(min(r[0] for r in requests) // 1000 + 1)
+
+    def handleInputRows(self, key, rows: Iterator[Row], timerValues) -> Iterator[Row]:
+        passed = timerValues.getCurrentWatermarkInMs() * 1000
+        parcel = self.parcel.get()
+        parcel_id = parcel[0] if parcel else None
+        new = []
+        for r in rows:
+            if r.request_id is None:  # a parcel registered since the stream started
+                if parcel_id is None:
+                    parcel_id = r.parcel_id
+                    self.parcel.update((parcel_id, None))
+                continue
+            reason = r.lookup_reason if parcel_id is not None else "unknown_parcel"
+            if r.ts_us < passed:
+                reason = "late"
+            request = (r.ts_us, r.request_id, r.status_id, r.employee_id, r.leg_id, r.rls_segment_id)
+            if reason is None:
+                new.append(request)
             else:
-                pending.append([ts, rid, sid, emp, leg, rls])
-    pending.sort(key=lambda p: (p[0], p[1]))
-    split = 0
-    while split < len(pending) and pending[split][0] <= watermark_us:
-        split += 1
-    for ts, rid, sid, emp, leg, rls in pending[:split]:
-        if has_current and current in terminal:
-            reason = "terminal_status"
-        elif has_current and sid == current:
-            reason = "same_status"
+                yield self._decided(request, reason, parcel_id)
+        if new:
+            self.waiting.appendList(new)
+            self._wake(new)
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[Row]:
+        passed = timerValues.getCurrentWatermarkInMs() * 1000
+        waiting = sorted(tuple(r) for r in self.waiting.get())
+        due = [r for r in waiting if r[0] < passed]
+        if not due:
+            return
+        parcel_id, current = self.parcel.get()
+        for request in due:
+            if current in TERMINAL_STATUSES:
+                reason = "terminal_status"
+            elif request[2] == current:
+                reason = "same_status"
+            else:
+                reason, current = None, request[2]
+            yield self._decided(request, reason, parcel_id)
+        self.parcel.update((parcel_id, current))
+        if len(due) < len(waiting):
+            self.waiting.put(waiting[len(due) :])
+            self._wake(waiting[len(due) :])
         else:
-            reason, current, has_current = None, sid, True
-        out.append((rid, reason, key[0], sid, emp, leg, rls, ts))
-    rest = pending[split:]
-    state.update((current if has_current else None, has_current, json.dumps(rest)))
-    if rest:
-        # Fires once the watermark (in ms) reaches the earliest buffered request; a
-        # timeout must lie after the current watermark.
-        due_ms = -(-rest[0][0] // 1000) - 1
-        state.setTimeoutTimestamp(max(due_ms, state.getCurrentWatermarkMs() + 1))
-    if out:
-        yield pd.DataFrame(out, columns=OUTPUT_COLUMNS)
+            self.waiting.clear()
+
+    @staticmethod
+    def _decided(request: tuple, reason: str | None, parcel_id: int | None) -> Row:
+        ts_us, request_id, status_id, employee_id, leg_id, rls_segment_id = request
+        return Row(
+            request_id=request_id, reason=reason, parcel_id=parcel_id, status_id=status_id,
+            employee_id=employee_id, leg_id=leg_id, rls_segment_id=rls_segment_id, ts_us=ts_us,
+        )
 
 
 def write_movements(decided: DataFrame, stored: DataFrame, sink: str, batch_id: int) -> None:
@@ -161,39 +146,31 @@ def start_status_changes(
     checkpoint: str,
     lateness: str = "24 hours",
     movement_sink: str | None = None,
+    registered: DataFrame | None = None,
 ) -> StreamingQuery:
     """Start the stream; decisions are written per micro-batch under ``sink``, and one
     movement for each accepted request under ``movement_sink``.
 
-    Every request goes through one stateful operator keyed by parcel (so the source is
-    read once per micro-batch); requests without a parcel use a few negative keys.
+    ``parcels`` and ``movements`` are read when the stream starts for the first time. Parcels
+    registered later come from ``registered``, a stream with their ``id`` and ``tracking_number``.
     """
-    stored = materialize(lifecycle.current_status(movements))
     last = materialize(movements.agg(F.max("id").alias("id")))
-    deduped = requests.dropDuplicates(["request_id"])
-    resolved = lifecycle.resolve_status_requests(deduped, parcels, statuses, employees, legs)
-    keyed = resolved.withColumn(
-        "_key",
-        F.coalesce(
-            F.col("parcel_id"), -1 - F.pmod(F.col("request_id"), F.lit(UNKNOWN_PARCEL_KEYS))
-        ),
+    stored = parcels.select("tracking_number", F.col("id").alias("parcel_id"))
+    stored = stored.join(lifecycle.current_status(movements), "parcel_id", "left").select(
+        F.col("tracking_number").alias("key"), "parcel_id", F.col("stored_status").cast("int").alias("status_id")
     )
-    # Spark drops rows whose watermarked time is late before the judge can report them. So one
-    # copy of each request moves the watermark and ends there, and the other has no such time.
-    marks = F.explode(F.array(F.lit(None).cast("timestamp"), F.col("ts"))).alias("mark")
-    applied = (
-        keyed.join(stored, "parcel_id", "left")
-        .select("*", F.unix_micros("ts").alias("ts_us"), marks)
-        .withWatermark("mark", lateness)
-        .filter(F.col("mark").isNull())
-        .groupBy("_key")
-        .applyInPandasWithState(
-            _apply_in_order,
-            DECISION_DDL,
-            STATE_SCHEMA,
-            "append",
-            GroupStateTimeout.EventTimeTimeout,
-        )
+    resolved = lifecycle.resolve_status_names(requests.dropDuplicates(["request_id"]), statuses, employees, legs)
+    nobody = F.concat(F.lit("\0"), F.pmod("request_id", F.lit(KEYS_WITHOUT_NUMBER)).cast("string"))
+    keyed = resolved.withColumn("key", F.coalesce("tracking_number", nobody)).drop("tracking_number")
+    if registered is not None:
+        new = registered.select(F.col("tracking_number").alias("key"), F.col("id").alias("parcel_id"))
+        keyed = keyed.unionByName(new, allowMissingColumns=True)
+    else:
+        keyed = keyed.withColumn("parcel_id", F.lit(None).cast("long"))
+    decisions = (
+        judged_times(keyed, checkpoint, lateness)
+        .groupBy("key")
+        .transformWithState(StatusJudge(), DECISION_SCHEMA, "append", "eventTime", stored.groupBy("key"))
     )
 
     def write(decided: DataFrame, batch_id: int) -> None:
@@ -205,53 +182,13 @@ def start_status_changes(
         finally:
             decided.unpersist()
 
-    return (
-        applied.writeStream.foreachBatch(write)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-
-
-def drain_status_changes(
-    spark: SparkSession,
-    requests: DataFrame,
-    emitted: DataFrame,
-    parcels: DataFrame,
-    movements: DataFrame,
-    statuses: DataFrame,
-    employees: DataFrame,
-    legs: DataFrame,
-    movement_sink: str | None = None,
-) -> DataFrame:
-    """All decisions once the stream is stopped for good.
-
-    Requests not emitted were still buffered: they are decided by the batch rule, continuing
-    from each parcel's last accepted emitted status (else its stored status). Their movements
-    go to ``movement_sink`` as its last batch.
-    """
-    decided = emitted.select(
-        "request_id", "reason", "parcel_id", "status_id", F.timestamp_micros("ts_us").alias("ts")
-    )
-    buffered = requests.join(decided.select("request_id"), "request_id", "left_anti")
-    last_emitted = (
-        decided.filter(F.col("reason").isNull())
-        .groupBy("parcel_id")
-        .agg(F.max_by("status_id", F.struct("ts", "request_id")).alias("_emitted"))
-    )
-    current = (
-        lifecycle.current_status(movements)
-        .join(last_emitted, "parcel_id", "full_outer")
-        .select("parcel_id", F.coalesce("_emitted", "stored_status").alias("stored_status"))
-    )
-    tail = lifecycle.apply_status_changes(
-        buffered, parcels, movements, statuses, employees, legs, current=current
-    )
-    cols = ["request_id", "reason", "parcel_id", "status_id"]
-    if movement_sink:
-        tail = materialize(tail)
-        write_movements(tail.withColumn("ts_us", F.unix_micros("ts")), movements, movement_sink, LAST_BATCH)
-    return decided.select(*cols).unionByName(tail.select(*cols))
+    with stateful(requests.sparkSession):
+        return (
+            decisions.writeStream.foreachBatch(write)
+            .option("checkpointLocation", checkpoint)
+            .trigger(availableNow=True)
+            .start()
+        )
 
 
 def tracking_board(

@@ -148,6 +148,8 @@ def model_registration(root: str) -> dict[int, tuple]:
             reason = "missing_phone"
         elif r.login not in employees:
             reason = "unknown_employee"
+        elif any(_none(n) is None for n in (r.sender_last_name, r.sender_first_name, r.recipient_last_name, r.recipient_first_name)):
+            reason = "missing_name"
         elif r.departure_department_id not in depts or r.arrival_department_id not in depts:
             reason = "unknown_department"
         elif leg is None:
