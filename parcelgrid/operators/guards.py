@@ -15,16 +15,17 @@ import sys
 from collections.abc import Iterable, Mapping
 from functools import reduce
 
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelgrid.functions.images import image_text
 from parcelgrid.functions.timeline import MICROS_PER_SECOND, carry_last, micros, trailing_count
 from parcelgrid.session import materialize
 
-# The grouped pandas functions below run in Python workers; pickling this module by
+# The grouped functions below run in Python workers; pickling this module by
 # value lets workers run them even where the package is not installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -36,8 +37,8 @@ GRANTEE_ROLE = "writer"
 DAY_SECONDS = 86_400
 
 
-def issue_grants(requests: DataFrame) -> DataFrame:
-    """Judge grant requests; accepted grants expire ``minutes`` after the request.
+def grant_terms() -> tuple[Column, Column]:
+    """Why a grant request is refused (null if it isn't), and when an accepted grant expires.
 
     Minutes are not bounded: zero or negative minutes give an already expired grant.
     """
@@ -49,6 +50,12 @@ def issue_grants(requests: DataFrame) -> DataFrame:
     expires = F.timestamp_micros(
         micros("ts") + F.col("minutes").cast("long") * F.lit(60 * MICROS_PER_SECOND)
     )
+    return reason, expires
+
+
+def issue_grants(requests: DataFrame) -> DataFrame:
+    """Judge grant requests; accepted grants expire ``minutes`` after the request."""
+    reason, expires = grant_terms()
     return requests.select(
         "event_id",
         "session_id",
@@ -108,27 +115,106 @@ def authorize_deletes(
     )
 
 
-def _fold_statements(limit: int, span_us: int):
-    def fold(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(["t", "statement_id", "solo"], kind="mergesort", na_position="first")
-        window: list[tuple[int, int]] = []
-        keep = []
-        ok = []
-        for i, t, k, fixed in zip(
-            range(len(pdf)), pdf["t"].tolist(), pdf["k"].tolist(), pdf["fixed"].tolist(), strict=True
-        ):
-            window = [(s, n) for s, n in window if s > t - span_us]
-            accept = fixed or k + sum(n for _, n in window) <= limit
-            if accept:
-                window.append((t, k))
-            if not fixed:
-                keep.append(i)
-                ok.append(accept)
-        out = pdf.iloc[keep][["user_name", "statement_id", "solo"]].reset_index(drop=True)
-        out["accepted"] = ok
-        return out
-
-    return fold
+def fold_statements(
+    statements: Iterable[tuple[int, int]], recent: list[tuple[int, int]], limit: int, span_us: int
+) -> tuple[list[bool], list[tuple[int, int]]]:
+    """Apply the rate limit to one user's statements, given as (time, rows) in order.
+
+    ``recent`` holds the accepted statements of the last span before them. Returns whether each
+    statement is accepted, and the accepted ones of the last span up to the last statement.
+    """
+    accepted = []
+    for t, k in statements:
+        recent = [(s, n) for s, n in recent if s > t - span_us]
+        accepted.append(k + sum(n for _, n in recent) <= limit)
+        if accepted[-1]:
+            recent.append((t, k))
+    return accepted, recent
+
+
+#: Accepted statements that can still count, as (time, rows).
+RECENT = "array<struct<t:long,k:long>>"
+#: States from which a stretch is folded before its true one is known.
+GUESSES = 64
+
+
+def _rows(table: pa.Table, *columns: str) -> list[tuple]:
+    """Rows of a group in the order in which the limit takes statements."""
+    order = [("t", "ascending"), ("statement_id", "ascending"), ("solo", "ascending")]
+    at = pc.sort_indices(table, order, null_placement="at_start")
+    return list(zip(*[table[c].take(at).to_pylist() for c in columns], strict=True))
+
+
+def _state(recent: Iterable) -> tuple[tuple[int, int], ...]:
+    return tuple((r["t"], r["k"]) if isinstance(r, dict) else r for r in recent or ())
+
+
+def _stretch_starts(stretches: DataFrame, limit: int, span_us: int, stretch_us: int) -> DataFrame:
+    """The accepted statements that count at the start of each later stretch of a long burst.
+
+    A stretch depends on the one before it, but rarely on how that one began. So every stretch is
+    folded at once from guessed states: those that arise when the limit starts anew somewhere in the
+    two spans before it. The stretches of a burst are then chained, one row for each guess. Where no
+    guess is the true state, the stretch is folded again from that, until all chains are complete.
+    """
+    key = ["user_name", "burst", "stretch"]
+    begin = F.col("burst.t") + (F.col("stretch") + 1) * F.lit(stretch_us)
+    ahead = stretches.filter(F.col("t") >= begin - 2 * span_us).withColumn("stretch", F.col("stretch") + 1)
+    both = stretches.withColumn("own", F.lit(True)).unionByName(ahead.withColumn("own", F.lit(False)))
+    moves = f"user_name string, burst struct<t:long,statement_id:long,solo:long>, stretch long, start {RECENT}, end {RECENT}"
+
+    def counting(recent: Iterable[tuple[int, int]], at: int) -> tuple:
+        return tuple(r for r in recent if r[0] > at - span_us)
+
+    def fold_all(table: pa.Table, starts: Iterable[tuple], rows: list[tuple]) -> pa.Table:
+        last = table["burst"][0].as_py()["t"] + (table["stretch"][0].as_py() + 1) * stretch_us
+        found = [(s, counting(fold_statements(rows, list(s), limit, span_us)[1], last)) for s in starts]
+        kind = pa.list_(pa.struct([("t", pa.int64()), ("k", pa.int64())]))
+        columns = {c: pa.repeat(table[c][0], len(found)) for c in key}
+        for name, states in zip(("start", "end"), zip(*found, strict=True), strict=True):
+            columns[name] = pa.array([[{"t": t, "k": k} for t, k in s] for s in states], kind)
+        return pa.table(columns)
+
+    def guess(table: pa.Table) -> pa.Table:
+        rows = _rows(table, "t", "k", "own")
+        own = [r[:2] for r in rows if r[2]]
+        begin = table["burst"][0].as_py()["t"] + table["stretch"][0].as_py() * stretch_us
+        before = [r[:2] for r in rows if not r[2]]
+        anew = [i for i, r in enumerate(before) if r[0] < begin - span_us]
+        starts = {()}
+        for i in anew[:: len(anew) // GUESSES + 1]:
+            starts.add(counting(fold_statements(before[i:], [], limit, span_us)[1], begin))
+        # The last stretch of a burst has nothing after it.
+        found = fold_all(table, starts, own)
+        return found if own else found[:0]
+
+    def again(table: pa.Table) -> pa.Table:
+        return fold_all(table, [_state(table["start"][0].as_py())], _rows(table, "t", "k"))
+
+    def chain(table: pa.Table) -> pa.Table:
+        ends = {
+            (stretch, _state(start)): end
+            for stretch, start, end in zip(*[table[c].to_pylist() for c in ("stretch", "start", "end")], strict=True)
+        }
+        starts, end, stretch, last = [], [], 0, max(s for s, _ in ends)
+        while end is not None and stretch <= last:
+            state, end = end, ends.get((stretch, _state(end)))
+            starts.append((stretch, state, end is not None))
+            stretch += 1
+        kind = pa.list_(pa.struct([("t", pa.int64()), ("k", pa.int64())]))
+        columns = {c: pa.repeat(table[c][0], len(starts)) for c in key[:2]}
+        stretch_of, state_of, known = zip(*starts, strict=True)
+        return pa.table({**columns, "stretch": stretch_of, "start": pa.array(state_of, kind), "known": known})
+
+    folded = materialize(both.groupBy(*key).applyInArrow(guess, moves))
+    chained = moves.removesuffix(f", end {RECENT}") + ", known boolean"
+    while True:
+        starts = materialize(folded.groupBy(*key[:2]).applyInArrow(chain, chained))
+        unknown = starts.filter(~F.col("known")).drop("known")
+        if unknown.isEmpty():
+            return starts.drop("known")
+        right = stretches.join(unknown, key).groupBy(*key).applyInArrow(again, moves)
+        folded = materialize(folded.unionByName(right))
 
 
 def limit_deletes(
@@ -136,46 +222,35 @@ def limit_deletes(
     limit: int = 5,
     span_seconds: int = 60,
     bucket_seconds: int = 3600,
-    prior: DataFrame | None = None,
+    stretch_seconds: int = 3600,
 ) -> DataFrame:
     """Rate-limit accepted deletes per user: a statement of k rows at time t fails whole
     when k plus the user's accepted rows in ``(t - span, t]`` exceeds ``limit``.
 
     A statement is the rows of one user sharing ``statement_id``; a delete without a
     statement id is a statement of its own. Statements are decided in (ts,
-    statement_id) order. Decisions depend on earlier decisions, so they are a fold.
-    The fold is split at every gap of at least ``span`` between a user's statements
-    (nothing before such a gap can be in a later window), and each burst is folded by a
-    grouped pandas function. Rows are first reduced to one row per statement.
-
-    ``prior`` holds deletes already accepted earlier (user_name, statement_id, ts,
-    event_id), all older than ``deletes``; they use up allowance but are not decided
-    again.
+    statement_id) order. Decisions depend on earlier decisions, so they are a fold over one
+    row per statement. It is split at every gap of at least ``span`` between a user's
+    statements, since nothing before such a gap can count after it. Bursts without such a gap
+    are cut into stretches of ``stretch_seconds`` (at least twice the span), which are folded
+    apart; see ``_stretch_starts``. So a user who never pauses is spread over many tasks.
     """
-    span_us = span_seconds * MICROS_PER_SECOND
+    if stretch_seconds < 2 * span_seconds:
+        raise ValueError("stretch_seconds must be at least twice span_seconds")
+    span_us, stretch_us = span_seconds * MICROS_PER_SECOND, stretch_seconds * MICROS_PER_SECOND
     key = ["user_name", "statement_id", "solo"]
 
     def with_solo(df: DataFrame) -> DataFrame:
         return df.withColumn("solo", F.when(F.col("statement_id").isNull(), F.col("event_id")))
 
-    def statements(df: DataFrame, fixed: bool) -> DataFrame:
-        return with_solo(df).groupBy(*key).agg(
-            micros(F.min("ts")).alias("t"),
-            F.count(F.lit(1)).alias("k"),
-            F.lit(fixed).alias("fixed"),
-        )
-
-    stmts = statements(deletes, False)
-    if prior is not None:
-        stmts = stmts.unionByName(statements(prior, True))
     # One row per statement, read several times below: computed once.
-    stmts = materialize(stmts)
+    stmts = materialize(
+        with_solo(deletes).groupBy(*key).agg(micros(F.min("ts")).alias("t"), F.count(F.lit(1)).alias("k"))
+    )
     # A statement larger than the limit fails whatever came before and uses no
     # allowance, so it is decided here and kept out of the bursts.
-    oversized = stmts.filter(~F.col("fixed") & (F.col("k") > limit)).select(
-        *key, F.lit(False).alias("accepted")
-    )
-    stmts = stmts.filter(F.col("fixed") | (F.col("k") <= limit))
+    oversized = stmts.filter(F.col("k") > limit).select(*key, F.lit(False).alias("accepted"))
+    stmts = stmts.filter(F.col("k") <= limit)
     order = ["t", "statement_id", "solo"]
     bucket = F.floor(F.col("t") / F.lit(bucket_seconds * MICROS_PER_SECOND))
     with_prev = carry_last(
@@ -190,13 +265,28 @@ def limit_deletes(
         ),
     )
     bursts = carry_last(starts, ["user_name"], order, "_start", bucket, "burst")
+    stretch = F.floor((F.col("t") - F.col("burst.t")) / F.lit(stretch_us)).alias("stretch")
+    stretches = materialize(bursts.select(*key, "t", "k", "burst", stretch))
+    place = ["user_name", "burst", "stretch"]
+    later = stretches.filter(F.col("stretch") > 0)
+    if later.isEmpty():
+        started = stretches.withColumn("start", F.lit(None).cast(RECENT))
+    else:
+        long = stretches.join(later.select("user_name", "burst").distinct(), ["user_name", "burst"], "left_semi")
+        started = stretches.join(_stretch_starts(long, limit, span_us, stretch_us), place, "left")
+
+    def decide(table: pa.Table) -> pa.Table:
+        rows = _rows(table, "t", "k", *key)
+        recent = list(_state(table["start"][0].as_py()))
+        accepted, _ = fold_statements([r[:2] for r in rows], recent, limit, span_us)
+        columns = dict(zip(key, zip(*[r[2:] for r in rows], strict=True), strict=True))
+        kinds = (pa.string(), pa.int64(), pa.int64())
+        columns = {c: pa.array(v, kind) for (c, v), kind in zip(columns.items(), kinds, strict=True)}
+        return pa.table({**columns, "accepted": accepted})
+
     decided = (
-        bursts.select(*key, "t", "k", "fixed", "burst")
-        .groupBy("user_name", "burst")
-        .applyInPandas(
-            _fold_statements(limit, span_us),
-            "user_name string, statement_id long, solo long, accepted boolean",
-        )
+        started.groupBy(*place)
+        .applyInArrow(decide, "user_name string, statement_id long, solo long, accepted boolean")
         .unionByName(oversized)
     )
     d = with_solo(deletes)

@@ -129,11 +129,12 @@ STREAM_STATUS_CHANGES_SQL = lifecycle_plans.APPLY_STATUS_CHANGES_SQL
 
 def stream_delete_limit(spark: SparkSession, root: str, base: str | None = None) -> DataFrame:
     base = base or scratch_path(spark, "stream-delete-limit")
-    limiter = deletes.DeleteLimiter(spark, f"{base}/state", f"{base}/decisions")
-    q = deletes.start_delete_limit(_feed(spark, root, "session_events"), limiter, f"{base}/checkpoint")
-    run_until_drained(q)
-    limiter.drain(deletes.last_batch_id(q))
-    return limiter.decisions()
+
+    def start(checkpoint: str) -> StreamingQuery:
+        return deletes.start_delete_limit(_feed(spark, root, "session_events"), f"{base}/decisions", checkpoint)
+
+    _run_to_the_end(spark, start, f"{base}/checkpoint")
+    return read_batches(spark, f"{base}/decisions", deletes.DECISION_SCHEMA)
 
 
 def stream_parcel_tracking(spark: SparkSession, root: str, base: str | None = None) -> DataFrame:

@@ -1,57 +1,34 @@
-"""Parcel deletes judged continuously: grant check, then the per-user rate limit.
+"""Parcel deletes judged continuously: grant check, then the rate limit of each user.
 
-Both rules look only backwards in event time, so the stream applies them in event-time
-order: each micro-batch adds its events to a buffer, and events at or below the
-watermark (latest event time seen minus the allowed lateness) are decided with the
-batch operators, continuing from a small state:
+Two stateful processors follow each other. The first keeps, for each session, its latest accepted
+grant and the events that still wait. Once the watermark has passed an event's time, nothing from
+before it can arrive, and a timer judges the waiting deletes in event-time order. The second keeps
+the accepted deletes of the last limit span of each user; all deletes that the watermark has passed
+reach it together. A micro-batch reads and writes only the sessions and users that it touches.
 
-* the latest accepted grant of every session, and
-* the accepted deletes of the last rate-limit span of every user.
-
-State is written as versioned Parquet tables, one version per micro-batch id, next to
-the decisions of that batch. A replayed batch rewrites the same version and the same
-output folder, and a restart continues from the last version, so nothing is lost or
-repeated. Events older than the watermark on arrival are reported as ``late``.
-``drain`` decides the buffer when the stream is stopped for good.
+An event is late when an earlier micro-batch held a time more than the allowed lateness after its
+own: late deletes are reported as ``late`` and use no allowance, late grants are ignored.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import sys
+from collections.abc import Iterator
+
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
 
 from parcelgrid.functions.timeline import MICROS_PER_SECOND
-from parcelgrid.operators import guards
-from parcelgrid.sources import schemas
-from parcelgrid.streaming.common import read_batches, write_batch
-
-EVENT_COLUMNS = [
-    "event_id", "ts", "kind", "user_name", "session_id", "role_name",
-    "operation", "minutes", "statement_id", "parcel_id",
-]
-PENDING_SCHEMA = T.StructType([f for f in schemas.SESSION_EVENTS.fields if f.name in EVENT_COLUMNS])
-GRANT_SCHEMA = T.StructType(
-    [
-        T.StructField("session_id", T.StringType()),
-        T.StructField("ts", T.TimestampType()),
-        T.StructField("event_id", T.LongType()),
-        T.StructField("operation", T.StringType()),
-        T.StructField("expires_at", T.TimestampType()),
-    ]
-)
-RECENT_SCHEMA = T.StructType(
-    [
-        T.StructField("user_name", T.StringType()),
-        T.StructField("statement_id", T.LongType()),
-        T.StructField("ts", T.TimestampType()),
-        T.StructField("event_id", T.LongType()),
-    ]
-)
-META_SCHEMA = T.StructType(
-    [T.StructField("max_ts_us", T.LongType()), T.StructField("watermark_us", T.LongType())]
-)
+from parcelgrid.operators.guards import DELETE_OPERATION, fold_statements, grant_terms
+from parcelgrid.streaming.common import judged_times, stateful, write_batch
+
+# The processors run in Python workers; pickling this module by value lets workers run them even
+# where the package is not installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 DECISION_SCHEMA = T.StructType(
     [
         T.StructField("event_id", T.LongType()),
@@ -61,141 +38,129 @@ DECISION_SCHEMA = T.StructType(
         T.StructField("reason", T.StringType()),
     ]
 )
-NO_WATERMARK = -(2**62)
-END_OF_TIME = 2**62
-
-
-class DeleteLimiter:
-    """Stateful judge of delete events for ``foreachBatch``."""
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        state_path: str,
-        sink: str,
-        lateness_seconds: int = 72 * 3600,
-        limit: int = 5,
-        span_seconds: int = 60,
-    ):
-        self.spark = spark
-        self.state_path = state_path
-        self.sink = sink
-        self.lateness_us = lateness_seconds * MICROS_PER_SECOND
-        self.limit = limit
-        self.span_seconds = span_seconds
-
-    def _read(self, part: str, version: int, schema: T.StructType) -> DataFrame:
-        if version < 0:
-            return self.spark.createDataFrame([], schema)
-        return read_batches(self.spark, f"{self.state_path}/{part}/batch={version}", schema)
-
-    def _write(self, df: DataFrame, part: str, version: int) -> None:
-        write_batch(df, f"{self.state_path}/{part}", version)
-
-    def step(self, batch: DataFrame, batch_id: int, final: bool = False) -> None:
-        prev = batch_id - 1
-        pending = self._read("pending", prev, PENDING_SCHEMA)
-        grants = self._read("grants", prev, GRANT_SCHEMA)
-        recent = self._read("recent", prev, RECENT_SCHEMA)
-        meta = self._read("meta", prev, META_SCHEMA).first()
-        prev_max = meta["max_ts_us"] if meta else None
-        prev_wm = meta["watermark_us"] if meta else NO_WATERMARK
-
-        new = batch.filter(F.col("kind").isin("grant", "delete")).select(*EVENT_COLUMNS)
-        new = new.cache()
-        batch_max = new.agg(F.max(F.unix_micros("ts"))).first()[0]
-        if batch_max is None and not final and meta is not None:
-            # Nothing arrived and the watermark only moves with new events: no decision
-            # can change, so the state is carried to this batch's version as it is.
-            write_batch(self.spark.createDataFrame([], DECISION_SCHEMA), self.sink, batch_id)
-            self._write(pending, "pending", batch_id)
-            self._write(grants, "grants", batch_id)
-            self._write(recent, "recent", batch_id)
-            self._write(self.spark.createDataFrame([meta], META_SCHEMA), "meta", batch_id)
-            new.unpersist()
+JUDGED = "event_id long, user_name string, statement_id long, ts_us long, reason string"
+
+
+def _judged(event_id: int, user_name: str, statement_id: int | None, ts_us: int, reason: str | None) -> Row:
+    return Row(event_id=event_id, user_name=user_name, statement_id=statement_id, ts_us=ts_us, reason=reason)
+
+
+class GrantJudge(StatefulProcessor):
+    """Judges the deletes of one session by its latest accepted grant."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.grant = handle.getValueState("grant", "operation string, expires_us long")
+        event = "ts_us long, event_id long, operation string, expires_us long, user_name string, statement_id long"
+        self.waiting = handle.getListState("waiting", event)
+
+    def _wake(self, events: list[tuple]) -> None:
+        self.handle.registerTimer(min(e[0] for e in events) // 1000 + 1)
+
+    def handleInputRows(self, key, rows: Iterator[Row], timerValues) -> Iterator[Row]:
+        passed, new = timerValues.getCurrentWatermarkInMs() * 1000, []
+        for r in rows:
+            if r.ts_us >= passed:
+                # Deletes have no operation; all accepted grants have one.
+                new.append((r.ts_us, r.event_id, r.operation, r.expires_us, r.user_name, r.statement_id))
+            elif r.operation is None:
+                yield _judged(r.event_id, r.user_name, r.statement_id, r.ts_us, "late")
+        if new:
+            self.waiting.appendList(new)
+            self._wake(new)
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[Row]:
+        passed = timerValues.getCurrentWatermarkInMs() * 1000
+        waiting = sorted((tuple(r) for r in self.waiting.get()), key=lambda e: e[:2])
+        due = [e for e in waiting if e[0] < passed]
+        if not due:
             return
-        max_ts = max(x for x in (prev_max, batch_max, NO_WATERMARK) if x is not None)
-        watermark = END_OF_TIME if final else max(prev_wm, max_ts - self.lateness_us)
-        late = new.filter(F.unix_micros("ts") <= F.lit(prev_wm))
-        buffered = pending.unionByName(new.filter(F.unix_micros("ts") > F.lit(prev_wm)))
-        ready = buffered.filter(F.unix_micros("ts") <= F.lit(watermark))
-        rest = buffered.filter(F.unix_micros("ts") > F.lit(watermark))
-
-        issued = guards.issue_grants(ready.filter(F.col("kind") == "grant"))
-        known = grants.select(
-            "session_id", "ts", "event_id", "operation", "expires_at",
-            F.lit(None).cast("string").alias("reason"),
-        )
-        all_grants = known.unionByName(
-            issued.select("session_id", "ts", "event_id", "operation", "expires_at", "reason")
-        )
-        authorized = guards.authorize_deletes(ready.filter(F.col("kind") == "delete"), all_grants)
-        limited = guards.limit_deletes(
-            authorized.filter(F.col("reason").isNull()),
-            self.limit,
-            self.span_seconds,
-            prior=recent,
-        )
-        decided = (
-            authorized.join(limited.select("event_id", F.col("reason").alias("_lim")), "event_id", "left")
-            .select(
-                "event_id", "user_name", "statement_id", "ts",
-                F.coalesce("reason", "_lim").alias("reason"),
-            )
-            .unionByName(
-                late.filter(F.col("kind") == "delete").select(
-                    "event_id", "user_name", "statement_id", "ts", F.lit("late").alias("reason")
-                )
-            )
-            .cache()
-        )
-        write_batch(decided, self.sink, batch_id)
-
-        latest = (
-            all_grants.filter(F.col("reason").isNull())
-            .groupBy("session_id")
-            .agg(
-                F.max_by(
-                    F.struct("ts", "event_id", "operation", "expires_at"), F.struct("ts", "event_id")
-                ).alias("g")
-            )
-            .select("session_id", "g.*")
-        )
-        horizon = watermark - self.span_seconds * MICROS_PER_SECOND
-        still_recent = recent.unionByName(
-            decided.filter(F.col("reason").isNull()).select("user_name", "statement_id", "ts", "event_id")
-        ).filter(F.unix_micros("ts") > F.lit(horizon))
-        self._write(rest, "pending", batch_id)
-        self._write(latest, "grants", batch_id)
-        self._write(still_recent, "recent", batch_id)
-        self._write(
-            self.spark.createDataFrame([(max_ts, watermark)], META_SCHEMA), "meta", batch_id
-        )
-        decided.unpersist()
-        new.unpersist()
-
-    def drain(self, last_batch_id: int) -> None:
-        """Decide everything still buffered (the stream is stopped for good)."""
-        empty = self.spark.createDataFrame([], schemas.SESSION_EVENTS)
-        self.step(empty, last_batch_id + 1, final=True)
-
-    def decisions(self) -> DataFrame:
-        return read_batches(self.spark, self.sink, DECISION_SCHEMA).dropDuplicates(["event_id"])
+        before = grant = self.grant.get()
+        for ts_us, event_id, operation, expires_us, user_name, statement_id in due:
+            if operation is not None:
+                grant = (operation, expires_us)
+                continue
+            if grant is None:
+                reason = "no_grant"
+            elif grant[0] != DELETE_OPERATION:
+                reason = "other_operation"
+            else:
+                reason = "expired" if grant[1] < ts_us else None
+            yield _judged(event_id, user_name, statement_id, ts_us, reason)
+        if grant is not before:
+            self.grant.update(tuple(grant))
+        if len(due) < len(waiting):
+            self.waiting.put(waiting[len(due) :])
+            self._wake(waiting[len(due) :])
+        else:
+            self.waiting.clear()
+
+
+class LimitJudge(StatefulProcessor):
+    """Applies the rate limit of one user to deletes that hold a grant."""
+
+    def __init__(self, limit: int, span_us: int):
+        self.limit, self.span_us = limit, span_us
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.recent = handle.getListState("recent", "t long, k int")
+
+    def handleInputRows(self, key, rows: Iterator[Row], timerValues) -> Iterator[Row]:
+        statements: dict[tuple, list[Row]] = {}
+        for r in rows:
+            if r.reason is not None:
+                yield r
+                continue
+            alone = r.statement_id is None
+            order = (r.ts_us, 0 if alone else 1, r.event_id if alone else r.statement_id)
+            statements.setdefault(order, []).append(r)
+        if not statements:
+            return
+        ordered = sorted(statements)
+        recent = [tuple(r) for r in self.recent.get()]
+        accepted, recent = fold_statements([(o[0], len(statements[o])) for o in ordered], recent, self.limit, self.span_us)
+        self.recent.put(recent) if recent else self.recent.clear()
+        for order, fine in zip(ordered, accepted, strict=True):
+            for r in statements[order]:
+                yield _judged(r.event_id, r.user_name, r.statement_id, r.ts_us, None if fine else "rate_limited")
 
 
 def start_delete_limit(
-    events: DataFrame, limiter: DeleteLimiter, checkpoint: str
+    events: DataFrame,
+    sink: str,
+    checkpoint: str,
+    lateness: str = "72 hours",
+    limit: int = 5,
+    span_seconds: int = 60,
 ) -> StreamingQuery:
-    # Without a watermark, late events pass the de-duplication and are reported by the judge.
-    deduped = events.dropDuplicates(["event_id"])
-    return (
-        deduped.writeStream.foreachBatch(limiter.step)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
+    """Start the stream of session ``events``; decisions are written per micro-batch under ``sink``."""
+    refused, expires = grant_terms()
+    is_grant = F.col("kind") == "grant"
+    used = events.filter((F.col("kind") == "delete") | (is_grant & refused.isNull()))
+    # Without a watermark, late events pass the removal of repeats and are reported by the judge.
+    rows = used.dropDuplicates(["event_id"]).select(
+        "session_id",
+        "ts",
+        "event_id",
+        "user_name",
+        "statement_id",
+        F.when(is_grant, F.col("operation")).alias("operation"),
+        F.when(is_grant, F.unix_micros(expires)).alias("expires_us"),
     )
-
-
-def last_batch_id(query: StreamingQuery) -> int:
-    progress = query.recentProgress
-    return max((p["batchId"] for p in progress), default=-1)
+    granted = (
+        judged_times(rows, checkpoint, lateness)
+        .groupBy("session_id")
+        .transformWithState(GrantJudge(), JUDGED, "append", "eventTime")
+    )
+    limiter = LimitJudge(limit, span_seconds * MICROS_PER_SECOND)
+    judged = granted.groupBy("user_name").transformWithState(limiter, JUDGED, "append", "none")
+    decided = judged.select(
+        "event_id", "user_name", "statement_id", F.timestamp_micros("ts_us").alias("ts"), "reason"
+    )
+    with stateful(events.sparkSession):
+        return (
+            decided.writeStream.foreachBatch(lambda df, batch_id: write_batch(df, sink, batch_id))
+            .option("checkpointLocation", checkpoint)
+            .trigger(availableNow=True)
+            .start()
+        )

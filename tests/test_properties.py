@@ -4,7 +4,9 @@ equal one-at-a-time models, and accepted plus rejected rows always partition the
 from __future__ import annotations
 
 import datetime as dt
+import random
 
+import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -43,6 +45,20 @@ def test_rate_limit_equals_sequential_model(spark, rows):
     assert got == want
 
 
+@pytest.mark.parametrize("step", [1.0, 0.05, None])
+def test_user_who_never_pauses_is_folded_in_stretches(spark, step):
+    # Regular deletes keep their rhythm for ever; the others have statements of all sizes.
+    rng, data, second = random.Random(3), [], 0.0
+    while second < 900:
+        at = T0 + dt.timedelta(seconds=second)
+        for _ in range(1 if step else rng.randint(1, 6)):
+            data.append((len(data), at, "delete", "svc.bulk", "s", "writer", None, None, None, None, None, int(second * 100), 1, None))
+        second += step or rng.uniform(0.5, 20)
+    limited = guards.limit_deletes(spark.createDataFrame(data, schemas.SESSION_EVENTS), stretch_seconds=120)
+    want = model_limit([(d[0], d[3], d[11], int(d[1].timestamp() * 1_000_000)) for d in data])
+    assert {r.event_id: r.reason for r in limited.collect()} == want
+
+
 status_rows = st.lists(
     st.tuples(st.integers(1, 3), st.integers(1, 10), st.integers(0, 50)),  # parcel, status, minute
     min_size=1,

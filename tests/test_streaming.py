@@ -9,18 +9,27 @@ from __future__ import annotations
 
 import os
 import tempfile
+from datetime import UTC, datetime, timedelta
 
 import pyarrow.parquet as pq
+import pytest
 from oracle import spark_rows
 from pyspark.sql import functions as F
 
-from parcelgrid.operators import audit
-from parcelgrid.plans import guards as guard_plans
-from parcelgrid.plans import lifecycle as lifecycle_plans
+from parcelgrid.operators import audit, guards, lifecycle
 from parcelgrid.sources import schemas
 from parcelgrid.sources.tables import Tables
 from parcelgrid.streaming import deletes, logs, status
-from parcelgrid.streaming.common import read_batches, read_stream, run_until_drained
+from parcelgrid.streaming.common import finish, read_batches, read_stream, run_until_drained
+
+
+@pytest.fixture(autouse=True)
+def few_state_partitions(spark):
+    """The small feeds need no more, and each partition keeps its own state store."""
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "2")
+    yield
+    spark.conf.set("spark.sql.shuffle.partitions", before)
 
 
 def split_feed(root: str, name: str, parts: int, into: str) -> list[str]:
@@ -70,87 +79,119 @@ def test_change_log_stream_restart(spark, odd):
     assert spark_rows(got) == spark_rows(want)
 
 
-def test_status_change_stream_restart(spark, sf001):
-    t = Tables(spark, sf001)
-    work, inbox, later = staged(sf001, "status_requests")
-    sink, ckpt = f"{work}/decisions", f"{work}/ckpt"
-
-    def run():
-        src = read_stream(spark, inbox, schemas.STATUS_REQUESTS, max_files_per_trigger=1)
-        q = status.start_status_changes(
-            src, t.parcels, t.parcel_movements, t.parcel_statuses, t.employees, t.route_legs, sink, ckpt,
-            movement_sink=f"{work}/movements",
-        )
-        return run_until_drained(q)
-
-    run()
-    release(later, inbox)
-    # A batch that broke off leaves a folder without its end; the restart writes it again.
-    folder = sorted(os.listdir(sink))[-1]
-    broken = f"{sink}/batch={int(folder.split('=')[1]) + 1}"
-    os.mkdir(broken)
-    open(f"{os.path.dirname(broken)}/.parcelgrid_table-{os.path.basename(broken)}", "w").close()
-    run()
-    emitted = read_batches(spark, sink, status.DECISION_SCHEMA)
-    assert emitted.count() > 0
-    got = status.drain_status_changes(
-        spark, t.feed("status_requests"), emitted,
+def late_by(feed, files: list[str], hours: int) -> set[int]:
+    """Rows of the files, delivered one after the other, that are more than ``hours`` behind the
+    greatest time of an earlier file. ``feed`` names the key; the first copy of a row counts."""
+    late, seen, latest = set(), set(), None
+    for path in files:
+        rows = pq.read_table(path).select([feed, "ts"]).to_pylist()
+        for r in rows:
+            if r[feed] not in seen and latest and latest - r["ts"] > timedelta(hours=hours):
+                late.add(r[feed])
+        seen |= {r[feed] for r in rows}
+        latest = max([r["ts"] for r in rows] + [latest] * bool(latest))
+    return late
+
+
+def run_deliveries(spark, root: str, feed: str, start, parts: int = 3) -> list[str]:
+    """Stream a feed in several deliveries, with a restart for each, and end the stream."""
+    work, inbox, later = staged(root, feed, parts)
+    names = sorted([*os.listdir(inbox), *(os.path.basename(f) for f in later)])
+    run_until_drained(start(inbox, work))
+    for path in later:
+        release([path], inbox)
+        run_until_drained(start(inbox, work))
+    finish(spark, f"{work}/ckpt")
+    run_until_drained(start(inbox, work))
+    return [f"{inbox}/{n}" for n in names]
+
+
+def start_status(spark, t: Tables, inbox: str, work: str):
+    return status.start_status_changes(
+        read_stream(spark, inbox, schemas.STATUS_REQUESTS),
         t.parcels, t.parcel_movements, t.parcel_statuses, t.employees, t.route_legs,
-        movement_sink=f"{work}/movements",
+        f"{work}/decisions", f"{work}/ckpt", movement_sink=f"{work}/movements",
     )
-    want = lifecycle_plans.apply_status_changes(spark, sf001)
-    assert spark_rows(got) == spark_rows(want)
-    moves = spark.read.parquet(f"{work}/movements")
-    assert moves.count() == moves.select("id").distinct().count() == want.filter("reason IS NULL").count()
-    assert moves.join(t.parcel_movements, "id", "left_semi").count() == 0
 
 
-def test_status_change_stream_reports_late_requests(spark, odd):
+def test_status_changes_in_several_deliveries(spark, odd):
     # The small odd tables deliver requests far out of time order.
-    t = Tables(spark, odd)
-    work, inbox, later = staged(odd, "status_requests", parts=2)
-    release(later, inbox)
-    src = read_stream(spark, inbox, schemas.STATUS_REQUESTS, max_files_per_trigger=1)
-    run_until_drained(
-        status.start_status_changes(
-            src, t.parcels, t.parcel_movements, t.parcel_statuses, t.employees, t.route_legs,
-            f"{work}/decisions", f"{work}/ckpt",
-        )
-    )
-    emitted = read_batches(spark, f"{work}/decisions", status.DECISION_SCHEMA)
-    assert emitted.filter(F.col("reason") == "late").count() > 0
-    got = status.drain_status_changes(
-        spark, t.feed("status_requests"), emitted,
-        t.parcels, t.parcel_movements, t.parcel_statuses, t.employees, t.route_legs,
-    )
-    assert got.count() == t.feed("status_requests").count()
-    assert got.filter(F.col("reason") == "late").count() > 0
-
-
-def test_delete_limit_stream_restart(spark, sf001):
-    work, inbox, later = staged(sf001, "session_events")
-    limiter = deletes.DeleteLimiter(spark, f"{work}/state", f"{work}/decisions")
-    ckpt = f"{work}/ckpt"
-
-    def run():
-        src = read_stream(spark, inbox, schemas.SESSION_EVENTS, max_files_per_trigger=1)
-        return run_until_drained(deletes.start_delete_limit(src, limiter, ckpt))
-
-    run()
-    release(later, inbox)
-    q = run()
-    limiter.drain(deletes.last_batch_id(q))
-    got = limiter.decisions()
-    want = guard_plans.delete_decisions(spark, sf001)
-    assert spark_rows(got) == spark_rows(want)
-    assert got.filter(F.col("reason") == "rate_limited").count() > 0
+    root, folder = odd, []
+    t = Tables(spark, root)
+
+    def start(inbox: str, work: str):
+        folder[:] = [work]
+        return start_status(spark, t, inbox, work)
+
+    files = run_deliveries(spark, root, "status_requests", start)
+    late = late_by("request_id", files, 24)
+    assert late
+    got = read_batches(spark, f"{folder[0]}/decisions", status.DECISION_SCHEMA).collect()
+    feed = t.feed("status_requests")
+    in_time = feed.filter(~F.col("request_id").isin(*late, -1))
+    static = t.parcels, t.parcel_movements, t.parcel_statuses, t.employees, t.route_legs
+    judged = lifecycle.apply_status_changes(in_time, *static).collect()
+    want = {r.request_id: (r.reason, r.parcel_id, r.status_id) for r in judged}
+    for r in lifecycle.resolve_status_requests(feed, static[0], *static[2:]).collect():
+        want.setdefault(r.request_id, ("late", r.parcel_id, r.status_id))
+    assert len(got) == len(want) == feed.count()
+    assert {r.request_id: (r.reason, r.parcel_id, r.status_id) for r in got} == want
+    moves = spark.read.parquet(f"{folder[0]}/movements")
+    accepted = sum(reason is None for reason, _, _ in want.values())
+    assert moves.count() == moves.select("id").distinct().count() == accepted
+    assert moves.join(t.parcel_movements, "id", "left_semi").count() == 0
 
 
-def test_delete_limit_stream_reports_late_deletes(spark, odd):
-    # The small odd tables deliver events far out of time order.
-    work, inbox, later = staged(odd, "session_events", parts=2)
-    release(later, inbox)
-    limiter = deletes.DeleteLimiter(spark, f"{work}/state", f"{work}/decisions")
-    src = read_stream(spark, inbox, schemas.SESSION_EVENTS, max_files_per_trigger=1)
-    run_until_drained(deletes.start_delete_limit(src, limiter, f"{work}/ckpt"))
-    assert limiter.decisions().filter(F.col("reason") == "late").count() > 0
+def test_deletes_in_several_deliveries(spark, odd):
+    root, folder = odd, []
+
+    def start(inbox: str, work: str):
+        folder[:] = [work]
+        src = read_stream(spark, inbox, schemas.SESSION_EVENTS)
+        return deletes.start_delete_limit(src, f"{work}/decisions", f"{work}/ckpt")
+
+    files = run_deliveries(spark, root, "session_events", start)
+    used = spark.read.parquet(*files).filter("kind IN ('grant', 'delete')")
+    events = used.dropDuplicates(["event_id"])
+    late = late_by("event_id", files, 72)
+    assert late
+    in_time = events.filter(~F.col("event_id").isin(*late, -1))
+    grants = guards.issue_grants(in_time.filter("kind = 'grant'"))
+    judged = guards.authorize_deletes(in_time.filter("kind = 'delete'"), grants)
+    want = {r.event_id: r.reason for r in judged.collect()}
+    limited = guards.limit_deletes(judged.filter("reason IS NULL")).collect()
+    want |= {r.event_id: r.reason for r in limited}
+    want |= {r.event_id: "late" for r in events.filter("kind = 'delete'").collect() if r.event_id in late}
+    got = read_batches(spark, f"{folder[0]}/decisions", deletes.DECISION_SCHEMA).collect()
+    assert len(got) == len(want)
+    assert {r.event_id: r.reason for r in got} == want
+
+
+def test_lateness_starts_beyond_the_allowed_time(spark, sf0001, scratch):
+    t = Tables(spark, sf0001)
+    numbers = [r.tracking_number for r in t.parcels.orderBy("id").limit(2).collect()]
+    login, leg = t.employees.first().login, t.route_legs.first().id
+    newest = datetime(2026, 2, 20, tzinfo=UTC)
+    inbox = f"{scratch}/inbox"
+
+    def deliver(*rows):
+        schema = "request_id long, ts timestamp, tracking_number string, status_name string"
+        df = spark.createDataFrame(rows, schema).select(
+            "*", F.lit("u").alias("user_name"), F.lit("s").alias("session_id"),
+            F.lit(login).alias("login"), F.lit(leg).alias("leg_id"),
+        )
+        df.coalesce(1).write.mode("append").parquet(inbox)
+        run_until_drained(start_status(spark, t, inbox, scratch))
+
+    deliver((1, newest, numbers[0], "lost"))
+    day = timedelta(hours=24)
+    deliver(
+        (2, newest - day, numbers[1], "sorted"),
+        (3, newest - day - timedelta(seconds=1), numbers[1], "sorted"),
+        (4, newest - day - timedelta(seconds=1), "no such parcel", "sorted"),
+    )
+    finish(spark, f"{scratch}/ckpt")
+    run_until_drained(start_status(spark, t, inbox, scratch))
+    got = read_batches(spark, f"{scratch}/decisions", status.DECISION_SCHEMA).collect()
+    reasons = {r.request_id: r.reason for r in got}
+    assert reasons[3] == reasons[4] == "late" and reasons[2] != "late"
