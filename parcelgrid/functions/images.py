@@ -21,6 +21,13 @@ EMPLOYEE_REMOVED_KEYS = ("password_hash",)
 
 IMAGE_TYPE = "map<string,variant>"
 
+#: How rows are written as images.
+JSON_OPTIONS = {
+    "ignoreNullFields": "false",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]",
+}
+
 
 def parse_image(text: Column) -> Column:
     return F.from_json(text, IMAGE_TYPE)

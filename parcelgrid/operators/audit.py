@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from parcelgrid.functions.images import MASK, mask_image
+from parcelgrid.functions.images import JSON_OPTIONS, MASK, mask_image
 from parcelgrid.functions.timeline import MICROS_PER_SECOND, micros
 
 #: Tables whose updates and deletes are logged.
@@ -143,3 +143,39 @@ def call_log(
     return one(registrations, registration_outcomes, REGISTRATION_FUNCTION, REGISTRATION_ARGUMENTS).unionByName(
         one(status_requests, status_outcomes, STATUS_FUNCTION, STATUS_ARGUMENTS)
     )
+
+
+def table_changes(before: DataFrame, after: DataFrame, key: str = "id") -> DataFrame:
+    """Compare two versions of a table: one row per row that was added, removed or changed.
+
+    ``operation`` is INSERT, DELETE or UPDATE; ``changed_columns`` names the columns of an update whose
+    values differ, a null from a value included, in alphabetical order; ``old`` and ``new`` hold both
+    rows. ``key`` must be unique and never null.
+    """
+    columns = sorted(c for c in before.columns if c != key)
+    old = before.select(key, F.struct(*before.columns).alias("old"))
+    both = old.join(after.select(key, F.struct(*before.columns).alias("new")), key, "full_outer")
+    differs = [F.when(~F.col(f"old.{c}").eqNullSafe(F.col(f"new.{c}")), F.lit(c)) for c in columns]
+    changed = F.array_compact(F.array(*differs))
+    operation = (
+        F.when(F.col("old").isNull(), "INSERT").when(F.col("new").isNull(), "DELETE").when(F.size(changed) > 0, "UPDATE")
+    )
+    found = both.select(key, operation.alias("operation"), changed.alias("changed_columns"), "old", "new")
+    return found.filter(F.col("operation").isNotNull()).withColumn(
+        "changed_columns", F.when(F.col("operation") == "UPDATE", F.col("changed_columns"))
+    )
+
+
+def change_images(changes: DataFrame, table_name: str, changed_by: str, change_time: Column, key: str = "id") -> DataFrame:
+    """Audit records of ``table_changes`` with masked images; added rows get none."""
+    table = F.lit(table_name)
+    return changes.filter(F.col("operation") != "INSERT").select(
+        F.lit("app").alias("table_schema"),
+        table.alias("table_name"),
+        F.col(key).cast("string").alias("record_id"),
+        "operation",
+        F.lit(changed_by).alias("changed_by"),
+        change_time.alias("change_time"),
+        mask_image(F.to_json("old", JSON_OPTIONS), table).alias("old_data"),
+        mask_image(F.to_json("new", JSON_OPTIONS), table).alias("new_data"),
+    )

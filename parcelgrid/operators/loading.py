@@ -74,11 +74,13 @@ def stamp_movements(movements: DataFrame, as_of: str = "2026-03-01 00:00:00") ->
 CLIENT_FIELDS = ("last_name", "first_name", "middle_name", "phone", "address")
 
 
-def merge_client_changes(clients: DataFrame, changes: DataFrame) -> DataFrame:
+def merge_client_changes(
+    clients: DataFrame, changes: DataFrame, new_bonus: str | None = "0.00"
+) -> DataFrame:
     """Upsert the client change feed: per client the latest change by (change_time,
     change_id) wins; DELETE removes the client, INSERT or UPDATE sets its fields from
     the new image (a JSON null gives null), adding the client if absent. A reactivation
-    bonus that the image does not name stays as stored, or is zero for a new client.
+    bonus that the image does not name stays as stored, and is ``new_bonus`` for a new client.
 
     The feed is reduced to one row per client before the merge, which is a full outer
     join on the client id.
@@ -105,7 +107,7 @@ def merge_client_changes(clients: DataFrame, changes: DataFrame) -> DataFrame:
         .alias("personal_discount")
     )
     bonus = F.when(changed, image_text(img, "reactivation_bonus_rub").try_cast("decimal(10,2)"))
-    none = F.when(F.col("id").isNull(), F.lit("0.00").cast("decimal(10,2)"))
+    none = F.when(F.col("id").isNull(), F.lit(new_bonus).cast("decimal(10,2)"))
     cols.append(F.coalesce(bonus, F.col("reactivation_bonus_rub"), none).alias("reactivation_bonus_rub"))
     return merged.filter(~F.coalesce(F.col("_c.operation") == "DELETE", F.lit(False))).select(*cols)
 

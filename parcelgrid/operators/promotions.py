@@ -13,18 +13,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from parcelgrid.functions.images import mask_image
+from parcelgrid.functions.images import JSON_OPTIONS, mask_image
 from parcelgrid.functions.periods import Period, utc
 from parcelgrid.operators import metrics
 from parcelgrid.operators.metrics import TERMINAL_STATUSES
 from parcelgrid.session import materialize
 
-JSON_OPTIONS = {
-    "ignoreNullFields": "false",
-    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]",
-    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]",
-}
-
 
 def discount_unpopular_legs(
     legs: DataFrame, parcels: DataFrame, period: Period = Period(), k: int = 3, pct: str = "15"

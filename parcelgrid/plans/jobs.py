@@ -12,6 +12,9 @@ request is decided once.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -294,6 +297,72 @@ def merge_duplicate_clients(
     }
 
 
+def client_upkeep(
+    spark: SparkSession, root: str, out: str, period: Period = Period(), as_of: str = "2026-03-01 00:00:00"
+) -> DataFrame:
+    """Merge the client change feed, merge clients stored twice and set the bonus of those who left,
+    each on what the job before left; write the clients and parcels.
+
+    Every client and parcel that a job removes or changes gets one masked record in
+    ``change_records``. Returns these changes by job.
+    """
+    t = Tables(spark, root)
+    named = F.col("record_id").isNotNull() & (F.col("new_data").isNotNull() | (F.col("operation") == "DELETE"))
+    feed = t.feed("row_changes", (F.col("table_name") == "clients") & named)
+    merged = materialize(loading.merge_client_changes(t.postal_clients, feed, new_bonus=None))
+    duplicates = materialize(lifecycle.duplicate_clients(merged))
+    gone = duplicates.select(F.col("client_id").alias("id"))
+    kept = materialize(merged.join(gone, "id", "left_anti"))
+    parcels = materialize(lifecycle.point_at_kept_clients(t.parcels, duplicates))
+    rewarded = materialize(promotions.reactivation_bonus(kept, partitioned_parcels(parcels), period))
+    steps = [
+        ("merge_client_changes", "clients", t.postal_clients, merged),
+        ("merge_duplicate_clients", "clients", merged, kept),
+        ("merge_duplicate_clients", "parcels", t.parcels, parcels),
+        ("reactivation_bonus", "clients", kept, rewarded),
+    ]
+    changes, records = [], []
+    for job, table, before, after in steps:
+        found = materialize(audit.table_changes(before, after).filter(F.col("operation") != "INSERT"))
+        key = F.concat_ws(":", F.lit(table), F.col("record_id"), F.lit(f"upkeep {job} {as_of}"))
+        records.append(audit.change_images(found, table, job, utc(as_of)).withColumn("record_key", key))
+        changes.append(
+            found.select(
+                F.lit(job).alias("job"), F.lit(table).alias("table_name"), F.col("id").alias("record_id"),
+                "operation", "changed_columns",
+            )
+        )
+    # The records come first: a run that breaks off is repeated from the same stored tables.
+    sinks.append_new(reduce(DataFrame.unionByName, records), _path(out, "change_records"), "record_key")
+    sinks.write_snapshot(rewarded, _path(out, "postal_clients"))
+    sinks.write_snapshot(parcels, _path(out, "parcels"))
+    return reduce(DataFrame.unionByName, changes)
+
+
+def upgrade_table(
+    spark: SparkSession, releases: Sequence[str], out: str, name: str, drop: Sequence[str] = ()
+) -> DataFrame:
+    """Write the table ``name`` with today's columns from folders that several releases wrote.
+
+    Columns that a release did not have yet get their default; all others keep their values, so an
+    upgraded table can be upgraded again. ``drop`` names columns to remove.
+    """
+    tables = [loading.migrate(spark.read.parquet(path), name, drop) for path in releases]
+    sinks.write_snapshot(loading.union_releases(tables), _path(out, name))
+    return spark.read.parquet(_path(out, name))
+
+
+def prune_delete_tracking(spark: SparkSession, out: str, as_of: str) -> dict[str, int]:
+    """Drop rows of the delete tracking log that are older than an hour at ``as_of``."""
+    path = _path(out, "delete_tracking")
+    sinks.finish_rewrite(spark, path)
+    if not sinks.exists(spark, path):
+        return {"kept": 0}
+    kept = guards.prune_tracking(spark.read.parquet(path), utc(as_of))
+    sinks.rewrite(kept, path)
+    return {"kept": spark.read.parquet(path).count()}
+
+
 def guarded_parcel_delete(spark: SparkSession, root: str, out: str) -> dict[str, int]:
     """Run deletes end to end: write parcels and movements without deleted rows, append a
     masked audit record per deleted parcel and the accepted deletes to the tracking log."""
@@ -304,6 +373,7 @@ def guarded_parcel_delete(spark: SparkSession, root: str, out: str) -> dict[str,
             t.feed("session_events", F.col("kind") == "delete"), grants, t.parcels, t.parcel_movements
         )
     )
+    sinks.write_snapshot(judged, _path(out, "delete_judgements"))
     accepted = judged.filter(F.col("reason").isNull())
     _, kept_parcels, kept_moves = integrity.delete_cascade(
         accepted.select("parcel_id"), t.parcels, t.parcel_movements
@@ -322,11 +392,13 @@ def guarded_parcel_delete(spark: SparkSession, root: str, out: str) -> dict[str,
         F.to_json(F.struct(*t.parcels.columns), promotions.JSON_OPTIONS).alias("old_data"),
         F.lit(None).cast("string").alias("new_data"),
     )
+    # The rate limit counts deletes of unknown parcels too.
+    counted = judged.filter(F.col("reason").isNull() | (F.col("reason") == "unknown_parcel"))
     return {
         "deleted": accepted.count(),
         "audited": _append_audit(records, out),
         "tracked": sinks.append_new(
-            accepted.select("event_id", "user_name", "ts"), _path(out, "delete_tracking"), "event_id"
+            counted.select("event_id", "user_name", "ts"), _path(out, "delete_tracking"), "event_id"
         ),
     }
 

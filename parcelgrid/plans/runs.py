@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from parcelgrid.functions.periods import utc_wall_clock
 from parcelgrid.operators import promotions
-from parcelgrid.plans import jobs
+from parcelgrid.plans import jobs, lifecycle
+from parcelgrid.plans import promotions as promotion_plans
 from parcelgrid.session import scratch_path
 from parcelgrid.sources import sinks
 from parcelgrid.sources.tables import Tables
@@ -81,6 +82,89 @@ def monthly_promotions(
     return months.report()
 
 
+def client_upkeep(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Run the client jobs one after another and list every client and parcel that they remove or
+    change, by job."""
+    return jobs.client_upkeep(spark, root, out or scratch_path(spark, "client-upkeep"))
+
+
+CLIENT_COLUMNS = ("address", "first_name", "last_name", "middle_name", "personal_discount", "phone")
+
+
+def _differing(columns: tuple[str, ...]) -> str:
+    names = ", ".join(f"CASE WHEN a.{c} IS DISTINCT FROM b.{c} THEN '{c}' END" for c in columns)
+    return f"list_filter([{names}], lambda c: c IS NOT NULL) AS cols"
+
+
+CLIENT_UPKEEP_SQL = f"""
+WITH feed AS (SELECT * FROM row_changes WHERE table_name = 'clients' AND record_id IS NOT NULL
+                AND (new_data IS NOT NULL OR operation = 'DELETE')),
+m (id, last_name, first_name, middle_name, phone, address, personal_discount) AS (
+  {lifecycle.MERGE_CLIENT_CHANGES_SQL.replace("row_changes", "feed")}),
+merged AS (SELECT m.*, p.reactivation_bonus_rub FROM m LEFT JOIN postal_clients p USING (id)),
+dup AS ({lifecycle.MERGE_DUPLICATE_CLIENTS_SQL.replace("postal_clients", "merged")}),
+moved AS (SELECT p.* REPLACE (coalesce(s.kept_client_id, p.sender_client_id) AS sender_client_id,
+                              coalesce(r.kept_client_id, p.recipient_client_id) AS recipient_client_id)
+          FROM parcels p LEFT JOIN dup s ON s.client_id = p.sender_client_id
+                         LEFT JOIN dup r ON r.client_id = p.recipient_client_id),
+rewarded AS ({promotion_plans.REACTIVATION_BONUS_SQL.replace("parcels", "moved").replace("postal_clients", "merged")})
+SELECT 'merge_client_changes' AS job, 'clients' AS table_name, id AS record_id, 'DELETE' AS operation,
+       CAST(NULL AS VARCHAR[]) AS changed_columns
+FROM postal_clients WHERE id NOT IN (SELECT id FROM merged)
+UNION ALL
+SELECT 'merge_client_changes', 'clients', id, 'UPDATE', cols
+FROM (SELECT id, {_differing(CLIENT_COLUMNS)} FROM postal_clients a JOIN merged b USING (id)) WHERE len(cols) > 0
+UNION ALL
+SELECT 'merge_duplicate_clients', 'clients', client_id, 'DELETE', NULL FROM dup
+UNION ALL
+SELECT 'merge_duplicate_clients', 'parcels', id, 'UPDATE', cols
+FROM (SELECT id, {_differing(("recipient_client_id", "sender_client_id"))} FROM parcels a JOIN moved b USING (id))
+WHERE len(cols) > 0
+UNION ALL
+SELECT 'reactivation_bonus', 'clients', id, 'UPDATE', ['reactivation_bonus_rub']
+FROM merged JOIN rewarded USING (id)
+WHERE merged.reactivation_bonus_rub IS DISTINCT FROM rewarded.reactivation_bonus_rub
+  AND id NOT IN (SELECT client_id FROM dup)
+"""
+
+
+def daily_deletes(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Carry out the guarded parcel deletes and report them by day.
+
+    A day's run takes place at midnight after it. Grants, the rate limit and parcels that are gone
+    look back in time only, so one run over all events gives the same days as one run a day. After
+    each run, the delete tracking log keeps the last hour.
+    """
+    out = out or scratch_path(spark, "daily-deletes")
+    t = Tables(spark, root)
+    jobs.guarded_parcel_delete(spark, root, out)
+    judged = spark.read.parquet(f"{out}/delete_judgements")
+    wall_clock = utc_wall_clock(spark, F.col("ts"))
+    day = wall_clock.cast("date")
+    counted = F.col("reason").isNull() | (F.col("reason") == "unknown_parcel")
+    days = judged.groupBy(day.alias("day")).agg(
+        F.count_if(F.col("reason").isNull()).alias("deleted"),
+        F.count_if(F.col("reason").isNotNull()).alias("refused"),
+        F.sum("removed_movements").alias("removed_movements"),
+        F.count_if(counted & (F.hour(wall_clock) == 23)).alias("log_rows"),
+    )
+    if last := days.agg(F.max("day")).first()[0]:
+        jobs.prune_delete_tracking(spark, out, str(last + dt.timedelta(days=1)))
+    # One row per day, so this window is small.
+    so_far = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+
+    def left(table: DataFrame, removed: str) -> F.Column:
+        stored = table.agg(F.count_distinct("id")).first()[0]
+        return F.lit(stored).cast("long") - F.sum(removed).over(so_far)
+
+    return days.select(
+        "day", "deleted", "refused", "removed_movements",
+        left(t.parcels, "deleted").alias("parcels_left"),
+        left(t.parcel_movements, "removed_movements").alias("movements_left"),
+        "log_rows",
+    )
+
+
 def weekly_intake(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Take in all open registrations and status requests, and report per week.
 

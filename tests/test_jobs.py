@@ -173,3 +173,14 @@ def test_a_snapshot_that_broke_off_can_be_repeated(spark):
     os.mkdir(f"{out}/other")
     with pytest.raises(ValueError, match="refusing"):
         sinks.write_snapshot(spark.range(1), f"{out}/other")
+
+
+def test_upgraded_tables_keep_what_releases_stored(spark, tmp_path):
+    old = spark.createDataFrame([(1, 2, 3)], "id int, departure_department_id int, arrival_department_id int")
+    new = old.selectExpr("id + 1 AS id", "departure_department_id", "arrival_department_id", "CAST(NULL AS decimal(5,2)) AS discount_rate")
+    old.write.parquet(f"{tmp_path}/1")
+    new.write.parquet(f"{tmp_path}/2")
+    upgraded = jobs.upgrade_table(spark, [f"{tmp_path}/1", f"{tmp_path}/2"], f"{tmp_path}/out", "route_legs")
+    assert {r.id: r.discount_rate for r in upgraded.collect()} == {1: 0, 2: None}
+    again = jobs.upgrade_table(spark, [f"{tmp_path}/out/route_legs"], f"{tmp_path}/again", "route_legs")
+    assert sorted(again.collect()) == sorted(upgraded.collect())

@@ -14,6 +14,7 @@ from oracle import duck, spark_rows
 from pyspark.sql import functions as F
 
 from parcelgrid.plans import guards, jobs, runs, visibility
+from parcelgrid.sources.tables import Tables
 
 
 def _model_of_promotions(root: str) -> list[tuple]:
@@ -155,3 +156,36 @@ def test_merged_clients_leave_nothing_to_merge(spark, odd):
     for name in ("postal_clients", "parcels"):
         os.symlink(f"{out}/{name}", f"{second}/{name}.parquet")
     assert jobs.merge_duplicate_clients(spark, second, tempfile.mkdtemp(prefix="parcelgrid-merge-"))["changes"] == 0
+
+
+def test_daily_deletes_add_up(spark, sf001, scratch):
+    days = {r.day: r for r in runs.daily_deletes(spark, sf001, scratch).collect()}
+    judged = spark.read.parquet(f"{scratch}/delete_judgements").collect()
+    assert set(days) == {r.ts.astimezone(dt.UTC).date() for r in judged}
+    parcels = spark.read.parquet(f"{scratch}/parcels_after_delete")
+    movements = spark.read.parquet(f"{scratch}/parcel_movements_after_delete").select("id").distinct()
+    last = days[max(days)]
+    assert (last.parcels_left, last.movements_left) == (parcels.count(), movements.count())
+    assert sum(d.deleted for d in days.values()) == sum(r.reason is None for r in judged) > 0
+    assert sum(d.deleted + d.refused for d in days.values()) == len(judged)
+    for day, row in days.items():
+        midnight = dt.datetime.combine(day, dt.time(), dt.UTC) + dt.timedelta(days=1)
+        counted = [r for r in judged if r.reason in (None, "unknown_parcel")]
+        ages = [midnight - r.ts.astimezone(dt.UTC) for r in counted]
+        assert row.log_rows == sum(dt.timedelta(0) < a <= dt.timedelta(hours=1) for a in ages)
+    assert spark.read.parquet(f"{scratch}/delete_tracking").count() == last.log_rows
+
+
+def test_client_upkeep_records_every_change(spark, odd, scratch):
+    changes = runs.client_upkeep(spark, odd, scratch)
+    records = spark.read.parquet(f"{scratch}/change_records")
+    assert records.count() == changes.count() > 0
+    phones = [r.phone for r in Tables(spark, odd).postal_clients.select("phone").limit(200).collect()]
+    images = "".join((r.old_data or "") + (r.new_data or "") for r in records.collect())
+    assert not any(p in images for p in phones)
+    # Rows that no record names are as before.
+    for name, table in (("clients", "postal_clients"), ("parcels", "parcels")):
+        before, after = getattr(Tables(spark, odd), table), spark.read.parquet(f"{scratch}/{table}")
+        named = changes.filter(F.col("table_name") == name).select(F.col("record_id").alias("id")).distinct()
+        rest = before.join(named, "id", "left_anti")
+        assert rest.exceptAll(after.select(before.columns)).isEmpty()
