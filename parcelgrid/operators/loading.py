@@ -136,10 +136,17 @@ def union_releases(frames: Sequence[DataFrame]) -> DataFrame:
 
 def key_frame(spark: SparkSession, key: bytes) -> DataFrame:
     """The key as a one-row frame. Joined in as data, it never appears as a literal in
-    a logical or physical plan, so ``explain`` and event logs do not show it."""
+    a logical or physical plan, so ``explain`` and event logs do not show it. The row is made
+    inside the JVM: rows that come from Python pass through a temporary file."""
     if len(key) not in (16, 24, 32):
         raise ValueError("AES keys are 16, 24 or 32 bytes")
-    return spark.createDataFrame([(bytearray(key), 0)], "_key binary, _kk int")
+    jvm = spark.sparkContext._jvm
+    rows = jvm.java.util.ArrayList()
+    values = spark.sparkContext._gateway.new_array(jvm.java.lang.Object, 2)
+    values[0], values[1] = bytearray(key), 0
+    rows.add(jvm.org.apache.spark.sql.RowFactory.create(values))
+    schema = jvm.org.apache.spark.sql.types.StructType.fromDDL("_key binary, _kk int")
+    return DataFrame(spark._jsparkSession.createDataFrame(rows, schema), spark)
 
 
 def protect_column(df: DataFrame, column: str, key: bytes, out: str) -> DataFrame:

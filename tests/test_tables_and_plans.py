@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import base64
+import contextlib
 import os
 import tempfile
+import time
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -168,3 +172,16 @@ def test_period_reads_prune_partition_folders(spark, sf0001):
         & (F.col("created_at") < F.lit("2026-03-01").cast("timestamp_ntz"))
     )
     assert feb.count() == expected.count()
+
+
+def test_encryption_key_is_in_no_plan_or_file(spark, sf0001, scratch):
+    key, started = os.urandom(32), time.time()
+    protected = loading.protect_column(Tables(spark, sf0001).postal_clients, "address", key, "address_cipher")
+    protected.drop("address").write.parquet(f"{scratch}/protected")
+    plan = protected._jdf.queryExecution().toString()
+    assert not any(form in plan for form in (key.hex(), key.hex().upper(), base64.b64encode(key).decode(), str(list(key))))
+    folders = {tempfile.gettempdir(), spark.conf.get("spark.local.dir", tempfile.gettempdir())}
+    for path in (p for folder in folders for p in Path(folder).rglob("*")):
+        with contextlib.suppress(FileNotFoundError, PermissionError):
+            if path.is_file() and path.stat().st_mtime >= started - 1:
+                assert key not in path.read_bytes(), path
