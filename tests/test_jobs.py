@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from parcelgrid.functions.periods import Period
+from parcelgrid.plans import guards as guard_plans
 from parcelgrid.plans import jobs
 from parcelgrid.sources import sinks
 
@@ -129,7 +130,10 @@ def test_partition_and_leg_loads(spark, sf0001):
 def test_guarded_delete_job(spark, sf001):
     out = tempfile.mkdtemp(prefix="parcelgrid-jobs-")
     counts = jobs.guarded_parcel_delete(spark, sf001, out)
-    assert counts["deleted"] == counts["audited"] == counts["tracked"] > 0
+    assert counts["deleted"] == counts["audited"] > 0
+    # The limit counts deletes of parcels that do not exist, so the log holds them too.
+    allowed = guard_plans.limit_deletes(spark, sf001).filter("reason IS NULL")
+    assert counts["tracked"] == allowed.count() >= counts["deleted"]
     before = spark.read.parquet(f"{sf001}/parcels.parquet").count()
     assert spark.read.parquet(f"{out}/parcels_after_delete").count() == before - counts["deleted"]
 
