@@ -19,7 +19,7 @@ import re
 from collections.abc import Iterator
 from functools import cached_property
 from heapq import merge
-from itertools import chain, groupby, repeat
+from itertools import chain, groupby
 
 import numpy as np
 import pyarrow as pa
