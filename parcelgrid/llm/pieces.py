@@ -86,37 +86,62 @@ def split(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray
 class PieceTable:
     """Remembers one number per distinct piece, found by the hash of its bytes.
 
-    ``most`` bounds the memory: a fuller table is emptied, and its pieces are worked out
-    again when they come back.
+    A hash only proposes a piece: every occurrence is compared with the bytes kept in the
+    table, and one that differs is worked out by itself. ``most`` bounds the pieces and
+    ``most_bytes`` their text; a fuller table is emptied before the next texts.
     """
 
-    def __init__(self, most: int = 700_000):
-        self.most = most
+    def __init__(self, most: int = 700_000, most_bytes: int = 64_000_000):
+        self.most, self.most_bytes = most, most_bytes
         self.clear()
 
     def clear(self) -> None:
-        self.hashes, self.values = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        self.hashes, self.text = np.zeros(0, np.uint64), np.zeros(0, np.uint8)
+        self.values, self.begins, self.sizes = (np.zeros(0, np.int64) for _ in range(3))
+
+    def is_full(self) -> bool:
+        return len(self.hashes) > self.most or len(self.text) > self.most_bytes
+
+    def _add(self, at: np.ndarray, hashes: np.ndarray, pieces: list[bytes], values) -> None:
+        sizes = np.array([len(x) for x in pieces], np.int64)
+        begins = len(self.text) + np.cumsum(sizes) - sizes
+        self.text = np.concatenate([self.text, np.frombuffer(b"".join(pieces), np.uint8)])
+        self.hashes = np.insert(self.hashes, at, hashes)
+        self.values = np.insert(self.values, at, values)
+        self.begins = np.insert(self.begins, at, begins)
+        self.sizes = np.insert(self.sizes, at, sizes)
+
+    def _differs(self, data: np.ndarray, starts: np.ndarray, at: np.ndarray) -> np.ndarray:
+        """Which pieces have other bytes than the entries ``at`` of the table."""
+        first = starts[0]
+        sizes = np.diff(starts, append=len(data))
+        kept = np.arange(len(data) - first) + np.repeat(self.begins[at] - starts + first, sizes)
+        other = self.text.take(kept, mode="clip") != data[first:]
+        return np.logical_or.reduceat(other, starts - first) | (sizes != self.sizes[at])
 
     def look_up(self, data, starts, work_out) -> np.ndarray:
         """The value of every piece; ``work_out`` gets the new ones as a list of bytes."""
         if not len(starts):
             return np.zeros(0, np.int64)
+        if self.is_full():
+            self.clear()
         ends = np.append(starts[1:], len(data))
+
+        def bytes_of(which: np.ndarray) -> list[bytes]:
+            return [data[a:b].tobytes() for a, b in zip(starts[which].tolist(), ends[which].tolist(), strict=True)]
+
         hashes = Spans(BYTE_VALUES[data])(starts, ends)
         distinct, example, which = np.unique(hashes, return_index=True, return_inverse=True)
         at = np.searchsorted(self.hashes, distinct)
         known = at < len(self.hashes)
         known[known] = self.hashes[at[known]] == distinct[known]
-        values = np.zeros(len(distinct), np.int64)
-        values[known] = self.values[at[known]]
-        new = example[~known]
-        if len(new):
-            raw = data.tobytes()
-            pieces = [raw[a:b] for a, b in zip(starts[new].tolist(), ends[new].tolist(), strict=True)]
-            values[~known] = work_out(pieces)
-            if len(self.hashes) + len(new) > self.most:
-                self.clear()
-                at[:] = 0
-            self.hashes = np.insert(self.hashes, at[~known], distinct[~known])
-            self.values = np.insert(self.values, at[~known], values[~known])
-        return values[which]
+        if not known.all():
+            pieces = bytes_of(example[~known])
+            self._add(at[~known], distinct[~known], pieces, work_out(pieces))
+            at = np.searchsorted(self.hashes, distinct)
+        at = at[which]
+        values = self.values[at]
+        clashing = np.flatnonzero(self._differs(data, starts, at))
+        if len(clashing):
+            values[clashing] = work_out(bytes_of(clashing))
+        return values

@@ -169,7 +169,7 @@ class Encoder:
             self.bounds = np.concatenate([self.bounds, ends])
             return np.arange(first, first + len(merged))
 
-        if len(table.hashes) > table.most // 2:
+        if table.is_full():
             table.clear()
             self._forget()
         which = table.look_up(data, starts, work_out)
