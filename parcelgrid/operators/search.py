@@ -85,3 +85,19 @@ def has_all_tags(tags_col: str, tags: Sequence[str]) -> F.Column:
 
 def parcels_with_tags(parcels: DataFrame, tags: Sequence[str] = ("fragile",)) -> DataFrame:
     return parcels.filter(has_all_tags("tags", tags)).agg(F.count(F.lit(1)).alias("parcels"))
+
+
+def indexed_parcels_with_tags(parcel_tags: DataFrame, tags: Sequence[str] = ("fragile",)) -> DataFrame:
+    """The count of ``parcels_with_tags`` from the tag table that ``cluster_for_search`` writes.
+
+    Only the rows of the given tags are read. Copies of a parcel's row count each, as in the scan.
+    """
+    wanted = list(dict.fromkeys(tags))
+    if len(wanted) < 2:
+        asked = F.col("tag") == F.lit(wanted[0]) if wanted else F.col("tag").isNull()
+        return parcel_tags.filter(asked).agg(F.count(F.lit(1)).alias("parcels"))
+    found = parcel_tags.filter(F.col("tag").isin(wanted)).groupBy("parcel_id").agg(
+        F.count_distinct("tag").alias("different"), F.count(F.lit(1)).alias("rows")
+    )
+    copies = F.sum(F.expr(f"rows div {len(wanted)}"))
+    return found.filter(F.col("different") == len(wanted)).agg(F.coalesce(copies, F.lit(0)).alias("parcels"))

@@ -30,25 +30,22 @@ def _feed(spark: SparkSession, root: str, name: str, max_files: int | None = Non
     return read_stream(spark, table_glob(root, name), schemas.TABLES[name], max_files)
 
 
+def _drained_log(rows: DataFrame, key: str, base: str) -> DataFrame:
+    run_until_drained(logs.start_log(rows, key, f"{base}/log", f"{base}/checkpoint"))
+    return read_batches(rows.sparkSession, f"{base}/log", rows.schema)
+
+
 def stream_change_log(spark: SparkSession, root: str, base: str | None = None) -> DataFrame:
-    base = base or scratch_path(spark, "stream-change-log")
-    q = logs.start_file_sink(
-        logs.change_log_stream(_feed(spark, root, "row_changes")), f"{base}/out", f"{base}/checkpoint"
-    )
-    run_until_drained(q)
-    return spark.read.parquet(f"{base}/out")
+    rows = logs.change_log_stream(_feed(spark, root, "row_changes"))
+    return _drained_log(rows, "change_id", base or scratch_path(spark, "stream-change-log"))
 
 
 STREAM_CHANGE_LOG_SQL = audit_plans.CHANGE_AUDIT_LOG_SQL
 
 
 def stream_login_log(spark: SparkSession, root: str, base: str | None = None) -> DataFrame:
-    base = base or scratch_path(spark, "stream-login-log")
-    q = logs.start_file_sink(
-        logs.login_log_stream(_feed(spark, root, "session_events")), f"{base}/out", f"{base}/checkpoint"
-    )
-    run_until_drained(q)
-    return spark.read.parquet(f"{base}/out")
+    rows = logs.login_log_stream(_feed(spark, root, "session_events"))
+    return _drained_log(rows, "log_id", base or scratch_path(spark, "stream-login-log"))
 
 
 STREAM_LOGIN_LOG_SQL = audit_plans.LOG_LOGINS_SQL

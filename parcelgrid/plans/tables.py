@@ -36,11 +36,8 @@ def cluster_for_search(spark: SparkSession, root: str) -> DataFrame:
     """Rewrite parcels and clients for lookups into a fresh folder under the checkpoint
     root and return the rewritten parcels."""
     t = Tables(spark, root)
-    base = scratch_path(spark, "cluster-for-search")
-    parcels, _ = layout.cluster_for_search(
-        t.parcels, t.postal_clients, f"{base}/parcels", f"{base}/postal_clients"
-    )
-    return parcels.select("id", "sender_client_id", "arrival_department_id", "created_at")
+    found = layout.cluster_for_search(t.parcels, t.postal_clients, scratch_path(spark, "cluster-for-search"))
+    return found.parcels.select("id", "sender_client_id", "arrival_department_id", "created_at")
 
 
 def gen_legs(spark: SparkSession, root: str) -> DataFrame:

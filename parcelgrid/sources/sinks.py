@@ -95,8 +95,8 @@ def write_snapshot(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
-def write_partitions(df: DataFrame, path: str, partition_col: str) -> None:
-    """Write rows into ``partition_col`` directories, replacing only the partitions that
+def write_partitions(df: DataFrame, path: str, partition_col: str | list[str]) -> None:
+    """Write rows into ``partition_col`` directories, nested for several columns, replacing only the partitions that
     receive rows, so a rerun replaces a period instead of duplicating it."""
     spark = df.sparkSession
     _may_replace(spark, path)

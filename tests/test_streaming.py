@@ -69,16 +69,31 @@ def test_change_log_stream_restart(spark, odd):
 
     def run():
         src = read_stream(spark, inbox, schemas.ROW_CHANGES, max_files_per_trigger=1)
-        run_until_drained(logs.start_file_sink(logs.change_log_stream(src), sink, ckpt))
+        run_until_drained(logs.start_log(logs.change_log_stream(src), "change_id", sink, ckpt))
 
     run()
     release(later, inbox)
     run()
-    got = spark.read.parquet(sink)
     want = audit.change_audit_log(Tables(spark, odd).feed("row_changes"))
+    got = read_batches(spark, sink, want.schema)
     assert spark_rows(got) == spark_rows(want)
 
 
+def test_log_drops_late_repeats_and_replaces_replayed_batches(spark, scratch):
+    def ids(*values):
+        return spark.createDataFrame([(v, f"row {v}") for v in values], "log_id long, note string")
+
+    def logged():
+        return sorted(r.log_id for r in read_batches(spark, f"{scratch}/log", ids(1).schema).collect())
+
+    far = 5 * logs.BLOCK_IDS
+    for batch_id, rows in enumerate([ids(1, 2, 2), ids(far), ids(2, 3, far, far + 1), ids(2).limit(0)]):
+        logs.append_unseen(rows, batch_id, f"{scratch}/log", "log_id")
+    assert logged() == [1, 2, 3, far, far + 1]
+    logs.append_unseen(ids(2, 3, far, far + 1), 2, f"{scratch}/log", "log_id")
+    assert logged() == [1, 2, 3, far, far + 1]
+
+
 def late_by(feed, files: list[str], hours: int) -> set[int]:
     """Rows of the files, delivered one after the other, that are more than ``hours`` behind the
     greatest time of an earlier file. ``feed`` names the key; the first copy of a row counts."""

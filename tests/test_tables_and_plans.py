@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import base64
 import contextlib
+import datetime as dt
+import glob
 import os
 import tempfile
 import time
 from pathlib import Path
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from parcelgrid.operators import loading, search, visibility
@@ -74,9 +77,7 @@ def test_generators_are_deterministic_and_in_range(spark, sf0001):
 def test_layout_keeps_rows_and_search_results(spark, sf001):
     t = Tables(spark, sf001)
     base = tempfile.mkdtemp(prefix="parcelgrid-layout-")
-    parcels, clients = layout.cluster_for_search(
-        t.parcels, t.postal_clients, f"{base}/p", f"{base}/c"
-    )
+    parcels, clients, parcel_tags = layout.cluster_for_search(t.parcels, t.postal_clients, base)
     assert parcels.count() == t.parcels.count() and clients.count() == t.postal_clients.count()
     for fn in (search.parcels_by_sender, search.parcels_by_arrival, search.parcels_created_between):
         assert fn(parcels).exceptAll(fn(t.parcels)).count() == 0
@@ -85,6 +86,42 @@ def test_layout_keeps_rows_and_search_results(spark, sf001):
         search.clients_by_phone_prefix(clients).count()
         == search.clients_by_phone_prefix(t.postal_clients).count()
     )
+    for tags in (["fragile"], [], ["fragile", "express"], ["fragile", "fragile"], ["no such tag"]):
+        scanned = search.parcels_with_tags(t.parcels, tags).first()[0]
+        assert search.indexed_parcels_with_tags(parcel_tags, tags).first()[0] == scanned
+
+
+def test_tag_table_counts_odd_lists(spark, scratch):
+    rows = [(1, ["a", "b", "a"]), (2, []), (3, None), (4, ["a", None]), (5, ["b"]), (1, ["a", "b", "a"])]
+    parcels = spark.createDataFrame(rows, "id long, tags array<string>")
+    layout.write_tags_for_search(parcels, f"{scratch}/tags", rows_per_file=3)
+    index = spark.read.parquet(f"{scratch}/tags")
+    for tags in (["a"], ["b", "a"], [], ["A"], ["a", "A"]):
+        scanned = search.parcels_with_tags(parcels, tags).first()[0]
+        assert search.indexed_parcels_with_tags(index, tags).first()[0] == scanned
+
+
+def test_search_layout_skips_most_row_groups(spark, sf001, scratch):
+    """Row groups whose statistics allow a match, for each lookup that the layout serves."""
+    layout.write_parcels_for_search(Tables(spark, sf001).parcels, f"{scratch}/parcels", rows_per_file=50)
+    groups = []
+    for path in glob.glob(f"{scratch}/parcels/*.parquet"):
+        meta = pq.ParquetFile(path).metadata
+        for i in range(meta.num_row_groups):
+            columns = (meta.row_group(i).column(c) for c in range(meta.num_columns))
+            groups.append({c.path_in_schema: c.statistics for c in columns})
+
+    def share(*conditions):
+        fits = [all(g[c].min <= high and g[c].max >= low for c, low, high in conditions) for g in groups]
+        return sum(fits) / len(fits)
+
+    days = dt.date(2025, 6, 1), dt.date(2025, 6, 2)
+    period = "expected_delivery_period"
+    assert len(groups) > 60
+    assert share(("sender_client_id", 500, 500)) < 0.5
+    assert share(("arrival_department_id", 5, 5)) < 0.5
+    assert share(("created_at", dt.datetime(2025, 1, 1), dt.datetime(2025, 1, 5))) < 0.5
+    assert share((f"{period}.lo", dt.date.min, days[1]), (f"{period}.hi", days[0], dt.date.max)) < 0.5
 
 
 def test_append_new_is_idempotent(spark):
