@@ -50,17 +50,16 @@ def _segment_ids(segments: DataFrame) -> DataFrame:
     return segments.select(F.col("id").alias("segment_id"))
 
 
+def visible_parcel_rows(parcels: DataFrame, segments: DataFrame) -> DataFrame:
+    """Whole rows of the parcels leaving or arriving at a segment's office, with ``segment_id``."""
+    ends = F.explode(F.array_distinct(F.array("departure_department_id", "arrival_department_id")))
+    rows = parcels.withColumn("department_id", ends)
+    return rows.join(_segments_with_department(segments), "department_id").drop("department_id")
+
+
 def visible_parcels(parcels: DataFrame, segments: DataFrame) -> DataFrame:
     """(segment_id, parcel_id) for parcels leaving or arriving at the segment's office."""
-    ends = parcels.select(
-        F.col("id").alias("parcel_id"),
-        F.explode(
-            F.array_distinct(F.array("departure_department_id", "arrival_department_id"))
-        ).alias("department_id"),
-    )
-    return ends.join(_segments_with_department(segments), "department_id").select(
-        "segment_id", "parcel_id"
-    )
+    return visible_parcel_rows(parcels, segments).select("segment_id", F.col("id").alias("parcel_id"))
 
 
 def visible_movement_rows(movements: DataFrame, segments: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelgrid.functions.periods import Period, partitioned_parcels, utc
-from parcelgrid.operators import audit, guards, integrity, lifecycle, loading, promotions
+from parcelgrid.operators import audit, erasure, extracts, guards, integrity, lifecycle, loading, promotions
 from parcelgrid.plans import guards as guard_plans
 from parcelgrid.plans import lifecycle as lifecycle_plans
 from parcelgrid.session import materialize
@@ -408,3 +408,37 @@ def protect_client_columns(spark: SparkSession, root: str, out: str, key: bytes)
     clients = Tables(spark, root).postal_clients
     protected = loading.protect_column(clients, "address", key, "address_cipher").drop("address")
     return {"clients": _write_table(protected, out, "postal_clients_protected")}
+
+
+def tenant_extracts(spark: SparkSession, root: str, out: str) -> dict[str, DataFrame]:
+    """Write every tenant's own parcels, movements, clients and employees, each tenant in folders of
+    its own, and return the four tables read back."""
+    t, extract = Tables(spark, root), {}
+    tables = (t.parcels, t.parcel_movements, t.postal_clients, t.employees, t.tenant_segments)
+    for name, rows in extracts.tenant_rows(*tables).items():
+        # Large tenants are split over several files, small ones get one.
+        sinks.write_partitions(rows.hint("rebalance", "segment_id"), _path(out, name), "segment_id")
+        extract[name] = spark.read.schema(rows.schema).parquet(_path(out, name))
+    return extract
+
+
+def erase_clients(spark: SparkSession, root: str, out: str) -> DataFrame:
+    """Write the clients, both change feeds and the registration requests without the personal data
+    of deleted clients, and list the changed rows."""
+    t = Tables(spark, root)
+    feeds = {name: t.raw(name) for name in ("row_changes", "tenant_writes")}
+    erased = materialize(erasure.erased_clients(feeds["row_changes"]))
+    identities = materialize(erasure.known_identities(erased, t.postal_clients, list(feeds.values())))
+    cleaned = {
+        "postal_clients": erasure.erase_in_clients(t.raw("postal_clients"), erased),
+        **{name: erasure.erase_in_feed(feed, erased) for name, feed in feeds.items()},
+        "registration_requests": erasure.erase_in_requests(t.raw("registration_requests"), identities),
+    }
+    report = None
+    for name, table in cleaned.items():
+        sinks.write_snapshot(table.drop("masked_columns"), _path(out, name))
+        changed = table.filter(F.size("masked_columns") > 0).select(
+            F.lit(name).alias("table_name"), F.col(table.columns[0]).alias("row_id"), "masked_columns"
+        )
+        report = changed if report is None else report.unionByName(changed)
+    return report.dropDuplicates(["table_name", "row_id"])

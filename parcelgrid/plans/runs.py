@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from parcelgrid.functions.periods import utc_wall_clock
-from parcelgrid.operators import promotions
-from parcelgrid.plans import jobs, lifecycle
+from parcelgrid.operators import extracts, promotions
+from parcelgrid.plans import jobs, lifecycle, visibility
 from parcelgrid.plans import promotions as promotion_plans
 from parcelgrid.session import scratch_path
 from parcelgrid.sources import sinks
@@ -229,3 +229,71 @@ def intake_report(spark: SparkSession, root: str, out: str) -> DataFrame:
         total(t.parcels, F.col("registered")).alias("parcels_total"),
         total(t.parcel_movements, F.col("registered") + F.col("status_changes")).alias("movements_total"),
     )
+
+
+def tenant_extracts(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write every tenant its own copy of the parcel data and list its parcels from that copy."""
+    return extracts.parcel_list(jobs.tenant_extracts(spark, root, out or scratch_path(spark, "tenant-extracts")))
+
+
+TENANT_EXTRACTS_SQL = f"""
+WITH vp AS ({visibility.VISIBLE_PARCELS_SQL}),
+vm AS (SELECT DISTINCT ON (id) * FROM parcel_movements),
+m AS (SELECT rls_segment_id AS segment_id, parcel_id, count(*) AS movements,
+             arg_max({{'s': status_id, 't': event_timestamp, 'e': employee_id}}, (event_timestamp, id)) AS last
+      FROM vm GROUP BY ALL)
+SELECT vp.segment_id, vp.parcel_id, p.tracking_number, c.last_name || ' ' || c.first_name AS sender_name,
+       coalesce(m.movements, 0) AS movements, m.last.s AS status_id, m.last.t AS changed_at,
+       e.login AS handler_login
+FROM vp JOIN parcels p ON p.id = vp.parcel_id
+LEFT JOIN postal_clients c ON c.id = p.sender_client_id
+LEFT JOIN m ON m.segment_id = vp.segment_id AND m.parcel_id = vp.parcel_id
+LEFT JOIN employees e ON e.id = m.last.e
+"""
+
+
+def erase_clients(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Erase the personal data of deleted clients from all tables that hold it; list the changed rows."""
+    return jobs.erase_clients(spark, root, out or scratch_path(spark, "erase-clients"))
+
+
+_PERSONAL = ("address", "first_name", "last_name", "middle_name", "phone")
+
+
+def _clear(image: str) -> str:
+    """An image column's name if it holds a personal value in clear."""
+    parts = [f"coalesce({image}->>'$.{c}' <> '***MASKED***', false)" for c in _PERSONAL]
+    return f"CASE WHEN {' OR '.join(parts)} THEN '{image}' END"
+
+
+def _stored(prefix: str, condition: str, columns: tuple[str, ...]) -> str:
+    return ", ".join(
+        f"CASE WHEN {condition} AND {prefix}{c} <> '***MASKED***' THEN '{prefix}{c}' END" for c in columns
+    )
+
+
+_PARTY = ("address", "first_name", "last_name", "phone")
+ERASE_CLIENTS_SQL = f"""
+WITH gone AS (
+  SELECT TRY_CAST(record_id AS BIGINT) AS id FROM row_changes WHERE table_name = 'clients'
+  GROUP BY 1 HAVING arg_max(operation, (change_time, change_id)) = 'DELETE'),
+feeds AS (SELECT 'row_changes' AS source, * FROM row_changes UNION ALL SELECT 'tenant_writes', * FROM tenant_writes),
+own AS (SELECT * FROM feeds WHERE table_name = 'clients' AND TRY_CAST(record_id AS BIGINT) IN (SELECT id FROM gone)),
+known AS (
+  SELECT last_name AS l, first_name AS f, phone AS p FROM postal_clients WHERE id IN (SELECT id FROM gone)
+  UNION SELECT old_data->>'$.last_name', old_data->>'$.first_name', old_data->>'$.phone' FROM own
+  UNION SELECT new_data->>'$.last_name', new_data->>'$.first_name', new_data->>'$.phone' FROM own),
+party AS (
+  SELECT r.*, EXISTS (SELECT 1 FROM known WHERE l = sender_last_name AND f = sender_first_name AND p = sender_phone) AS s,
+         EXISTS (SELECT 1 FROM known WHERE l = recipient_last_name AND f = recipient_first_name
+                                       AND p = recipient_phone) AS r
+  FROM registration_requests r),
+found AS (
+  SELECT 'postal_clients' AS table_name, id AS row_id, [{_stored("", "true", _PERSONAL)}] AS cols
+  FROM postal_clients WHERE id IN (SELECT id FROM gone)
+  UNION ALL SELECT source, change_id, [{_clear("new_data")}, {_clear("old_data")}] FROM own
+  UNION ALL SELECT 'registration_requests', request_id,
+    [{_stored("recipient_", "r", _PARTY)}, {_stored("sender_", "s", _PARTY)}] FROM party)
+SELECT DISTINCT table_name, row_id, list_filter(cols, lambda c: c IS NOT NULL) AS masked_columns
+FROM found WHERE len(list_filter(cols, lambda c: c IS NOT NULL)) > 0
+"""

@@ -204,4 +204,4 @@ FROM a
 
 def tenant_write_policy(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return vis.check_tenant_writes(t.feed("row_changes"), t.employees, t.tenant_segments)
+    return vis.check_tenant_writes(t.feed("tenant_writes"), t.employees, t.tenant_segments)

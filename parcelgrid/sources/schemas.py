@@ -186,6 +186,7 @@ TABLES: dict[str, T.StructType] = {
     "status_requests": STATUS_REQUESTS,
     "session_events": SESSION_EVENTS,
     "row_changes": ROW_CHANGES,
+    "tenant_writes": ROW_CHANGES,
 }
 
 #: Feeds that may deliver the same row more than once; the key identifies copies.
@@ -195,4 +196,5 @@ FEED_KEYS: dict[str, str] = {
     "status_requests": "request_id",
     "session_events": "event_id",
     "row_changes": "change_id",
+    "tenant_writes": "change_id",
 }

@@ -9,9 +9,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from parcelgrid.functions.periods import Period
+from parcelgrid.operators import visibility
 from parcelgrid.plans import guards as guard_plans
-from parcelgrid.plans import jobs
+from parcelgrid.plans import jobs, runs
 from parcelgrid.sources import sinks
+from parcelgrid.sources.tables import Tables
 
 
 def test_audit_log_append_and_archive(spark, odd):
@@ -188,3 +190,33 @@ def test_upgraded_tables_keep_what_releases_stored(spark, tmp_path):
     assert {r.id: r.discount_rate for r in upgraded.collect()} == {1: 0, 2: None}
     again = jobs.upgrade_table(spark, [f"{tmp_path}/out/route_legs"], f"{tmp_path}/again", "route_legs")
     assert sorted(again.collect()) == sorted(upgraded.collect())
+
+
+def test_erasing_again_changes_nothing(spark, odd, scratch):
+    """The second run reads what the first wrote; every row and every other value is still there."""
+    first = runs.erase_clients(spark, odd, f"{scratch}/one").count()
+    assert first > 0
+    names = ("row_changes", "tenant_writes", "postal_clients", "registration_requests")
+    for name in names:
+        os.symlink(f"{scratch}/one/{name}", f"{scratch}/{name}.parquet")
+    assert runs.erase_clients(spark, scratch, f"{scratch}/two").count() == 0
+    stored, cleaned = Tables(spark, odd), Tables(spark, scratch)
+    for name in names:
+        assert cleaned.raw(name).count() == stored.raw(name).count()
+    kept = ["id", "personal_discount", "reactivation_bonus_rub"]
+    assert cleaned.postal_clients.select(kept).exceptAll(stored.postal_clients.select(kept)).count() == 0
+
+
+def test_tenant_folders_hold_only_visible_rows(spark, sf0001, scratch):
+    extract = jobs.tenant_extracts(spark, sf0001, scratch)
+    t = Tables(spark, sf0001)
+    seen = visibility.visible_employees(t.employees, t.parcel_movements, t.parcels, t.tenant_segments)
+    for name, pairs in {
+        "parcels": visibility.visible_parcels(t.parcels, t.tenant_segments),
+        "parcel_movements": visibility.visible_movements(t.parcel_movements, t.tenant_segments),
+        "postal_clients": visibility.visible_clients(t.parcels, t.postal_clients, t.tenant_segments),
+        "employees": seen,
+    }.items():
+        own = extract[name].select("segment_id", "id")
+        assert own.exceptAll(pairs).count() == 0 and pairs.exceptAll(own).count() == 0
+        assert os.path.isdir(f"{scratch}/{name}/segment_id=5")

@@ -62,6 +62,6 @@ def test_release_migration_backfills_old_snapshots_only(spark, sf0001):
 def test_tenant_write_policy_judges_every_change_once(spark, odd):
     t = Tables(spark, odd)
     judged = vis_plans.tenant_write_policy(spark, odd)
-    assert judged.count() == t.feed("row_changes").count()
+    assert judged.count() == t.feed("tenant_writes").count()
     reasons = {r.reason for r in judged.select("reason").distinct().collect()}
     assert reasons <= {None, "unknown_employee", "policy_violation", "not_visible"}
