@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from parcelgrid.llm.arrays import once_per_worker
+from parcelgrid.llm.columns import packed, unpacked
 
 #: Consecutive words that must agree.
 WINDOW = 10
@@ -166,6 +167,9 @@ def benchmark_contamination(spark: SparkSession, root: str) -> DataFrame:
 
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """Keep the documents, with their columns, that contain no benchmark window."""
-    clean = find_benchmark_passages(documents, benchmark).filter("benchmark_hits = 0")
-    return clean.select(documents.columns)
+    """Keep the documents, with their columns, that contain no benchmark window.
+
+    Null and empty texts stay; repeated rows stay or go together.
+    """
+    clean = find_benchmark_passages(packed(documents, "text"), benchmark).filter("benchmark_hits = 0")
+    return unpacked(clean, documents.columns, "text")

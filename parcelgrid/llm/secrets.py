@@ -15,6 +15,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from parcelgrid.llm.columns import packed, unpacked
 from parcelgrid.llm.storage import stored
 
 #: Runs of 16 or more key characters that hold a digit or many capitals.
@@ -28,6 +29,8 @@ ASSIGNED_VALUE = (
 TRAINING_FINDINGS = 15_000
 #: Characters before and after a finding that are searched for neighbouring words.
 CONTEXT = 40
+#: Characters of the parts in which a text is searched for them.
+PART = 4096
 REDACTED = "[REDACTED]"
 
 #: Beginnings that providers give their keys.
@@ -54,17 +57,59 @@ FEATURES = [
 ]
 
 
-def _occurrences(pattern: str, group: int):
-    """Every match of a group that ends the pattern, with its character position from 1."""
-    whole, values = (F.regexp_extract_all("text", F.lit(pattern), F.lit(i)) for i in (0, group))
-    steps = F.zip_with(F.split("text", pattern), whole, lambda gap, own: F.length(gap) + F.length(own))
-    ends = F.aggregate(
-        steps,
+def _with(value, use):
+    """``use`` with a value that is worked out once, however often it is named there."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _totals(numbers):
+    """Running totals of a short array."""
+    return F.aggregate(
+        numbers,
         F.array().cast("array<int>"),
         lambda done, step: F.array_append(done, F.coalesce(F.try_element_at(done, F.lit(-1)), F.lit(0)) + step),
     )
-    found = F.zip_with(ends, values, lambda end, own: F.struct((end - F.length(own) + 1).alias("at"), own.alias("candidate")))
-    return F.filter(found, lambda x: x["candidate"].isNotNull())
+
+
+def _long_totals(numbers):
+    """Running totals of an array of any length.
+
+    Each append copies the array before it, so it is summed in blocks of about the square root
+    of its length.
+    """
+
+    def by_block(blocks):
+        sums = F.transform(blocks, lambda block: F.aggregate(block, F.lit(0), lambda total, x: total + x))
+        return _with(_totals(sums), lambda ends: F.flatten(F.transform(blocks, lambda block, i: _with(
+            F.when(i == 0, F.lit(0)).otherwise(F.get(ends, i - 1)),
+            lambda first: F.transform(_totals(block), lambda x: x + first),
+        ))))
+
+    def in_blocks(own):
+        width = F.ceil(F.sqrt(F.size(own))).cast("int")
+        starts = F.sequence(F.lit(1), F.size(own), width)
+        return _with(F.transform(starts, lambda start: F.slice(own, start, width)), by_block)
+
+    return _with(numbers, in_blocks)
+
+
+def _occurrences(pattern: str, group: int):
+    """Every match of a group that ends the pattern, as its character position from 1, a colon
+    and the match."""
+    whole, values = (F.regexp_extract_all("text", F.lit(pattern), F.lit(i)) for i in (0, group))
+    steps = F.zip_with(
+        F.split("text", pattern), whole, lambda gap, own: F.length(gap) + F.coalesce(F.length(own), F.lit(0))
+    )
+    found = F.zip_with(
+        _long_totals(steps), values, lambda end, own: F.concat((end - F.length(own) + 1).cast("string"), F.lit(":"), own)
+    )
+    return F.filter(found, lambda x: x.isNotNull())
+
+
+def _context(parts, first, size):
+    """``size`` characters of the text from position ``first``, out of its overlapping parts."""
+    part = F.get(parts, F.floor((first - 1) / PART).cast("int"))
+    return F.coalesce(F.substring(part, (first - 1) % PART + 1, size), F.lit(""))
 
 
 def find_candidates(documents: DataFrame, path: str | None = None) -> DataFrame:
@@ -76,18 +121,25 @@ def find_candidates(documents: DataFrame, path: str | None = None) -> DataFrame:
     """
     where = F.col(path).cast("string") if path else F.lit("")
     found = F.array_union(_occurrences(CANDIDATE, 0), _occurrences(ASSIGNED_VALUE, 1))
-    rows = documents.select("doc_id", where.alias("path"), "text", found.alias("found"))
-    rows = rows.filter(F.size("found") > 0).select("doc_id", "path", "text", F.inline("found"))
-    at = F.col("at")
-    first = F.greatest(at - CONTEXT, F.lit(1))
-    return rows.select(
-        "doc_id",
-        "path",
-        "candidate",
-        "at",
-        F.substring("text", first, at - first).alias("before"),
-        F.substring("text", at + F.length("candidate"), F.lit(CONTEXT)).alias("after"),
-    )
+    starts = F.sequence(F.lit(1), F.greatest(F.length("text"), F.lit(1)), F.lit(PART))
+    parts = F.transform(starts, lambda start: F.substring(F.col("text"), start, F.lit(PART + CONTEXT)))
+
+    def described(parts):
+        def describe(entry):
+            at = F.substring_index(entry, ":", 1)
+            candidate = F.substring(entry, F.length(at) + 2, F.length(entry))
+            place = at.cast("int")
+            first = F.greatest(place - CONTEXT, F.lit(1))
+            return F.struct(
+                candidate.alias("candidate"),
+                place.alias("at"),
+                _context(parts, first, place - first).alias("before"),
+                _context(parts, place + F.length(candidate), F.lit(CONTEXT)).alias("after"),
+            )
+
+        return F.transform(found, describe)
+
+    return documents.select("doc_id", where.alias("path"), F.inline(_with(parts, described)))
 
 
 def _share(column: str, pattern: str):
@@ -204,13 +256,13 @@ def redact(documents: DataFrame, path: str | None = None) -> DataFrame:
     secrets = scan(documents, path).filter("score > 0.5")
     secrets = secrets.groupBy("doc_id").agg(F.array_sort(F.collect_set("candidate")).alias("found_secrets"))
     secrets = secrets.withColumnRenamed("doc_id", "secret_doc_id")
-    joined = documents.join(secrets, F.col("doc_id") == F.col("secret_doc_id"), "left")
+    own = [c for c in ("doc_id", "text", "n_chars") if c in documents.columns]
+    joined = packed(documents, *own).join(secrets, F.col("doc_id") == F.col("secret_doc_id"), "left")
     longest = F.expr("array_sort(found_secrets, (a, b) -> length(b) - length(a))")
     clean = F.aggregate(longest, F.col("text"), _without)
-    new = {"text": F.when(F.col("found_secrets").isNull(), F.col("text")).otherwise(clean)}
-    out = joined.withColumns(new)
-    if "n_chars" in documents.columns:
+    out = joined.withColumn("text", F.when(F.col("found_secrets").isNull(), F.col("text")).otherwise(clean))
+    if "n_chars" in own:
         kind = documents.schema["n_chars"].dataType
         length = F.when(F.col("found_secrets").isNotNull(), F.length("text").cast(kind))
         out = out.withColumn("n_chars", F.coalesce(length, "n_chars"))
-    return out.select(documents.columns)
+    return unpacked(out, documents.columns, *own)

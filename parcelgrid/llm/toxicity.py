@@ -29,6 +29,7 @@ from parcelgrid.llm.arrays import (
     text_slices,
     words,
 )
+from parcelgrid.llm.columns import packed, unpacked
 from parcelgrid.llm.storage import stored
 
 #: Labelled documents that the lexicon and the weights are learned from, at most.
@@ -373,5 +374,9 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
 
 
 def drop_toxic(documents: DataFrame, model: Model, threshold: float = THRESHOLD) -> DataFrame:
-    """Keep the documents, with their columns, that score below ``threshold``."""
-    return add_toxicity(documents, model).filter(F.col("toxicity") < threshold).select(documents.columns)
+    """Keep the documents, with their columns, that score below ``threshold``.
+
+    Null and empty texts stay; repeated rows stay or go together.
+    """
+    clean = add_toxicity(packed(documents, "text"), model).filter(F.col("toxicity") < threshold)
+    return unpacked(clean, documents.columns, "text")
