@@ -81,6 +81,14 @@ def _end_marks(checkpoint: str) -> str:
     return f"{checkpoint.rstrip('/')}-end"
 
 
+def end_marks(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """The stream of end marks ``ts`` that ``finish`` writes."""
+    folder = _end_marks(checkpoint)
+    # A stream needs the folder when it starts.
+    write_snapshot(spark.createDataFrame([], "ts timestamp"), f"{folder}/none")
+    return spark.readStream.schema("ts timestamp").parquet(f"{folder}/*")
+
+
 def judged_times(rows: DataFrame, checkpoint: str, lateness: str) -> DataFrame:
     """Let the times ``ts`` of a stream move its watermark, without losing late rows.
 
@@ -88,11 +96,7 @@ def judged_times(rows: DataFrame, checkpoint: str, lateness: str) -> DataFrame:
     copy of each row moves the watermark and ends there, and the other has no such time. Adds
     ``ts_us``. The end mark of ``finish`` moves the watermark too.
     """
-    spark = rows.sparkSession
-    folder = _end_marks(checkpoint)
-    # A stream needs the folder when it starts.
-    write_snapshot(spark.createDataFrame([], "ts timestamp"), f"{folder}/none")
-    ends = spark.readStream.schema("ts timestamp").parquet(f"{folder}/*")
+    ends = end_marks(rows.sparkSession, checkpoint)
     none = F.lit(None).cast("timestamp")
     marked = rows.withColumn("marks", F.array(none, "ts")).unionByName(
         ends.withColumn("marks", F.array("ts")), allowMissingColumns=True

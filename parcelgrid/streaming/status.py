@@ -1,38 +1,33 @@
 """Status changes applied continuously from a request stream.
 
-Requests are grouped by tracking number into a stateful processor. Its state, one entry for each
-parcel, starts once from the stored parcels and their latest status; after that a micro-batch
-reads and writes only the parcels that its requests name. A request waits in the state until the
-watermark has passed its time, since one from before it may still arrive. A timer then applies the
-waiting requests in (ts, request_id) order, by the same rules as the batch job. A current status
-never expires, so a terminal parcel stays terminal.
+The state is a set of tables beside the checkpoint. ``stored`` holds every parcel with its latest
+status and is written once, when the stream starts for the first time. After that each micro-batch
+adds the requests that it received or still holds, and the parcels whose status it changed. So a
+micro-batch is a few joins and windows over its own requests, whatever the number of parcels, and a
+replayed one replaces its own rows.
+
+A request waits until the greatest time seen has passed its own by the allowed lateness, since one
+from before it may still arrive. Then the waiting requests are applied in (ts, request_id) order, by
+the same rules as the batch job. A current status never expires, so a terminal parcel stays terminal.
 
 A request is ``late``, whatever else is wrong with it, when an earlier micro-batch held a time more
-than the allowed lateness after its own. It changes nothing. Spark keeps watermarks in whole
-milliseconds, so a request that is late by less than one may still be applied in order.
+than the allowed lateness after its own. It changes nothing.
 
-``finish`` ends a stream for good: its end mark moves the watermark past every waiting request.
+``finish`` ends a stream for good: its end mark lets every waiting request pass.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from parcelgrid.operators import lifecycle
-from parcelgrid.operators.metrics import TERMINAL_STATUSES
+from parcelgrid.operators.integrity import only_keys
 from parcelgrid.session import materialize
-from parcelgrid.streaming.common import judged_times, read_batches, stateful, write_batch
-
-# The processor runs in Python workers; pickling this module by value lets workers run it even
-# where the package is not installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from parcelgrid.sources.sinks import exists, write_snapshot
+from parcelgrid.streaming.common import batch_folder, end_marks, read_batches, stateful, write_batch
 
 DECISION_SCHEMA = StructType(
     [
@@ -47,79 +42,47 @@ DECISION_SCHEMA = StructType(
     ]
 )
 
-#: Requests without a tracking number keep no state; they are spread over this many keys, so
-#: that no single task receives all of them.
-KEYS_WITHOUT_NUMBER = 64
-
-
-class StatusJudge(StatefulProcessor):
-    """Judges the requests of one tracking number."""
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.handle = handle
-        self.parcel = handle.getValueState("parcel", "parcel_id long, status_id int")
-        request = "ts_us long, request_id long, status_id int, employee_id long, leg_id int, rls_segment_id int"
-        self.waiting = handle.getListState("waiting", request)
-
-    def handleInitialState(self, key, initialState: Row, timerValues) -> None:
-        self.parcel.update((initialState.parcel_id, initialState.status_id))
-
-    def _wake(self, requests: list[tuple]) -> None:
-        """Set a timer for the moment when the watermark has passed the first request."""
-        self.handle.registerTimer(min(r[0] for r in requests) // 1000 + 1)
-
-    def handleInputRows(self, key, rows: Iterator[Row], timerValues) -> Iterator[Row]:
-        passed = timerValues.getCurrentWatermarkInMs() * 1000
-        parcel = self.parcel.get()
-        parcel_id = parcel[0] if parcel else None
-        new = []
-        for r in rows:
-            if r.request_id is None:  # a parcel registered since the stream started
-                if parcel_id is None:
-                    parcel_id = r.parcel_id
-                    self.parcel.update((parcel_id, None))
-                continue
-            reason = r.lookup_reason if parcel_id is not None else "unknown_parcel"
-            if r.ts_us < passed:
-                reason = "late"
-            request = (r.ts_us, r.request_id, r.status_id, r.employee_id, r.leg_id, r.rls_segment_id)
-            if reason is None:
-                new.append(request)
-            else:
-                yield self._decided(request, reason, parcel_id)
-        if new:
-            self.waiting.appendList(new)
-            self._wake(new)
-
-    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[Row]:
-        passed = timerValues.getCurrentWatermarkInMs() * 1000
-        waiting = sorted(tuple(r) for r in self.waiting.get())
-        due = [r for r in waiting if r[0] < passed]
-        if not due:
-            return
-        parcel_id, current = self.parcel.get()
-        for request in due:
-            if current in TERMINAL_STATUSES:
-                reason = "terminal_status"
-            elif request[2] == current:
-                reason = "same_status"
-            else:
-                reason, current = None, request[2]
-            yield self._decided(request, reason, parcel_id)
-        self.parcel.update((parcel_id, current))
-        if len(due) < len(waiting):
-            self.waiting.put(waiting[len(due) :])
-            self._wake(waiting[len(due) :])
-        else:
-            self.waiting.clear()
-
-    @staticmethod
-    def _decided(request: tuple, reason: str | None, parcel_id: int | None) -> Row:
-        ts_us, request_id, status_id, employee_id, leg_id, rls_segment_id = request
-        return Row(
-            request_id=request_id, reason=reason, parcel_id=parcel_id, status_id=status_id,
-            employee_id=employee_id, leg_id=leg_id, rls_segment_id=rls_segment_id, ts_us=ts_us,
-        )
+REQUEST_COLUMNS = ["request_id", "ts", "tracking_number", "status_name", "login", "leg_id"]
+
+#: Parcels known to the stream, with the status they had when it started.
+KNOWN_PARCELS = "tracking_number string, parcel_id long, stored_status int"
+
+
+def _store_parcels(parcels: DataFrame, movements: DataFrame, path: str) -> None:
+    """Write the parcels and their latest status, unless an earlier start did."""
+    if exists(parcels.sparkSession, f"{path}/_SUCCESS"):
+        return
+    known = parcels.select("tracking_number", F.col("id").cast("long").alias("parcel_id"))
+    known = known.join(lifecycle.current_status(movements), "parcel_id", "left")
+    write_snapshot(known.select("tracking_number", "parcel_id", F.col("stored_status").cast("int")), path)
+
+
+def _find_parcels(requests: DataFrame, state: str, batch_id: int) -> DataFrame:
+    """Add ``parcel_id`` and ``stored_status`` to requests; null for unknown parcels."""
+    spark = requests.sparkSession
+    stored = spark.read.schema(KNOWN_PARCELS).parquet(f"{state}/stored").withColumn("registered", F.lit(False))
+    later = read_batches(spark, f"{state}/registered", StructType.fromDDL(f"{KNOWN_PARCELS}, batch int"))
+    later = later.filter(F.col("batch") <= batch_id).drop("batch").withColumn("registered", F.lit(True))
+    named = only_keys(stored.unionByName(later), "tracking_number", requests, "tracking_number")
+    one = named.groupBy("tracking_number").agg(F.min(F.struct("registered", "parcel_id", "stored_status")).alias("p"))
+    found = one.select("tracking_number", "p.parcel_id", "p.stored_status")
+    return requests.join(found, "tracking_number", "left")
+
+
+def _judge_waiting(waiting: DataFrame, state: str, batch_id: int) -> DataFrame:
+    """Apply requests whose time has come to the statuses that earlier micro-batches left."""
+    changes = read_batches(
+        waiting.sparkSession, f"{state}/current", StructType.fromDDL("parcel_id long, status_id int, batch int")
+    )
+    changes = only_keys(changes.filter(F.col("batch") < batch_id), "parcel_id", waiting, "parcel_id")
+    newest = changes.groupBy("parcel_id").agg(F.max(F.struct("batch", "status_id")).alias("newest"))
+    start = waiting.groupBy("parcel_id").agg(F.min("stored_status").alias("stored_status"))
+    start = start.join(newest, "parcel_id", "left").select(
+        "parcel_id", F.coalesce("newest.status_id", "stored_status").alias("stored_status")
+    )
+    requests = waiting.drop("stored_status").withColumn("ts", F.timestamp_micros("ts_us"))
+    judged = lifecycle.judge_in_order(requests.withColumnRenamed("reason", "lookup_reason"), start)
+    return judged.withColumn("ts_us", F.unix_micros("ts"))
 
 
 def write_movements(decided: DataFrame, stored: DataFrame, sink: str, batch_id: int) -> None:
@@ -154,37 +117,67 @@ def start_status_changes(
     ``parcels`` and ``movements`` are read when the stream starts for the first time. Parcels
     registered later come from ``registered``, a stream with their ``id`` and ``tracking_number``.
     """
+    spark = requests.sparkSession
+    state = f"{checkpoint.rstrip('/')}-state"
     last = materialize(movements.agg(F.max("id").alias("id")))
-    stored = parcels.select("tracking_number", F.col("id").alias("parcel_id"))
-    stored = stored.join(lifecycle.current_status(movements), "parcel_id", "left").select(
-        F.col("tracking_number").alias("key"), "parcel_id", F.col("stored_status").cast("int").alias("status_id")
-    )
-    resolved = lifecycle.resolve_status_names(requests.dropDuplicates(["request_id"]), statuses, employees, legs)
-    nobody = F.concat(F.lit("\0"), F.pmod("request_id", F.lit(KEYS_WITHOUT_NUMBER)).cast("string"))
-    keyed = resolved.withColumn("key", F.coalesce("tracking_number", nobody)).drop("tracking_number")
+    _store_parcels(parcels, movements, f"{state}/stored")
+    arriving = requests.select(*REQUEST_COLUMNS).dropDuplicates(["request_id"])
+    arriving = arriving.withColumn("parcel_id", F.lit(None).cast("long"))
     if registered is not None:
-        new = registered.select(F.col("tracking_number").alias("key"), F.col("id").alias("parcel_id"))
-        keyed = keyed.unionByName(new, allowMissingColumns=True)
-    else:
-        keyed = keyed.withColumn("parcel_id", F.lit(None).cast("long"))
-    decisions = (
-        judged_times(keyed, checkpoint, lateness)
-        .groupBy("key")
-        .transformWithState(StatusJudge(), DECISION_SCHEMA, "append", "eventTime", stored.groupBy("key"))
-    )
-
-    def write(decided: DataFrame, batch_id: int) -> None:
-        decided = decided.persist()
-        try:
-            write_batch(decided, sink, batch_id)
-            if movement_sink:
-                write_movements(decided, last, movement_sink, batch_id)
-        finally:
-            decided.unpersist()
-
-    with stateful(requests.sparkSession):
+        new = registered.select("tracking_number", F.col("id").cast("long").alias("parcel_id"))
+        arriving = arriving.unionByName(new, allowMissingColumns=True)
+    arriving = arriving.unionByName(end_marks(spark, checkpoint), allowMissingColumns=True)
+
+    def stored_batch(name: str, batch_id: int) -> DataFrame:
+        return spark.read.parquet(batch_folder(f"{state}/{name}", batch_id))
+
+    def passed(latest: int | None) -> Column:
+        """The time before which requests are late once ``latest`` was seen."""
+        return F.unix_micros(F.timestamp_micros(F.lit(latest).cast("long")) - F.expr(f"INTERVAL {lateness}"))
+
+    def judge(rows: DataFrame, batch_id: int) -> None:
+        # Read back, the rows belong to the caller's session, whose joins adapt to their size.
+        write_batch(rows, f"{state}/arrived", batch_id)
+        rows = stored_batch("arrived", batch_id)
+        before = stored_batch("seen", batch_id - 1).first()[0] if batch_id else None
+        times = [before, rows.agg(F.max(F.unix_micros("ts"))).first()[0]]
+        latest = max((t for t in times if t is not None), default=None)
+        write_batch(spark.createDataFrame([(latest,)], "latest long"), f"{state}/seen", batch_id)
+        if registered is not None:
+            new = rows.filter(F.col("request_id").isNull() & F.col("parcel_id").isNotNull())
+            new = new.select("tracking_number", "parcel_id", F.lit(None).cast("int").alias("stored_status"))
+            write_batch(new, f"{state}/registered", batch_id)
+
+        requests = rows.filter(F.col("request_id").isNotNull()).drop("parcel_id")
+        named = lifecycle.resolve_status_names(requests, statuses, employees, legs)
+        found = _find_parcels(named, state, batch_id).withColumn("ts_us", F.unix_micros("ts"))
+        reason = (
+            F.when(F.col("ts_us") < passed(before), F.lit("late"))
+            .when(F.col("parcel_id").isNull(), F.lit("unknown_parcel"))
+            .otherwise(F.col("lookup_reason"))
+        )
+        held = found.withColumn("reason", reason).select(*DECISION_SCHEMA.fieldNames(), "stored_status")
+        if batch_id:
+            held = held.unionByName(stored_batch("requests", batch_id - 1).filter(~F.col("due")).drop("due"))
+        due = F.col("reason").isNotNull() | F.coalesce(F.col("ts_us") < passed(latest), F.lit(False))
+        write_batch(held.withColumn("due", due), f"{state}/requests", batch_id)
+
+        settled = stored_batch("requests", batch_id).filter("due").drop("due")
+        refused = settled.filter(F.col("reason").isNotNull())
+        judged = _judge_waiting(settled.filter(F.col("reason").isNull()), state, batch_id)
+        columns = [F.col(f.name).cast(f.dataType) for f in DECISION_SCHEMA]
+        write_batch(refused.select(*columns).unionByName(judged.select(*columns)), sink, batch_id)
+
+        decided = spark.read.schema(DECISION_SCHEMA).parquet(batch_folder(sink, batch_id))
+        if movement_sink:
+            write_movements(decided, last, movement_sink, batch_id)
+        changed = decided.filter(F.col("reason").isNull()).groupBy("parcel_id")
+        changed = changed.agg(F.max(F.struct("ts_us", "request_id", "status_id")).alias("last"))
+        write_batch(changed.select("parcel_id", "last.status_id"), f"{state}/current", batch_id)
+
+    with stateful(spark):
         return (
-            decisions.writeStream.foreachBatch(write)
+            arriving.writeStream.foreachBatch(judge)
             .option("checkpointLocation", checkpoint)
             .trigger(availableNow=True)
             .start()

@@ -210,3 +210,31 @@ def test_lateness_starts_beyond_the_allowed_time(spark, sf0001, scratch):
     got = read_batches(spark, f"{scratch}/decisions", status.DECISION_SCHEMA).collect()
     reasons = {r.request_id: r.reason for r in got}
     assert reasons[3] == reasons[4] == "late" and reasons[2] != "late"
+
+
+def test_state_grows_with_the_requests_and_takes_new_parcels(spark, sf0001, scratch):
+    t = Tables(spark, sf0001)
+    number, login, leg = t.parcels.first().tracking_number, t.employees.first().login, t.route_legs.first().id
+    at = datetime(2026, 2, 20, tzinfo=UTC)
+    rows = [(1, at, number, "no such status"), (2, at, "new parcel", "sorted"), (3, at, "new parcel", "sorted")]
+    spark.createDataFrame(rows, "request_id long, ts timestamp, tracking_number string, status_name string").select(
+        "*", F.lit("u").alias("user_name"), F.lit("s").alias("session_id"),
+        F.lit(login).alias("login"), F.lit(leg).alias("leg_id"),
+    ).write.parquet(f"{scratch}/inbox")
+    spark.createDataFrame([(10**9, "new parcel")], "id long, tracking_number string").write.parquet(f"{scratch}/new")
+
+    def run():
+        return run_until_drained(status.start_status_changes(
+            read_stream(spark, f"{scratch}/inbox", schemas.STATUS_REQUESTS),
+            t.parcels, t.parcel_movements, t.parcel_statuses, t.employees, t.route_legs,
+            f"{scratch}/decisions", f"{scratch}/ckpt",
+            registered=read_stream(spark, f"{scratch}/new", spark.read.parquet(f"{scratch}/new").schema),
+        ))
+
+    progress = run().recentProgress
+    assert max(sum(s["numRowsTotal"] for s in p["stateOperators"]) for p in progress) <= len(rows)
+    finish(spark, f"{scratch}/ckpt")
+    run()
+    got = read_batches(spark, f"{scratch}/decisions", status.DECISION_SCHEMA).collect()
+    assert {r.request_id: r.reason for r in got} == {1: "unknown_status", 2: None, 3: "same_status"}
+    assert {r.parcel_id for r in got if r.request_id > 1} == {10**9}
