@@ -25,7 +25,7 @@ from pyspark.sql.types import IntegerType, LongType, StringType, StructField, St
 
 from parcelgrid.operators import lifecycle
 from parcelgrid.operators.integrity import only_keys
-from parcelgrid.session import materialize
+from parcelgrid.session import materialize, spread
 from parcelgrid.sources.sinks import exists, write_snapshot
 from parcelgrid.streaming.common import batch_folder, end_marks, read_batches, stateful, write_batch
 
@@ -197,7 +197,7 @@ def tracking_board(
         added.select(*columns, F.lit(True).alias("added"))
     )
     # One shuffle by parcel serves the removal of copies and the counts.
-    moves = moves.repartition("parcel_id").dropDuplicates(["parcel_id", "id"])
+    moves = spread(moves, "parcel_id").dropDuplicates(["parcel_id", "id"])
     current = moves.groupBy("parcel_id").agg(
         F.max_by(
             F.struct("status_id", "event_timestamp"), F.struct("added", "event_timestamp", "id")

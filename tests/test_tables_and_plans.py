@@ -14,11 +14,13 @@ from pathlib import Path
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
+from parcelgrid import session
 from parcelgrid.operators import loading, search, visibility
 from parcelgrid.plans import lifecycle as lifecycle_plans
 from parcelgrid.plans import metrics as metric_plans
 from parcelgrid.sources import generate, layout, sinks
 from parcelgrid.sources.tables import Tables
+from parcelgrid.streaming import status
 
 
 def plan_text(df) -> str:
@@ -222,3 +224,10 @@ def test_encryption_key_is_in_no_plan_or_file(spark, sf0001, scratch):
         with contextlib.suppress(FileNotFoundError, PermissionError):
             if path.is_file() and path.stat().st_mtime >= started - 1:
                 assert key not in path.read_bytes(), path
+
+
+def test_tracking_board_spreads_large_tables(spark, sf0001, monkeypatch):
+    monkeypatch.setattr(session, "TASK_ROWS", 100)
+    t = Tables(spark, sf0001)
+    board = status.tracking_board(t.parcel_movements, t.parcel_movements.limit(0), t.parcels, t.parcel_statuses)
+    assert f"{t.parcel_movements.count() // 100 + 1}), REPARTITION_BY_NUM" in plan_text(board)
