@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from parcelgrid.functions.keys import office_label
 from parcelgrid.functions.money import ratio
 from parcelgrid.functions.periods import DEFAULT_PERIOD_END, Period, ntz
+from parcelgrid.session import spread
 
 #: Statuses after which a parcel never moves again: delivered, returned, lost.
 TERMINAL_STATUSES = (8, 9, 10)
@@ -370,21 +371,16 @@ def leg_travel_times(legs: DataFrame, movements: DataFrame) -> DataFrame:
     """Trips, mean duration and trips over the expected time for each route leg.
 
     A trip starts with an ``in_transit`` movement on the leg and ends with the parcel's next
-    movement. Repeated movements count once: copies share parcel and id, so one shuffle by
-    parcel serves both the removal of copies and the search for the next movement.
+    movement. Repeated movements count once: copies lie side by side in the parcel's order, and
+    only the last of them has another movement next. So one sort serves both.
     """
-    moves = (
-        movements.select("id", "parcel_id", "segment_id", "status_id", "event_timestamp")
-        .repartition("parcel_id")
-        .dropDuplicates(["parcel_id", "id"])
-    )
-    following = F.lead("event_timestamp").over(
-        Window.partitionBy("parcel_id").orderBy("event_timestamp", "id")
-    )
+    moves = spread(movements.select("id", "parcel_id", "segment_id", "status_id", "event_timestamp"), "parcel_id")
+    in_order = Window.partitionBy("parcel_id").orderBy("event_timestamp", "id")
     taken = F.timestamp_diff("MICROSECOND", F.col("event_timestamp"), F.col("following"))
     trips = (
-        moves.withColumn("following", following)
-        .filter((F.col("status_id") == IN_TRANSIT_STATUS) & F.col("following").isNotNull())
+        moves.withColumn("following", F.lead("event_timestamp").over(in_order))
+        .withColumn("next_id", F.lead("id").over(in_order))
+        .filter((F.col("status_id") == IN_TRANSIT_STATUS) & (F.col("next_id") != F.col("id")))
         .select(F.col("segment_id").alias("leg_id"), taken.alias("taken"))
     )
     expected = legs.select(F.col("id").alias("leg_id"), "expected_seconds")

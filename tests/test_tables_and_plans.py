@@ -15,7 +15,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from parcelgrid import session
-from parcelgrid.operators import loading, search, visibility
+from parcelgrid.operators import loading, metrics, search, visibility
 from parcelgrid.plans import lifecycle as lifecycle_plans
 from parcelgrid.plans import metrics as metric_plans
 from parcelgrid.sources import generate, layout, sinks
@@ -231,3 +231,12 @@ def test_tracking_board_spreads_large_tables(spark, sf0001, monkeypatch):
     t = Tables(spark, sf0001)
     board = status.tracking_board(t.parcel_movements, t.parcel_movements.limit(0), t.parcels, t.parcel_statuses)
     assert f"{t.parcel_movements.count() // 100 + 1}), REPARTITION_BY_NUM" in plan_text(board)
+
+
+def test_leg_times_sort_movements_once_in_small_parts(spark, sf0001, monkeypatch):
+    monkeypatch.setattr(session, "TASK_ROWS", 100)
+    t = Tables(spark, sf0001)
+    twice = t.parcel_movements.unionByName(t.parcel_movements)
+    times = metrics.leg_travel_times(t.route_legs, twice)
+    assert f"{twice.count() // 100 + 1}), REPARTITION_BY_NUM" in plan_text(times)
+    assert sorted(times.collect()) == sorted(metrics.leg_travel_times(t.route_legs, t.parcel_movements).collect())
