@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcelgrid.operators import visibility
+from parcelgrid.session import partitions_for
 
 
 def tenant_rows(
@@ -18,19 +19,30 @@ def tenant_rows(
     """The whole rows of each governed table that every tenant may see, each id once per tenant.
 
     ``segment_id`` names the tenant; the employees' own column of that name becomes
-    ``home_segment_id``.
+    ``home_segment_id``. A tenant's rows lie together, in several partitions if there are many, so
+    that they can be written to folders of their own without another shuffle.
     """
     seen_clients = visibility.visible_clients(parcels, clients, segments)
     seen_employees = visibility.visible_employees(employees, movements, parcels, segments)
     tenants = segments.select(F.col("id").alias("segment_id"))
     stamped = movements.withColumnsRenamed({"segment_id": "leg_id", "rls_segment_id": "segment_id"})
     staff = employees.withColumnRenamed("segment_id", "home_segment_id")
-    return {
-        "parcels": visibility.visible_parcel_rows(parcels, segments).dropDuplicates(["segment_id", "id"]),
-        "parcel_movements": stamped.join(tenants, "segment_id", "left_semi").dropDuplicates(["segment_id", "id"]),
+    seen_parcels = visibility.visible_parcel_rows(parcels, segments)
+    seen_movements = stamped.join(tenants, "segment_id", "left_semi")
+    rows = {
         "postal_clients": clients.join(seen_clients.withColumnRenamed("client_id", "id"), "id"),
         "employees": staff.join(seen_employees.withColumnRenamed("employee_id", "id"), "id"),
     }
+    return {
+        # Copies share the columns of the ranges, so each of them finds the others in its partition.
+        "parcels": seen_parcels.repartitionByRange(partitions_for(parcels), "segment_id", "id").dropDuplicates(
+            ["segment_id", "id"]
+        ),
+        "parcel_movements": seen_movements.repartitionByRange(
+            partitions_for(movements), "segment_id", "parcel_id"
+        ).dropDuplicates(["segment_id", "parcel_id", "id"]),
+        **{name: table.hint("rebalance", "segment_id") for name, table in rows.items()},
+    }
 
 
 def parcel_list(extract: dict[str, DataFrame]) -> DataFrame:
@@ -48,7 +60,7 @@ def parcel_list(extract: dict[str, DataFrame]) -> DataFrame:
     handlers = extract["employees"].select(
         tenant, F.col("id").alias("employee_id"), F.col("login").alias("handler_login")
     )
-    latest = F.max_by(F.struct("status_id", "event_timestamp", "employee_id"), F.struct("event_timestamp", "id"))
+    latest = F.max(F.struct("event_timestamp", "id", "status_id", "employee_id"))
     history = extract["parcel_movements"].groupBy(tenant, "parcel_id").agg(
         F.count(F.lit(1)).alias("movements"), latest.alias("last")
     )

@@ -118,7 +118,6 @@ def visible_employees(
             F.col("rls_segment_id").alias("segment_id"), "parcel_id", "employee_id"
         )
         .join(_segments_with_department(segments).select("segment_id"), "segment_id", "left_semi")
-        .distinct()
         .join(visible_parcels(parcels, segments), ["segment_id", "parcel_id"], "left_semi")
         .select("segment_id", "employee_id")
         .distinct()

@@ -416,8 +416,7 @@ def tenant_extracts(spark: SparkSession, root: str, out: str) -> dict[str, DataF
     t, extract = Tables(spark, root), {}
     tables = (t.parcels, t.parcel_movements, t.postal_clients, t.employees, t.tenant_segments)
     for name, rows in extracts.tenant_rows(*tables).items():
-        # Large tenants are split over several files, small ones get one.
-        sinks.write_partitions(rows.hint("rebalance", "segment_id"), _path(out, name), "segment_id")
+        sinks.write_partitions(rows, _path(out, name), "segment_id")
         extract[name] = spark.read.schema(rows.schema).parquet(_path(out, name))
     return extract
 

@@ -15,7 +15,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from parcelgrid import session
-from parcelgrid.operators import loading, metrics, search, visibility
+from parcelgrid.operators import extracts, loading, metrics, search, visibility
 from parcelgrid.plans import lifecycle as lifecycle_plans
 from parcelgrid.plans import metrics as metric_plans
 from parcelgrid.sources import generate, layout, sinks
@@ -240,3 +240,12 @@ def test_leg_times_sort_movements_once_in_small_parts(spark, sf0001, monkeypatch
     times = metrics.leg_travel_times(t.route_legs, twice)
     assert f"{twice.count() // 100 + 1}), REPARTITION_BY_NUM" in plan_text(times)
     assert sorted(times.collect()) == sorted(metrics.leg_travel_times(t.route_legs, t.parcel_movements).collect())
+
+
+def test_tenant_rows_are_shuffled_once(spark, sf0001):
+    t = Tables(spark, sf0001)
+    rows = extracts.tenant_rows(t.parcels, t.parcel_movements, t.postal_clients, t.employees, t.tenant_segments)
+    for name in ("parcels", "parcel_movements"):
+        plan = plan_text(rows[name])
+        assert plan.count("Exchange rangepartitioning(segment_id") == 1
+        assert "Exchange hashpartitioning" not in plan
