@@ -38,6 +38,8 @@ BINS, BAND_BINS = 128, 4
 HUBS = 6
 #: Members of a bucket in one block when all are compared, and shingles counted at a time.
 BLOCK, COUNTED = 256, 8192
+#: Bits of the map that tells most unwanted texts before they are shuffled: 4 MB for any number of ids.
+MAP_BITS = 1 << 25
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, size: int) -> list[np.ndarray]:
@@ -209,6 +211,25 @@ def _links_within(members: DataFrame, sets: DataFrame, kind: str) -> DataFrame:
     return grouped.applyInArrow(_compare_all, f"a {kind}, b {kind}").distinct()
 
 
+def _likely(texts: DataFrame, ids: DataFrame) -> DataFrame:
+    """Leave out most texts whose ``doc_id`` is not in ``ids``, without a shuffle of the texts."""
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(MAP_BITS))
+    page, bit = F.bitmap_bucket_number(place).alias("page"), F.bitmap_bit_position(place).alias("bit")
+    marks = ids.select(page, bit).groupBy("page").agg(F.bitmap_construct_agg("bit").alias("marks"))
+    marked = texts.select("*", page, bit).join(F.broadcast(marks), "page")
+    byte = F.expr("cast(conv(hex(substring(marks, cast(bit div 8 as int) + 1, 1)), 16, 10) as int)")
+    return marked.filter(F.getbit(byte, (F.col("bit") % 8).cast("int")) == 1).select(texts.columns)
+
+
+def _sets_of(texts: DataFrame, ids: DataFrame, kind: str) -> DataFrame:
+    """The shingle set of each document in ``ids``.
+
+    An inner join, since Spark moves a semi join before the step that leaves texts out.
+    """
+    wanted = _likely(texts, ids).join(ids.distinct(), "doc_id").dropDuplicates(["doc_id"])
+    return wanted.mapInArrow(_sets, f"doc_id {kind}, shingles binary")
+
+
 def _side(table: DataFrame, key: str, column: str) -> DataFrame:
     return table.select(F.col("doc_id").alias(key), F.col(column).alias(f"{column}_{key}"))
 
@@ -246,16 +267,14 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     kind = texts.schema["doc_id"].dataType.simpleString()
     pairs = stored(pairs.mapInArrow(_promising, f"a {kind}, b {kind}"), "pairs")
 
-    wanted = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-    sets = texts.join(wanted, "doc_id", "left_semi").mapInArrow(_sets, f"doc_id {kind}, shingles binary")
-    sets = stored(sets.dropDuplicates(["doc_id"]), "shingles")
+    paired = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b"))
+    sets = stored(_sets_of(texts, paired, kind), "shingles")
     checked = pairs.join(_side(sets, "b", "shingles"), "b").join(_side(sets, "a", "shingles"), "a")
     links = checked.select("a", "b", "shingles_a", "shingles_b").mapInArrow(_confirm, f"a {kind}, b {kind}")
     links = stored(links, "similar")
 
     members = _open_buckets(members, links)
-    sets = texts.join(members.select("doc_id").distinct(), "doc_id", "left_semi")
-    sets = sets.mapInArrow(_sets, f"doc_id {kind}, shingles binary").dropDuplicates(["doc_id"])
+    sets = _sets_of(texts, members.select("doc_id"), kind)
     links = links.unionByName(_links_within(members, sets, kind))
 
     copies = named.join(classes, keys).filter("doc_id != first")

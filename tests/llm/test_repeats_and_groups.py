@@ -103,6 +103,43 @@ def test_near_duplicates_in_a_crowded_bucket(documents):
     assert {r.doc_id: r.component_id for r in found} == {i: i % 100 for i, _ in rows}
 
 
+def _shuffled_texts(plan) -> int:
+    """Rows with a text that the shuffles of an executed plan have written."""
+    own = 0
+    if plan.nodeName() == "Exchange" and "text#" in plan.output().mkString(" "):
+        own = plan.metrics().apply("shuffleRecordsWritten").value()
+    return own + sum(_shuffled_texts(plan.children().apply(i)) for i in range(plan.children().size()))
+
+
+def test_texts_without_a_similar_one_are_not_shuffled(documents, spark, monkeypatch):
+    """Also where the ids of similar documents are too many for a broadcast."""
+    seen, stored = {}, near_duplicates.stored
+
+    def watched(df, label):
+        df.collect()
+        seen[label] = _shuffled_texts(df._jdf.queryExecution().executedPlan())
+        return stored(df, label)
+
+    monkeypatch.setattr(near_duplicates, "stored", watched)
+    rows = [(i, " ".join(f"w{i}-{k}" for k in range(50))) for i in range(400)]
+    rows += [(1000 + i, f"{text} more") for i, text in rows[:5]]
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.enabled": "false",
+        "spark.sql.shuffle.partitions": "2",
+    }
+    before = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        found = near_duplicates.near_duplicates(documents(rows)).collect()
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    assert {r.doc_id: r.component_id for r in found} == {i: i % 1000 for i, _ in rows}
+    assert 10 <= seen["shingles"] < 20
+
+
 def test_components_of_a_path_and_a_star(spark):
     links = [(i, i + 1) for i in range(100, 160)] + [(7, i) for i in range(8, 60)] + [(3, 3), (None, 4)]
     found = {r.node: r.component for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
